@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewright.session import ship_package
+
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
     """One row, ``est_distinct``: HyperLogLog++ estimate of distinct values of ``col``.
@@ -108,6 +110,7 @@ def heavy_hitters(tokens: DataFrame, col: str, k: int, capacity: int = 2000) ->
     estimate of a word is at most its count and at least its count minus
     ``N / (capacity + 1)`` for ``N`` tokens in all.
     """
+    ship_package(tokens.sparkSession)
     summaries = tokens.select(col).mapInArrow(_misra_gries(capacity), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est_cnt"))
     return merged.orderBy(F.col("est_cnt").desc(), F.col("word").asc()).limit(k)

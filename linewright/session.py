@@ -60,3 +60,28 @@ def tune_for_skew(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Task functions defined here import the package's own modules, so a zip of
+    it is added to the context with ``addPyFile``; executors fetch it from the
+    driver.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="linewright-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "linewright"), "zip", root_dir=os.path.dirname(pkg), base_dir="linewright"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
