@@ -131,7 +131,7 @@ def read_header(buf) -> Header:
     if r.take(rest[12]) is None:
         return Header(TRUNCATED)
     use_crc = bool(flags & F_H_CRC32)
-    expected = _checksum(buf[start : r.pos], use_crc)
+    expected = _checksum(bytes(buf[start : r.pos]), use_crc)
     stored = r.u32()
     if stored is None:
         return Header(TRUNCATED)
@@ -142,7 +142,7 @@ def read_header(buf) -> Header:
         n = r.u32()
         if n is None or r.take(n) is None:
             return Header(TRUNCATED)
-        expected = _checksum(buf[extra_start : r.pos], use_crc)
+        expected = _checksum(bytes(buf[extra_start : r.pos]), use_crc)
         stored = r.u32()
         if stored is None:
             return Header(TRUNCATED)
@@ -194,13 +194,13 @@ def walk_blocks(buf) -> BlockWalk:
     while True:
         if pos + 4 > size:
             return walk
-        raw_len = _U32.unpack_from(buf, pos)[0]
+        raw_len = _U32.unpack(buf[pos : pos + 4])[0]
         if raw_len == 0:
             walk.footer = True
             return walk
         if pos + 8 > size:
             return walk
-        stored_len = _U32.unpack_from(buf, pos + 4)[0]
+        stored_len = _U32.unpack(buf[pos + 4 : pos + 8])[0]
         if stored_len == 0:
             return walk
         checksums = header.raw_checksums
@@ -227,6 +227,29 @@ def parse_index(data) -> list[int] | None:
     return list(struct.unpack(f">{len(data) // 8}q", bytes(data)))
 
 
+class FileBytes:
+    """Random access to an open binary file through ``len`` and slicing.
+
+    Lets :func:`walk_blocks` seek from block header to block header in a large
+    file without reading the payloads.
+    """
+
+    def __init__(self, f, size: int):
+        self.f = f
+        self.size = size
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, s: slice) -> bytes:
+        start = 0 if s.start is None else s.start
+        stop = self.size if s.stop is None else min(s.stop, self.size)
+        if stop <= start:
+            return b""
+        self.f.seek(start)
+        return self.f.read(stop - start)
+
+
 # Verification and decoding ----------------------------------------------
 
 
@@ -278,7 +301,7 @@ def verify(buf, keep_blocks: bool = False) -> Verified:
         if stored_len is None:
             out.status = TRUNCATED
             return out
-        if stored_len > MAX_STORED_BLOCK or raw_len > MAX_STORED_BLOCK:
+        if stored_len > MAX_STORED_BLOCK:
             out.status = BLOCK_TOO_LARGE
             return out
         compressed = stored_len < raw_len
