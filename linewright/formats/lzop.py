@@ -336,6 +336,15 @@ def verify(buf, keep_blocks: bool = False) -> Verified:
             out.blocks.append(raw)
 
 
+def decode_block(buf, header: Header, offset: int, raw_len: int, stored_len: int) -> bytes:
+    """Raw bytes of the block whose length header is at ``offset`` (checksums not checked)."""
+    checksums = header.raw_checksums
+    if stored_len < raw_len:
+        checksums += header.stored_checksums
+    start = offset + 8 + 4 * checksums
+    return _block_payload(header, raw_len, buf[start : start + stored_len], True)
+
+
 # Writing -----------------------------------------------------------------
 
 

@@ -193,3 +193,22 @@ def lzop_word_count_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = words.word_count(words.tokenize(lines))
     ranked = ordering.with_positions(words.word_count_desc(counts))
     return ranked.select("pos", "word", "cnt")
+
+
+def read_lzop_indexed(
+    spark: SparkSession,
+    tables_dir: str,
+    split_bytes: int = 65536,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Lines of indexed lzop files, each file read in parallel block-aligned splits.
+
+    Files that fail verification or whose index disagrees with their blocks
+    give no rows and are listed under ``<out_dir>/faulty``.
+    """
+    from linewright.sources import lzop_splits
+
+    out = out_dir or new_output_dir(spark, "lzop-indexed")
+    lines, faults = lzop_splits.read_lzop_indexed(store_listing(spark, tables_dir), split_bytes)
+    faults.write.mode("errorifexists").parquet(os.path.join(out, "faulty"))
+    return lines
