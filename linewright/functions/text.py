@@ -38,6 +38,22 @@ def fields(line: str | Column, sep: str) -> Column:
     return F.split(trimmed, quoted, -1)
 
 
+def two_fields(line: str | Column, sep: str) -> tuple[Column, Column, Column]:
+    """``(ok, first, second)`` of a line split at ``sep`` with trailing empty fields dropped.
+
+    ``ok`` is true when at least two fields remain.  Built from ``rtrim`` and
+    ``substring_index`` rather than a regex split, so a filter on ``ok`` that
+    the optimizer pushes into the scan stays cheap.
+    """
+    if len(sep) != 1:
+        raise ValueError("sep must be one character")
+    trimmed = F.rtrim(_col(line), F.lit(sep))
+    ok = F.instr(trimmed, sep) > 0
+    first = F.substring_index(trimmed, sep, 1)
+    second = F.substring_index(F.substring_index(trimmed, sep, 2), sep, -1)
+    return ok, first, second
+
+
 def is_lower_ascii_word(c: str | Column) -> Column:
     """True when the whole value is one or more ASCII letters a to z."""
     return _col(c).rlike("\\A[a-z]+\\z")

@@ -18,13 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewright.functions.text import fields, is_lower_ascii_word
-
-_REC = "_rec_fields"
-
-
-def _record_fields(lines: DataFrame, line_col: str) -> DataFrame:
-    return lines.withColumn(_REC, fields(line_col, " "))
+from linewright.functions.text import is_lower_ascii_word, two_fields
 
 
 def tag_records(
@@ -45,19 +39,15 @@ def tag_records(
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
-    parsed = _record_fields(lines, line_col)
-    ok = F.size(parsed[_REC]) >= 2
+    ok, first, second = two_fields(line_col, " ")
     if on_malformed == "drop":
-        parsed = parsed.where(ok)
+        parsed = lines.where(ok)
     else:
-        parsed = parsed.withColumn(
-            _REC,
-            F.when(ok, F.col(_REC)).otherwise(
+        parsed = lines.where(
+            F.when(ok, F.lit(True)).otherwise(
                 F.raise_error(F.concat(F.lit("malformed record line: "), F.col(line_col)))
-            ),
+            )
         )
-    first = F.get(F.col(_REC), 0)
-    second = F.get(F.col(_REC), 1)
     name = is_lower_ascii_word(first)
     return parsed.select(
         F.when(name, second).otherwise(first).alias("id"),
@@ -69,11 +59,8 @@ def tag_records(
 
 def rejected_record_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The input rows that :func:`tag_records` rejects, all columns unchanged."""
-    parsed = _record_fields(lines, line_col)
-    return parsed.where(F.size(parsed[_REC]) < 2).drop(_REC)
-
-
-_PAIR = "_pair_fields"
+    ok, _, _ = two_fields(line_col, " ")
+    return lines.where(~ok)
 
 
 def parse_pairs(
@@ -86,18 +73,14 @@ def parse_pairs(
     empty key, ``k<TAB><TAB>v`` an empty value; later fields are ignored and
     nothing is trimmed, so a trailing CR stays in the value.
     """
-    parsed = lines.withColumn(_PAIR, fields(line_col, "\t"))
-    return parsed.where(F.size(_PAIR) >= 2).select(
-        F.get(F.col(_PAIR), 0).alias("key"),
-        F.get(F.col(_PAIR), 1).alias("value"),
-        *keep,
-    )
+    ok, key, value = two_fields(line_col, "\t")
+    return lines.where(ok).select(key.alias("key"), value.alias("value"), *keep)
 
 
 def rejected_pair_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The input rows that :func:`parse_pairs` drops, all columns unchanged."""
-    parsed = lines.withColumn(_PAIR, fields(line_col, "\t"))
-    return parsed.where(F.size(_PAIR) < 2).drop(_PAIR)
+    ok, _, _ = two_fields(line_col, "\t")
+    return lines.where(~ok)
 
 
 def union_inputs(sources: dict[str, DataFrame], source_col: str = "source") -> DataFrame:
