@@ -86,7 +86,11 @@ def find_unindexed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lzop_block_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lzop file: blocks, raw and stored bytes, size and size over raw bytes."""
-    files = store_listing(spark, tables_dir)
+    return block_stats_of(store_listing(spark, tables_dir))
+
+
+def block_stats_of(files: DataFrame) -> DataFrame:
+    """:func:`lzop_block_stats` over a store listing."""
     per_file = store.lzop_blocks(files).groupBy("path").agg(
         F.count(F.lit(1)).cast("int").alias("n_blocks"),
         F.sum("raw_len").alias("raw_bytes"),
@@ -101,7 +105,11 @@ def lzop_block_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lzop_audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File counts and bytes of the store's lzop files per verification status and index state."""
-    files = store_listing(spark, tables_dir)
+    return audit_summary_of(store_listing(spark, tables_dir))
+
+
+def audit_summary_of(files: DataFrame) -> DataFrame:
+    """:func:`lzop_audit_summary` over a store listing."""
     audit = store.verify_lzop(files)
     sizes = files.where(F.col("path").endswith(".lzo")).select("path", "size")
     idx = store.index_files(files).select(F.col("data_path").alias("path"), "index_size")
@@ -138,7 +146,11 @@ def index_offsets(indexes: DataFrame) -> DataFrame:
 
 def check_index_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-empty lzop index against its file's blocks: ``match``, ``stale`` or ``malformed``."""
-    files = store_listing(spark, tables_dir)
+    return index_freshness_of(store_listing(spark, tables_dir))
+
+
+def index_freshness_of(files: DataFrame) -> DataFrame:
+    """:func:`check_index_freshness` over a store listing."""
     idx = store.index_files(files).where(F.col("index_size") > 0)
     lzo = files.where(F.col("path").endswith(".lzo"))
     targets = lzo.join(idx.select(F.col("data_path").alias("path")), "path", "left_semi")
