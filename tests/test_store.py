@@ -218,3 +218,26 @@ def test_readers_match_python_on_real_store(spark):
 
 def test_header_struct_is_38_bytes():
     assert len(header()) == 38 and struct.unpack(">H", header()[9:11])[0] == 0x1010
+
+
+def test_split_slices_cover_lines_crossing_many_blocks(spark):
+    import random
+
+    rng = random.Random(99)
+    rows, want = [], []
+    for i in range(12):
+        # Made-up text with CR, CRLF and LF ends, long lines and a byte-order mark.
+        parts = []
+        for _ in range(rng.randint(1, 40)):
+            parts.append("".join(rng.choice("ab東 ") for _ in range(rng.choice([0, 2, 30, 400]))))
+            parts.append(rng.choice(["\n", "\r\n", "\r"]))
+        data = ("﻿" if i % 4 == 0 else "").encode() + "".join(parts).encode()
+        content, offsets = lzop.stored_file(data, rng.choice([3, 7, 50]))
+        path = f"/p/f{i}.lzo"
+        rows += [(path, content, 1), (path + ".index", lzop.index_bytes(offsets), 2)]
+        want += [(path, line) for line in split_lines(data)]
+    files = _store(spark, rows)
+    for split in (20, 97, 1000):
+        lines, faults = lzop_splits.read_lzop_indexed(files, split_bytes=split, max_tasks=16)
+        assert faults.count() == 0
+        assert sorted(map(tuple, lines.collect())) == sorted(want)
