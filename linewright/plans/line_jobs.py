@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewright.operators import joins, ordering, records, sketches, words
+from linewright.operators import deliveries, joins, ordering, records, sketches, words
 from linewright.session import new_output_dir, scratch_root, tune_for_skew
 from linewright.sinks.text import write_quarantine, write_tsv
 from linewright.sources.tables import load_table, record_lines
@@ -230,3 +230,22 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """Approximate top-``k`` tokens from mergeable Misra-Gries summaries, in one pass."""
     return sketches.heavy_hitters(tokenize(spark, tables_dir), "word", k)
+
+
+# Delivery reports ----------------------------------------------------------
+
+
+def _every_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.union_inputs(
+        {name: load_table(spark, tables_dir, name) for name in ("name_lines", "price_lines", "pair_lines", "text_lines")}
+    )
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of any line table delivered more than once, with their deliveries and lines."""
+    return deliveries.redelivered_files(_every_line_table(spark, tables_dir), by=["source"])
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries of any line table that landed after their ``dt=`` folder date."""
+    return deliveries.late_landings(_every_line_table(spark, tables_dir), by=["source"])
