@@ -53,3 +53,26 @@ def publish(fs: pafs.FileSystem, path: str, data: bytes, overwrite: bool = False
         return False
     fs.move(tmp, path)
     return True
+
+
+def read_bytes(uri: str) -> bytes:
+    """The whole content of a file."""
+    fs, path = resolve(uri)
+    with fs.open_input_stream(path) as f:
+        return f.read()
+
+
+class SeekableFile:
+    """A context manager giving ``len`` and slicing over an open file (see ``lzop.FileBytes``)."""
+
+    def __init__(self, uri: str):
+        self.fs, self.path = resolve(uri)
+
+    def __enter__(self):
+        from linewright.formats.lzop import FileBytes
+
+        self.f = self.fs.open_input_file(self.path)
+        return FileBytes(self.f, self.f.size())
+
+    def __exit__(self, *exc) -> None:
+        self.f.close()

@@ -138,3 +138,21 @@ def word_count_via_sequence_file(
     ranked = ordering.with_positions(words.word_count_desc(counts))
     write_tsv(ranked, os.path.join(out, "ranked"), ["word", "cnt"])
     return ranked.select("pos", "word", "cnt")
+
+
+def transcode_gzip_to_lzop(
+    spark: SparkSession, src: str, dst: str, index: bool = False
+) -> DataFrame | None:
+    """Recompress the gzip text files under ``src`` as lzop files in ``dst``.
+
+    Every line is kept (file boundaries and line-end style are not); nothing is
+    added.  With ``index`` an index is written beside each lzop file and the
+    per-file ``path, status, n_blocks`` rows are returned.
+    """
+    from linewright.sources.files import read_gzip_files
+
+    lines = read_gzip_files(spark, src)
+    if index:
+        return compressed.write_lzop_indexed(lines, dst)
+    compressed.write_lzop(lines, dst)
+    return None

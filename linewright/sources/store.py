@@ -1,7 +1,10 @@
 """Reading a raw file store: plain, gzip and lzop text, block listings and audits.
 
 A store is a DataFrame of files, ``path, size, modified_at, content`` -- the
-shape of the ``store_files`` table and of Spark's ``binaryFile`` source.  Plain
+shape of the ``store_files`` table, or a listing of a real folder from
+:func:`linewright.sources.files.list_files` whose ``content`` is null, in which
+case tasks open each file by path (seeking between block headers where only
+headers are needed).  Plain
 text is split into lines with built-in expressions.  Compressed files are
 decoded inside Spark tasks by ``mapInArrow`` functions, one file at a time, so
 the work spreads over the store's partitions and no file passes through the
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.formats import lzop
+from linewright.formats.files import SeekableFile, read_bytes
 from linewright.formats.lines import split_lines
 from linewright.functions.text import text_lines
 from linewright.session import ship_package
@@ -109,6 +113,8 @@ def _decode_task(kind_of):
         for batch in batches:
             cols = batch.to_pydict()
             for path, content in zip(cols["path"], cols["content"]):
+                if content is None:
+                    content = read_bytes(path)
                 got, fault = decode_file(path, kind_of(path), content)
                 if fault is not None:
                     paths.append(path)
@@ -227,7 +233,11 @@ def _walk_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cols = batch.to_pydict()
         out = {k: [] for k in ("path", "header_status", "index_status", "offsets", "raw_lens", "stored_lens")}
         for path, content in zip(cols["path"], cols["content"]):
-            w = lzop.walk_blocks(content)
+            if content is None:
+                with SeekableFile(path) as f:
+                    w = lzop.walk_blocks(f)
+            else:
+                w = lzop.walk_blocks(content)
             out["path"].append(path)
             out["header_status"].append(w.header.status)
             out["index_status"].append(w.index_status)
@@ -279,7 +289,7 @@ def _verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cols = batch.to_pydict()
         out = {"path": [], "status": [], "n_blocks": [], "raw_bytes": []}
         for path, content in zip(cols["path"], cols["content"]):
-            v = lzop.verify(content)
+            v = lzop.verify(read_bytes(path) if content is None else content)
             out["path"].append(path)
             out["status"].append(v.status)
             out["n_blocks"].append(v.n_blocks)

@@ -241,3 +241,58 @@ def test_split_slices_cover_lines_crossing_many_blocks(spark):
         lines, faults = lzop_splits.read_lzop_indexed(files, split_bytes=split, max_tasks=16)
         assert faults.count() == 0
         assert sorted(map(tuple, lines.collect())) == sorted(want)
+
+
+def test_folder_of_files_through_store_operators(spark, scratch):
+    from linewright.sources import files as folder_files
+
+    lines = [f"key{i % 13}\tvalue {i} " + "x" * (i % 300) for i in range(40000)] + ["", "é"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string").repartition(2)
+    out = os.path.join(scratch, "lz")
+    compressed.write_lzop(df, out)
+    listing = folder_files.list_files(spark, out)
+    walks = {r.path: r.index_status for r in store.walk_lzop(listing.where(F.col("path").endswith(".lzo"))).collect()}
+    assert set(walks.values()) == {"indexed"}
+    assert {r.status for r in store.verify_lzop(listing).collect()} == {"ok"}
+    run = index_jobs.index_files(listing, "", os.path.join(scratch, "status"))
+    assert run.written == 2 and run.failed == 0
+    rerun = index_jobs.index_files(folder_files.list_files(spark, out), "", os.path.join(scratch, "status2"))
+    assert rerun.statuses.count() == 0
+    want = sorted(folder_files.read_lzop_files(spark, out).select("line").toPandas()["line"])
+    assert want == sorted(lines)
+    split = folder_files.read_lzop_indexed_files(spark, out, split_bytes=50000, max_tasks=8)
+    assert sorted(r.line for r in split.collect()) == want
+    decoded = store.lines_only(store.read_lzop(listing))
+    assert sorted(r.line for r in decoded.collect()) == want
+
+
+def test_read_lines_with_offsets(spark, scratch):
+    path = os.path.join(scratch, "t.txt")
+    with open(path, "wb") as f:
+        f.write(b"ab\ncd\r\nef")
+    got = [(r.offset, r.line) for r in folder_lines(spark, path).orderBy("offset").collect()]
+    assert got == [(0, "ab"), (3, "cd"), (7, "ef")]
+
+
+def folder_lines(spark, path):
+    from linewright.sources import files as folder_files
+
+    return folder_files.read_lines(spark, path, offsets=True)
+
+
+def test_transcode_gzip_folder(spark, scratch):
+    from linewright.plans.transcode_jobs import transcode_gzip_to_lzop
+
+    src = os.path.join(scratch, "gz")
+    os.makedirs(src)
+    want = []
+    for i in range(3):
+        text = "".join(f"f{i} line {j}\n" for j in range(500))
+        want += text.splitlines()
+        with open(os.path.join(src, f"p{i}.gz"), "wb") as f:
+            f.write(gzip.compress(text.encode()))
+    dst = os.path.join(scratch, "lz")
+    statuses = transcode_gzip_to_lzop(spark, src, dst, index=True)
+    assert {r.status for r in statuses.collect()} == {"indexed"}
+    back = compressed.read_codec_text(spark, dst, ".lzo").collect()
+    assert sorted(r.line for r in back) == sorted(want)
