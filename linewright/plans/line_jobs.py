@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewright.operators import deliveries, joins, ordering, records, sketches, words
+from linewright.operators import deliveries, joins, ordering, records, sketches, skew, words
 from linewright.session import new_output_dir, scratch_root, tune_for_skew
 from linewright.sinks.text import write_quarantine, write_tsv
 from linewright.sources.tables import load_table, record_lines
@@ -45,6 +45,16 @@ def rejected_record_lines(
     return write_quarantine(bad, out_dir or new_output_dir(spark, "rejected-records"))
 
 
+def _keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged records carrying ``source, line_id``, which identify each record."""
+    return records.tag_records(_all_record_lines(spark, tables_dir), keep=["source", "line_id"])
+
+
+def _salts(spark: SparkSession, recs: DataFrame) -> dict[str, int]:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return joins.hot_price_ids(recs, partitions)
+
+
 def name_price_join_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,7 +64,8 @@ def name_price_join_job(
     written output.  Fails if ``out_dir`` exists.
     """
     tune_for_skew(spark)
-    joined = joins.join_names_prices(tagged_records(spark, tables_dir))
+    recs = _keyed_records(spark, tables_dir)
+    joined = joins.join_names_prices(recs, _salts(spark, recs), ["source", "line_id"])
     ranked = ordering.order_with_positions(joined, ["id", "name", "price"])
     write_tsv(ranked, out_dir or new_output_dir(spark, "name-price-join"), ["name", "price"])
     return ranked.select("pos", "name", "price")
@@ -65,7 +76,8 @@ def labelled_price_join_job(
 ) -> DataFrame:
     """The join with ``<name>-<id>`` labels, ids ascending and prices descending, as text."""
     tune_for_skew(spark)
-    joined = joins.join_labelled(tagged_records(spark, tables_dir))
+    recs = _keyed_records(spark, tables_dir)
+    joined = joins.join_labelled(recs, _salts(spark, recs), ["source", "line_id"])
     ranked = ordering.order_with_positions(
         joined, [F.col("id").asc(), F.col("price").desc(), F.col("label").asc()]
     )
@@ -93,10 +105,10 @@ def order_by_payload_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carry_group_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id, the first record of a letter-first order paired with every later record."""
     tune_for_skew(spark)
-    recs = records.tag_records(
-        _all_record_lines(spark, tables_dir), keep=["source", "line_id"]
-    )
-    return joins.carry_group_head(recs, identity=["source", "line_id"])
+    recs = _keyed_records(spark, tables_dir)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = skew.salts_for(skew.hot_keys(recs, "id"), partitions)
+    return joins.carry_group_head(recs, identity=["source", "line_id"], salts=hot)
 
 
 def orphan_price_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
