@@ -107,7 +107,8 @@ def carry_group_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     tune_for_skew(spark)
     recs = _keyed_records(spark, tables_dir)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = skew.salts_for(skew.hot_keys(recs, "id"), partitions)
+    shares = skew.hot_keys(recs, "id", 1.0 / partitions, sample=0.01)
+    hot = skew.salts_for(shares, partitions)
     return joins.carry_group_head(recs, identity=["source", "line_id"], salts=hot)
 
 
