@@ -28,6 +28,9 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
 
     ``rsd`` is the relative standard deviation; 0.005 keeps a 2% error bound
     four standard deviations away, with 64K registers per aggregation buffer.
+    HyperLogLog++ merges registers by maximum, so the estimate is the same for
+    any partitioning of the input (sketches whose estimator depends on the
+    order of updates or unions are not used for that reason).
     """
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("est_distinct"))
 

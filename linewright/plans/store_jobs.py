@@ -154,11 +154,12 @@ def index_freshness_of(files: DataFrame) -> DataFrame:
     idx = store.index_files(files).where(F.col("index_size") > 0)
     lzo = files.where(F.col("path").endswith(".lzo"))
     targets = lzo.join(idx.select(F.col("data_path").alias("path")), "path", "left_semi")
+    # Blocks as lzop_blocks lists them: none for unreadable headers or for
+    # files under _temporary folders.
+    listed = (F.col("header_status") == lzop.OK) & ~store.in_temporary()
     walks = store.walk_lzop(targets).select(
         "path",
-        F.when(F.col("header_status") == lzop.OK, F.col("offsets"))
-        .otherwise(F.array().cast("array<bigint>"))
-        .alias("offsets"),
+        F.when(listed, F.col("offsets")).otherwise(F.array().cast("array<bigint>")).alias("offsets"),
     )
     stored = index_offsets(idx)
     meta = idx.select(
