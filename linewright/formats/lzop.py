@@ -265,8 +265,11 @@ class Verified:
 
 
 def _block_payload(header: Header, raw_len: int, stored, want_raw: bool):
+    """Raw bytes of a block when ``want_raw``; compressed blocks are decoded only then."""
+    if not want_raw:
+        return None
     if len(stored) >= raw_len:
-        return bytes(stored[:raw_len]) if want_raw else None
+        return bytes(stored[:raw_len])
     from linewright.formats.lzo1x import decompress
 
     return decompress(bytes(stored), raw_len)
