@@ -2,7 +2,7 @@
 
 from linewright.functions.text import (
     TOKEN_DELIMITERS,
-    fields,
+    two_fields,
     is_lower_ascii_word,
     starts_with_letter,
     text_lines,
@@ -10,7 +10,7 @@ from linewright.functions.text import (
 
 __all__ = [
     "TOKEN_DELIMITERS",
-    "fields",
+    "two_fields",
     "is_lower_ascii_word",
     "starts_with_letter",
     "text_lines",

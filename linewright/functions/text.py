@@ -8,8 +8,6 @@ anchors and explicit character classes.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,19 +23,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fields(line: str | Column, sep: str) -> Column:
-    """Split at every ``sep`` (one character) and drop trailing empty fields.
-
-    ``"a\\t\\tb"`` gives three fields, ``"a\\t"`` one and ``""`` one empty field,
-    so callers test ``size >= 2`` to keep lines with two real fields.
-    """
-    if len(sep) != 1:
-        raise ValueError("sep must be one character")
-    quoted = re.escape(sep)
-    trimmed = F.regexp_replace(_col(line), f"(?:{quoted})+\\z", "")
-    return F.split(trimmed, quoted, -1)
-
-
 def two_fields(line: str | Column, sep: str) -> tuple[Column, Column, Column]:
     """``(ok, first, second)`` of a line split at ``sep`` with trailing empty fields dropped.
 

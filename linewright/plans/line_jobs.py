@@ -135,6 +135,17 @@ def id_frequency_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("pos", "id", "cnt", "share")
 
 
+def join_rows_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids ranked by the rows they add to the name-price join, most first, with their share."""
+    per_id = joins.join_rows_per_id(tagged_records(spark, tables_dir))
+    ranked = ordering.order_with_positions(
+        per_id, [F.col("joined_rows").desc(), F.col("id").asc()]
+    )
+    return ranked.select(
+        "pos", "id", "n_name_records", "n_price_records", "joined_rows", "share"
+    )
+
+
 def approx_distinct_price_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of the distinct ids among price records."""
     prices = tagged_records(spark, tables_dir).where(~F.col("is_name"))

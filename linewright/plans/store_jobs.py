@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linewright.formats import lzop
 from linewright.operators import ordering, records, words
 from linewright.session import new_output_dir, ship_package
-from linewright.sources import store
+from linewright.sources import lzop_splits, store
 from linewright.sources.tables import store_listing
 
 
@@ -219,9 +219,25 @@ def read_lzop_indexed(
     Files that fail verification or whose index disagrees with their blocks
     give no rows and are listed under ``<out_dir>/faulty``.
     """
-    from linewright.sources import lzop_splits
-
     out = out_dir or new_output_dir(spark, "lzop-indexed")
     lines, faults = lzop_splits.read_lzop_indexed(store_listing(spark, tables_dir), split_bytes)
     faults.write.mode("errorifexists").parquet(os.path.join(out, "faulty"))
     return lines
+
+
+def lzop_split_plan(
+    spark: SparkSession, tables_dir: str, split_bytes: int = 65536
+) -> DataFrame:
+    """The block-aligned splits planned for each readable indexed lzop file.
+
+    ``path, split_no, raw_bytes, shipped_bytes``: the raw bytes of the split's
+    own blocks and the bytes its task receives (its blocks, the blocks that
+    finish its last line, and the header), to audit parallelism and copying.
+    """
+    plan = lzop_splits.plan_splits(store_listing(spark, tables_dir), split_bytes)
+    return plan.where(F.col("fault").isNull()).select(
+        "path",
+        "split_no",
+        F.col("split_raw_bytes").alias("raw_bytes"),
+        F.length("split_bytes").cast("long").alias("shipped_bytes"),
+    )

@@ -168,8 +168,16 @@ def read_plain_lines(files: DataFrame) -> DataFrame:
 
 
 def plain_lines(files: DataFrame) -> DataFrame:
-    """Lines of the given files read as UTF-8 text: ``path, line``."""
-    return files.select("path", F.explode(text_lines("content")).alias("line"))
+    """Lines of the given files read as UTF-8 text: ``path, line``.
+
+    Files whose bytes are in the listing are split with built-in expressions;
+    files listed without content are opened by path in Python tasks.
+    """
+    held = files.where(F.col("content").isNotNull()).select(
+        "path", F.explode(text_lines("content")).alias("line")
+    )
+    by_path = lines_only(decode_lines(files.where(F.col("content").isNull()), "text"))
+    return held.unionByName(by_path)
 
 
 def read_gzip(files: DataFrame) -> DataFrame:

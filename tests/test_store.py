@@ -296,3 +296,12 @@ def test_transcode_gzip_folder(spark, scratch):
     assert {r.status for r in statuses.collect()} == {"indexed"}
     back = compressed.read_codec_text(spark, dst, ".lzo").collect()
     assert sorted(r.line for r in back) == sorted(want)
+
+
+def test_split_plan_covers_each_file_once(files):
+    plan = lzop_splits.plan_splits(files, split_bytes=64).where("fault is null").collect()
+    raw = {}
+    for r in plan:
+        raw[r.path] = raw.get(r.path, 0) + r.split_raw_bytes
+        assert len(r.split_bytes) >= r.split_raw_bytes
+    assert raw == {"/s/a/ok.lzo": len(TEXT)}
