@@ -106,7 +106,11 @@ def _index_task(index_root: str):
                     target = index_path(index_root, path)
                     if not index_root:
                         fs, target = fsx_task.resolve(target)
-                    written = fsx_task.publish(fs, target, lzop_task.index_bytes(walk.offsets))
+                    fsx_task.publish(fs, target, lzop_task.index_bytes(walk.offsets))
+                    # A candidate had no index when the run listed it, so its
+                    # index now exists because of this run -- also when a
+                    # retried task finds the one an earlier attempt published.
+                    written = True
                 out["path"].append(path)
                 out["status"].append(status)
                 out["n_blocks"].append(None if status == lzop_task.FAILED else len(walk.offsets))
