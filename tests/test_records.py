@@ -13,6 +13,7 @@ def lines_df(spark, lines, source="in"):
     return spark.createDataFrame(rows, "source string, line_id long, line string")
 
 
+# Name and price lines made up for the tests.
 NAMES = ["shoes 1", "router 2", "settopbox 3"]
 PRICES = ["1 125", "2 232", "1 132", "2 200", "3 578", "2 265", "3 610", "1 157", "1 175", "3 582"]
 
@@ -48,6 +49,7 @@ def test_cogroup_and_payload_desc_sample(spark):
     assert desc[:4] == [("1", "shoes"), ("3", "settopbox"), ("2", "router"), ("3", "610")]
 
 
+# Made-up dirty input: two names for one id, an id without a name, a capitalised name.
 DIRTY = ["pen 1", "1 9", "1 10", "1 10", "2 30", "2 40", "cap 3", "hat 3", "3 5", "mug 4", "Lamp 5", "5 7"]
 
 
