@@ -305,3 +305,27 @@ def test_split_plan_covers_each_file_once(files):
         raw[r.path] = raw.get(r.path, 0) + r.split_raw_bytes
         assert len(r.split_bytes) >= r.split_raw_bytes
     assert raw == {"/s/a/ok.lzo": len(TEXT)}
+
+
+def test_store_jobs_agree_at_sf001(spark, scratch):
+    from linewright.plans import transcode_jobs
+
+    folder = data_dir("sf0.01")
+    ok = {r.path for r in store_jobs.verify_lzop(spark, folder).where("status = 'ok'").collect()}
+    fresh = {r.path for r in store_jobs.check_index_freshness(spark, folder).where("state = 'match'").collect()}
+    whole = sorted((r.path, r.line) for r in store_jobs.read_lzop_lines(spark, folder).collect() if r.path in ok & fresh)
+    split = sorted(map(tuple, store_jobs.read_lzop_indexed(spark, folder, split_bytes=4096).collect()))
+    assert split == whole and whole
+
+    gz = sorted(r.line for r in store_jobs.read_gzip_lines(spark, folder).collect())
+    assert sorted(r.line for r in transcode_jobs.gzip_to_lzop_upload_job(spark, folder).collect()) == gz
+
+    out = os.path.join(scratch, "recovered")
+    recovered = {r.path: r.n_lines for r in transcode_jobs.recover_truncated_lzop(spark, folder, out).collect()}
+    kept = store_jobs.read_lzop_truncated(spark, folder).collect()
+    for path, n in recovered.items():
+        mine = [r.line for r in kept if r.path == path]
+        assert n == len(mine)
+        data = open(out + path, "rb").read()
+        v = lzop.verify(data, keep_blocks=True)
+        assert v.status == "ok" and split_lines(b"".join(v.blocks)) == mine
