@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINE_TABLES = ("name_lines", "price_lines", "pair_lines", "text_lines")
 STORE_TABLE = "store_files"
@@ -33,3 +34,11 @@ def store_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, STORE_TABLE).select(
         "path", "size", "modified_at", "content"
     )
+
+
+def table_bytes(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """On-disk size of a table, from a file listing (no data is read)."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        os.path.join(tables_dir, f"{name}.parquet")
+    )
+    return int(listing.select(F.sum("length")).first()[0] or 0)
