@@ -17,8 +17,22 @@ STORE_TABLE = "store_files"
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read ``<tables_dir>/<name>.parquet``, spread over at least one task per core."""
+    return ensure_parallelism(spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")))
+
+
+def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Repartition a scan that yields fewer partitions than ``minimum`` (default: the cores).
+
+    A small table stored as one file with one row group scans as one task, and
+    everything up to the first shuffle then runs single-threaded.  Large inputs
+    already scan as many tasks and are returned unchanged, so no shuffle is
+    added at scale.
+    """
+    want = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
 
 
 def record_lines(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
