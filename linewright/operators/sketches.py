@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from linewright.session import ship_package
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(df: DataFrame, col: str, rsd: float = 0.007) -> DataFrame:
     """One row, ``est_distinct``: HyperLogLog++ estimate of distinct values of ``col``.
 
-    ``rsd`` is the relative standard deviation; 0.005 keeps a 2% error bound
-    four standard deviations away, with 64K registers per aggregation buffer.
-    HyperLogLog++ merges registers by maximum, so the estimate is the same for
-    any partitioning of the input (sketches whose estimator depends on the
-    order of updates or unions are not used for that reason).
+    ``rsd`` 0.007 selects 2^15 registers: a standard error of about 0.57%, so a
+    2% error bound lies 3.5 standard errors away.  HyperLogLog++ merges
+    registers by maximum, so the estimate is the same for any partitioning of
+    the input (sketches whose estimator depends on the order of updates or
+    unions are not used for that reason).
     """
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("est_distinct"))
 
