@@ -43,3 +43,27 @@ def late_landings(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return per_delivery.where(F.col("path").rlike("dt=\\d{4}-\\d{2}-\\d{2}")).select(
         *by, "path", "landed_at", days.alias("days_late"), "lines"
     ).where(F.col("days_late") > 0)
+
+
+def line_offset_gaps(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Lines after which a delivered file has a hole: ``*by, path, landed_at, byte_offset, next_offset``.
+
+    Each line ends one LF after its UTF-8 bytes, so the next line of the same
+    delivery should start at ``byte_offset + octet_length(line) + 1``.  A line
+    whose expected successor is missing, and which is not the delivery's last
+    line, marks lost lines.  Built from an anti-join on
+    ``(delivery, offset)`` and a per-delivery maximum, so a large file spreads
+    over many tasks by offset rather than landing in one.
+    """
+    keys = [*by, "path", "landed_at"]
+    starts = lines.select(*keys, F.col("byte_offset").alias("next_offset")).distinct()
+    last = lines.groupBy(*keys).agg(F.max("byte_offset").alias("_last"))
+    expected = lines.select(
+        *keys,
+        "byte_offset",
+        (F.col("byte_offset") + F.octet_length("line") + 1).alias("next_offset"),
+    ).distinct()
+    missing = expected.join(starts, [*keys, "next_offset"], "left_anti")
+    return missing.join(last, keys).where(F.col("byte_offset") < F.col("_last")).select(
+        *keys, "byte_offset", "next_offset"
+    )

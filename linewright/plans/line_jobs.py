@@ -283,3 +283,8 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries of any line table that landed after their ``dt=`` folder date."""
     return deliveries.late_landings(_every_line_table(spark, tables_dir), by=["source"])
+
+
+def line_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where a delivered file of any line table lost lines (offsets that do not follow on)."""
+    return deliveries.line_offset_gaps(_every_line_table(spark, tables_dir), by=["source"])

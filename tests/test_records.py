@@ -139,3 +139,17 @@ def test_secondary_sort_laws(spark):
         for a, b in zip(part_rows, part_rows[1:]):
             ka, kb = a.key.encode(), b.key.encode()
             assert ka > kb or (ka == kb and a.value.encode() <= b.value.encode())
+
+
+def test_line_offset_gaps_find_lost_lines(spark):
+    import datetime as dt
+
+    from linewright.operators import deliveries
+
+    t = dt.datetime(2026, 3, 2)
+    # Made-up delivery of "ab", "é", "x", "z" with the line "x" lost, and a complete one.
+    rows = [("/f", t, 0, "ab"), ("/f", t, 3, "é"), ("/f", t, 8, "z"),
+            ("/g", t, 0, "q"), ("/g", t, 2, "r\r")]
+    df = spark.createDataFrame(rows, "path string, landed_at timestamp, byte_offset long, line string")
+    got = [(r.path, r.byte_offset, r.next_offset) for r in deliveries.line_offset_gaps(df).collect()]
+    assert got == [("/f", 3, 6)]
