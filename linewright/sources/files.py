@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewright.session import codec_options, scratch_root, ship_package
-from linewright.sources import store
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -102,21 +101,18 @@ def read_mixed_files(
 ) -> DataFrame:
     """Lines of a folder mixing lzop, gzip and plain files, each decoded by its suffix.
 
-    Index files (``.index``, ``.index.tmp``) are never read; with
-    ``ignore_non_lzo`` only ``.lzo`` files are read.
+    Index files (``.index``, ``.index.tmp``) are never returned; with
+    ``ignore_non_lzo`` only ``.lzo`` files are read.  The listing stays with
+    Spark's file source: index files (8 bytes per block) are dropped by name
+    after the scan rather than by collecting a path list on the driver.
     """
-    listing = list_files(spark, roots).select("path")
-    name = store.file_name()
-    data = listing.where(~F.col("path").endswith(".index") & ~F.col("path").endswith(".index.tmp"))
+    reader = spark.read.options(**codec_options()).option("recursiveFileLookup", "true")
     if ignore_non_lzo:
-        data = data.where(F.col("path").endswith(".lzo"))
-    # The path list is listing metadata, one string per file.
-    paths = [r.path for r in data.where(~name.startswith("_")).collect()]
-    if not paths:
-        return spark.createDataFrame([], "path string, line string")
+        reader = reader.option("pathGlobFilter", "*.lzo")
+    name = F.col("_metadata.file_name")
     return (
-        spark.read.options(**codec_options())
-        .text(paths)
+        reader.text(_as_list(roots))
+        .where(~name.endswith(".index") & ~name.endswith(".index.tmp"))
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     )
 

@@ -329,3 +329,20 @@ def test_store_jobs_agree_at_sf001(spark, scratch):
         data = open(out + path, "rb").read()
         v = lzop.verify(data, keep_blocks=True)
         assert v.status == "ok" and split_lines(b"".join(v.blocks)) == mine
+
+
+def test_mixed_folder_of_files(spark, scratch):
+    from linewright.sources import files as folder_files
+
+    root = os.path.join(scratch, "mixed")
+    os.makedirs(root)
+    lz = os.path.join(root, "lz")
+    compressed.write_lzop_indexed(spark.createDataFrame([("l1",), ("l2",)], "line string"), lz)
+    with open(os.path.join(root, "a.gz"), "wb") as f:
+        f.write(gzip.compress(b"g1\ng2\n"))
+    with open(os.path.join(root, "b.txt"), "wb") as f:
+        f.write(b"t1\r\nt2")
+    got = sorted(r.line for r in folder_files.read_mixed_files(spark, root, ignore_non_lzo=False).collect())
+    assert got == ["g1", "g2", "l1", "l2", "t1", "t2"]
+    only = sorted(r.line for r in folder_files.read_mixed_files(spark, root).collect())
+    assert only == ["l1", "l2"]
