@@ -122,6 +122,11 @@ def carry_group_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.carry_group_head(recs, identity=["source", "line_id"], salts=hot)
 
 
+def price_stats_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per named id: price record count and the smallest and largest numeric price."""
+    return joins.price_stats_per_name(tagged_records(spark, tables_dir))
+
+
 def orphan_price_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids with prices but no name, and how many prices the join drops for each."""
     return joins.orphan_price_ids(tagged_records(spark, tables_dir))
