@@ -339,13 +339,36 @@ def verify(buf, keep_blocks: bool = False) -> Verified:
             out.blocks.append(raw)
 
 
-def decode_block(buf, header: Header, offset: int, raw_len: int, stored_len: int) -> bytes:
-    """Raw bytes of the block whose length header is at ``offset`` (checksums not checked)."""
-    checksums = header.raw_checksums
-    if stored_len < raw_len:
-        checksums += header.stored_checksums
+def decode_block(
+    buf, header: Header, offset: int, raw_len: int, stored_len: int, check: bool = False
+) -> bytes:
+    """Raw bytes of the block whose length header is at ``offset``.
+
+    With ``check`` the block's flagged checksums (of the raw bytes, and of the
+    stored bytes for a compressed block) are verified and a mismatch raises
+    ``ValueError``; otherwise they are skipped.
+    """
+    compressed = stored_len < raw_len
+    checksums = header.raw_checksums + (header.stored_checksums if compressed else 0)
     start = offset + 8 + 4 * checksums
-    return _block_payload(header, raw_len, buf[start : start + stored_len], True)
+    stored = buf[start : start + stored_len]
+    raw = _block_payload(header, raw_len, stored, True)
+    if check:
+        sums = iter(_U32.unpack(buf[offset + 8 + 4 * i : offset + 12 + 4 * i])[0] for i in range(checksums))
+        f = header.flags
+        expect = []
+        if f & F_ADLER32_D:
+            expect.append(zlib.adler32(raw))
+        if f & F_CRC32_D:
+            expect.append(zlib.crc32(raw))
+        if compressed:
+            if f & F_ADLER32_C:
+                expect.append(zlib.adler32(bytes(stored)))
+            if f & F_CRC32_C:
+                expect.append(zlib.crc32(bytes(stored)))
+        if any(e != next(sums) for e in expect):
+            raise ValueError(BAD_BLOCK_CHECKSUM)
+    return raw
 
 
 # Writing -----------------------------------------------------------------

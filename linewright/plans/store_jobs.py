@@ -216,13 +216,17 @@ def read_lzop_indexed(
 ) -> DataFrame:
     """Lines of indexed lzop files, each file read in parallel block-aligned splits.
 
-    Files that fail verification or whose index disagrees with their blocks
-    give no rows and are listed under ``<out_dir>/faulty``.
+    Split reads are stored once; files with any fault (found while planning or
+    by a split's checksum check) give no rows and are listed under
+    ``<out_dir>/faulty``.
     """
     out = out_dir or new_output_dir(spark, "lzop-indexed")
-    lines, faults = lzop_splits.read_lzop_indexed(store_listing(spark, tables_dir), split_bytes)
-    faults.write.mode("errorifexists").parquet(os.path.join(out, "faulty"))
-    return lines
+    decoded = lzop_splits.read_lzop_indexed(store_listing(spark, tables_dir), split_bytes)
+    table = os.path.join(out, "decoded")
+    decoded.write.mode("errorifexists").parquet(table)
+    stored = spark.read.parquet(table)
+    lzop_splits.file_faults(stored).write.mode("errorifexists").parquet(os.path.join(out, "faulty"))
+    return lzop_splits.sound_lines(stored)
 
 
 def lzop_split_plan(

@@ -123,39 +123,40 @@ def read_mixed_files(
 def _plan_files_task(split_bytes: int):
     schema = pa.schema(
         [("path", pa.string()), ("start_offset", pa.int64()), ("first", pa.bool_()),
-         ("split_raw_bytes", pa.int64())]
+         ("split_raw_bytes", pa.int64()), ("own_blocks", pa.int32()), ("fault", pa.string())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import struct
-
         from linewright.formats import files as fsx
         from linewright.formats import lzop
-        from linewright.sources.lzop_splits import aligned_splits
+        from linewright.sources.lzop_splits import aligned_splits, file_fault
 
         for batch in batches:
-            out = {"path": [], "start_offset": [], "first": [], "split_raw_bytes": []}
+            out = {f.name: [] for f in schema}
+
+            def emit(*values):
+                for f, v in zip(schema, values):
+                    out[f.name].append(v)
+
             for path, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 fs, local = fsx.resolve(path)
-                index_size = fsx.size_of(fs, local + ".index") or 0
                 offsets = None
-                if index_size:
+                if (fsx.size_of(fs, local + ".index") or 0) > 0:
                     offsets = lzop.parse_index(fsx.read_bytes(path + ".index"))
                 with fsx.SeekableFile(path) as f:
-                    header = lzop.read_header(f)
-                    if not header.ok:
-                        raise OSError(f"{path}: lzop header fault {header.status}")
-                    if not offsets:
-                        # No usable index: the whole file is one split, read to its end.
-                        offsets, raw_lens, splits = [header.end], [1 << 62], [(0, 1)]
-                    else:
-                        raw_lens = [struct.unpack(">I", f[o : o + 4])[0] for o in offsets]
-                        splits = aligned_splits(offsets, size, split_bytes)
-                for first, end in splits:
-                    out["path"].append(path)
-                    out["start_offset"].append(offsets[first])
-                    out["first"].append(first == 0)
-                    out["split_raw_bytes"].append(sum(raw_lens[first:end]))
+                    walk = lzop.walk_blocks(f)
+                fault = file_fault(walk)
+                if fault is None and offsets is not None and offsets != walk.offsets:
+                    fault = "stale_index"
+                if fault is not None:
+                    emit(path, None, None, None, None, fault)
+                elif offsets is None:
+                    # No index: the whole file is one split, read to its end.
+                    emit(path, walk.header.end, True, 1 << 62, len(walk.offsets), None)
+                else:
+                    for first, end in aligned_splits(offsets, size, split_bytes):
+                        emit(path, offsets[first], first == 0, sum(walk.raw_lens[first:end]),
+                             end - first, None)
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
@@ -163,38 +164,52 @@ def _plan_files_task(split_bytes: int):
 
 def _read_files_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from linewright.formats import files as fsx
+    from linewright.formats import lzop
     from linewright.sources.lzop_splits import split_lines
 
-    schema = pa.schema([("path", pa.string()), ("line", pa.string())])
+    schema = pa.schema([("path", pa.string()), ("line", pa.string()), ("fault", pa.string())])
     for batch in batches:
         cols = batch.to_pydict()
-        for path, start, first, limit in zip(
-            cols["path"], cols["start_offset"], cols["first"], cols["split_raw_bytes"]
+        for path, start, first, limit, own in zip(
+            cols["path"], cols["start_offset"], cols["first"], cols["split_raw_bytes"], cols["own_blocks"]
         ):
             with fsx.SeekableFile(path) as f:
-                got = split_lines(f, start, first, limit)
-            yield pa.RecordBatch.from_pydict({"path": [path] * len(got), "line": got}, schema=schema)
+                try:
+                    got, fault = split_lines(f, start, first, limit, own), None
+                except ValueError:
+                    got, fault = [None], lzop.BAD_BLOCK_CHECKSUM
+            yield pa.RecordBatch.from_pydict(
+                {"path": [path] * len(got), "line": got, "fault": [fault] * len(got)}, schema=schema
+            )
 
 
 def read_lzop_indexed_files(
     spark: SparkSession, roots: str | Sequence[str], split_bytes: int = 64 * 1024 * 1024,
     max_tasks: int = 100000,
 ) -> DataFrame:
-    """Lines of ``.lzo`` files under ``roots``, indexed files read in block-aligned splits.
-
-    Each split task opens its file, seeks to its first block and reads on only
-    as far as its last line needs; a file without a usable index is one split.
-    Blocks are decoded without checking their checksums; audit files with
-    :func:`linewright.sources.store.verify_lzop` over :func:`list_files`.
+    """``path, line, fault`` rows of the ``.lzo`` files under ``roots``, read in splits.
+
+    Indexed files are read in block-aligned splits: each task opens its file,
+    seeks to its first block, checks its own blocks' checksums and reads on
+    only as far as its last line needs.  A file without an index is one split.
+    Faults (header, cut, oversized block, stale index, block checksum) come as
+    rows with a null line; ``linewright.sources.lzop_splits.sound_lines`` keeps
+    the lines of files without any.
     """
     ship_package(spark)
     scratch_root(spark)
     listing = list_files(spark, roots, glob="*.lzo").select("path", "size")
     plan = listing.mapInArrow(
         _plan_files_task(split_bytes),
-        "path string, start_offset bigint, first boolean, split_raw_bytes bigint",
+        "path string, start_offset bigint, first boolean, split_raw_bytes bigint, "
+        "own_blocks int, fault string",
     ).checkpoint(eager=True)
-    n = max(1, min(plan.count(), max_tasks))
-    return plan.repartition(n, "path", "start_offset").mapInArrow(
-        _read_files_task, "path string, line string"
+    planned = plan.where(F.col("fault").isNotNull()).select(
+        "path", F.lit(None).cast("string").alias("line"), "fault"
+    )
+    splits = plan.where(F.col("fault").isNull())
+    n = max(1, min(splits.count(), max_tasks))
+    read = splits.repartition(n, "path", "start_offset").mapInArrow(
+        _read_files_task, "path string, line string, fault string"
     )
+    return planned.unionByName(read)

@@ -152,11 +152,25 @@ def test_index_job_replaces_leftover_but_not_an_index(spark, files, scratch):
 
 
 def test_split_reader_on_store(files):
-    lines, faults = lzop_splits.read_lzop_indexed(files, split_bytes=64)
-    assert sorted(r.line for r in lines.collect()) == sorted(split_lines(TEXT))
+    decoded = lzop_splits.read_lzop_indexed(files, split_bytes=64)
+    assert sorted(r.line for r in lzop_splits.sound_lines(decoded).collect()) == sorted(split_lines(TEXT))
+    faults = lzop_splits.file_faults(decoded)
     assert dict(_pairs(faults, "path", "fault")) == {"/s/a/stale.lzo": "stale_index", "/s/a/odd.lzo": "stale_index"}
 
 
+def test_split_reader_checks_block_checksums_in_split_tasks(spark):
+    good, offsets = lzop.stored_file(TEXT, 40)
+    bad = bytearray(good)
+    bad[offsets[-1] + 20] ^= 0xFF
+    index = lzop.index_bytes(offsets)
+    store_df = _store(spark, [("/c/good.lzo", good, 1), ("/c/good.lzo.index", index, 1),
+                              ("/c/bad.lzo", bytes(bad), 1), ("/c/bad.lzo.index", index, 1)])
+    decoded = lzop_splits.read_lzop_indexed(store_df, split_bytes=64, max_tasks=4)
+    assert dict(_pairs(lzop_splits.file_faults(decoded), "path", "fault")) == {"/c/bad.lzo": "bad_block_checksum"}
+    lines = lzop_splits.sound_lines(decoded)
+    assert {r.path for r in lines.collect()} == {"/c/good.lzo"} and lines.count() == len(split_lines(TEXT))
+
+
 def test_lzop_writer_round_trip_and_index(spark, scratch):
     # Made-up lines: tabs, non-ASCII text, empty lines and repeats.
     lines = [f"k{i % 7}\tv{i}" if i % 5 else "" for i in range(30000)] + ["é東\t𝔅", "x"] * 3
@@ -238,9 +252,9 @@ def test_split_slices_cover_lines_crossing_many_blocks(spark):
         want += [(path, line) for line in split_lines(data)]
     files = _store(spark, rows)
     for split in (20, 97, 1000):
-        lines, faults = lzop_splits.read_lzop_indexed(files, split_bytes=split, max_tasks=16)
-        assert faults.count() == 0
-        assert sorted(map(tuple, lines.collect())) == sorted(want)
+        decoded = lzop_splits.read_lzop_indexed(files, split_bytes=split, max_tasks=16)
+        assert lzop_splits.file_faults(decoded).count() == 0
+        assert sorted(map(tuple, lzop_splits.sound_lines(decoded).collect())) == sorted(want)
 
 
 def test_folder_of_files_through_store_operators(spark, scratch):
@@ -261,7 +275,7 @@ def test_folder_of_files_through_store_operators(spark, scratch):
     want = sorted(folder_files.read_lzop_files(spark, out).select("line").toPandas()["line"])
     assert want == sorted(lines)
     split = folder_files.read_lzop_indexed_files(spark, out, split_bytes=50000, max_tasks=8)
-    assert sorted(r.line for r in split.collect()) == want
+    assert sorted(r.line for r in lzop_splits.sound_lines(split).collect()) == want
     decoded = store.lines_only(store.read_lzop(listing))
     assert sorted(r.line for r in decoded.collect()) == want
 
@@ -300,6 +314,7 @@ def test_transcode_gzip_folder(spark, scratch):
 
 def test_split_plan_covers_each_file_once(files):
     plan = lzop_splits.plan_splits(files, split_bytes=64).where("fault is null").collect()
+    assert all(r.own_blocks >= 1 for r in plan)
     raw = {}
     for r in plan:
         raw[r.path] = raw.get(r.path, 0) + r.split_raw_bytes
