@@ -1 +1,2 @@
-"""Writers: tab-separated text, quarantine tables, lzop, LZO block streams, SequenceFiles."""
+"""Writers -- tab-separated text, quarantine tables, lzop with indexes, LZO block streams,
+LZO-compressed SequenceFiles -- and the readers that take those files back."""

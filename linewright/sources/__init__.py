@@ -1 +1 @@
-"""Readers: line tables, file stores, plain/gzip/lzop text and SequenceFiles."""
+"""Readers: line tables, file stores, folders of plain/gzip/lzop text, and split reads of indexed lzop files."""
