@@ -1,7 +1,7 @@
-"""DuckDB SQL that states, table by table, what each line job returns.
+"""DuckDB SQL that states what a job returns, where plain SQL can state it.
 
 Each ``.sql`` file reads the tables as views named after them and returns the
-same columns as the job of the same name; tests run both and compare.
+same columns as its job; tests run both and compare.
 """
 
 from __future__ import annotations
