@@ -153,3 +153,22 @@ def test_line_offset_gaps_find_lost_lines(spark):
     df = spark.createDataFrame(rows, "path string, landed_at timestamp, byte_offset long, line string")
     got = [(r.path, r.byte_offset, r.next_offset) for r in deliveries.line_offset_gaps(df).collect()]
     assert got == [("/f", 3, 6)]
+
+
+def test_join_job_writes_ordered_tsv_and_refuses_existing_folder(spark, scratch):
+    import glob
+    import os
+
+    from conftest import data_dir
+    from linewright.plans import line_jobs
+
+    out = os.path.join(scratch, "join")
+    ranked = line_jobs.name_price_join_job(spark, data_dir("sf0.001"), out_dir=out)
+    written = []
+    for part in sorted(glob.glob(os.path.join(out, "part-*"))):
+        with open(part, encoding="utf-8", newline="\n") as f:
+            written += [tuple(line.rstrip("\n").split("\t", 1)) for line in f]
+    by_pos = [(r.name, r.price) for r in ranked.orderBy("pos").collect()]
+    assert written == by_pos and written
+    with pytest.raises(Exception):
+        line_jobs.name_price_join_job(spark, data_dir("sf0.001"), out_dir=out)
