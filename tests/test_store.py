@@ -361,3 +361,24 @@ def test_mixed_folder_of_files(spark, scratch):
     assert got == ["g1", "g2", "l1", "l2", "t1", "t2"]
     only = sorted(r.line for r in folder_files.read_mixed_files(spark, root).collect())
     assert only == ["l1", "l2"]
+
+
+def test_incompressible_text_round_trips_through_raw_blocks(spark, scratch):
+    import random
+
+    from linewright.sources import files as folder_files
+
+    rng = random.Random(12345)
+    # Made-up incompressible lines: random printable characters.
+    alphabet = [chr(c) for c in range(33, 127)]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 300))) for _ in range(4000)]
+    out = os.path.join(scratch, "raw")
+    compressed.write_lzop_indexed(spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1), out)
+    (f,) = glob.glob(out + "/*.lzo")
+    data = open(f, "rb").read()
+    walk = lzop.walk_blocks(data)
+    assert any(r == s for r, s in zip(walk.raw_lens, walk.stored_lens))
+    v = lzop.verify(data, keep_blocks=True)
+    assert v.status == "ok" and split_lines(b"".join(v.blocks)) == lines
+    decoded = folder_files.read_lzop_indexed_files(spark, out, split_bytes=100000, max_tasks=4)
+    assert sorted(r.line for r in lzop_splits.sound_lines(decoded).collect()) == sorted(lines)
