@@ -89,8 +89,9 @@ def decompress(src: bytes, out_len: int) -> bytes:
             if dist >= length:
                 out += out[start : start + length]
             else:
-                for i in range(length):
-                    out.append(out[start + i])
+                # An overlapping copy repeats the last ``dist`` bytes.
+                pattern = out[start:]
+                out += (pattern * (length // dist + 1))[:length]
             state = nxt
             if nxt:
                 out += src[ip : ip + nxt]
