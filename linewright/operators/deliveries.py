@@ -34,11 +34,13 @@ def late_landings(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Deliveries that landed after their folder date: ``*by, path, landed_at, days_late, lines``.
 
     The folder date is the ``dt=YYYY-MM-DD`` part of the path; a delivery is
-    late when its landing date (UTC) is after it.  Paths without such a folder
+    late when its landing date in UTC is after it.  Paths without such a folder
     are skipped.
     """
     folder_date = F.to_date(F.regexp_extract("path", "dt=(\\d{4}-\\d{2}-\\d{2})", 1))
     per_delivery = lines.groupBy(*by, "path", "landed_at").agg(F.count(F.lit(1)).alias("lines"))
+    # landed_at is a wall-clock UTC time without a zone, so its date does not
+    # depend on the session's time zone.
     days = F.datediff(F.to_date("landed_at"), folder_date)
     return per_delivery.where(F.col("path").rlike("dt=\\d{4}-\\d{2}-\\d{2}")).select(
         *by, "path", "landed_at", days.alias("days_late"), "lines"
