@@ -50,7 +50,8 @@ def read_lines(
 
     LF, CR and CRLF end a line.  ``offsets=True`` adds each line's byte offset
     in its file through Hadoop's text input format, a slower path that moves
-    the rows through Python once.
+    the rows through Python once; ``path`` is then the path given, which for a
+    folder is the folder.
     """
     if not offsets:
         return (
