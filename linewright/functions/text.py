@@ -33,7 +33,8 @@ def two_fields(line: str | Column, sep: str) -> tuple[Column, Column, Column]:
     if len(sep) != 1:
         raise ValueError("sep must be one character")
     trimmed = F.rtrim(_col(line), F.lit(sep))
-    ok = F.instr(trimmed, sep) > 0
+    # A null line has no fields: it is rejected, never silently lost.
+    ok = F.coalesce(F.instr(trimmed, sep) > 0, F.lit(False))
     first = F.substring_index(trimmed, sep, 1)
     second = F.substring_index(F.substring_index(trimmed, sep, 2), sep, -1)
     return ok, first, second

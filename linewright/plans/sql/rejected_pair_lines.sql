@@ -5,4 +5,4 @@ WITH split AS (
   FROM pair_lines
 ),
 pairs AS (SELECT f[1] AS key, f[2] AS value FROM split WHERE len(f) >= 2)
-SELECT line_id, path, byte_offset, line FROM split WHERE len(f) < 2
+SELECT line_id, path, byte_offset, line FROM split WHERE line IS NULL OR len(f) < 2

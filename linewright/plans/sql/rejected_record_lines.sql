@@ -5,4 +5,4 @@ WITH lines AS (
   SELECT 'price_lines' AS source, line_id, path, byte_offset, line FROM price_lines
 )
 SELECT source, line_id, path, byte_offset, line FROM lines
-WHERE len(string_split(regexp_replace(line, ' +$', ''), ' ')) < 2
+WHERE line IS NULL OR len(string_split(regexp_replace(line, ' +$', ''), ' ')) < 2

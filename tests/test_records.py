@@ -172,3 +172,11 @@ def test_join_job_writes_ordered_tsv_and_refuses_existing_folder(spark, scratch)
     assert written == by_pos and written
     with pytest.raises(Exception):
         line_jobs.name_price_join_job(spark, data_dir("sf0.001"), out_dir=out)
+
+
+def test_null_lines_are_rejected_not_lost(spark):
+    df = spark.createDataFrame([(0, "pen 1"), (1, None), (2, "a\tb")], "line_id long, line string")
+    assert records.tag_records(df).count() == 1
+    assert [r.line_id for r in records.rejected_record_lines(df).collect()] == [1, 2]
+    assert records.parse_pairs(df).count() == 1
+    assert [r.line_id for r in records.rejected_pair_lines(df).collect()] == [0, 1]
