@@ -382,3 +382,25 @@ def test_incompressible_text_round_trips_through_raw_blocks(spark, scratch):
     assert v.status == "ok" and split_lines(b"".join(v.blocks)) == lines
     decoded = folder_files.read_lzop_indexed_files(spark, out, split_bytes=100000, max_tasks=4)
     assert sorted(r.line for r in lzop_splits.sound_lines(decoded).collect()) == sorted(lines)
+
+
+def test_gzip_to_indexed_lzop_and_block_stats(spark, files, scratch):
+    from linewright.plans import transcode_jobs
+
+    folder = data_dir("sf0.01")
+    out = os.path.join(scratch, "gz2lz")
+    written = transcode_jobs.gzip_to_indexed_lzop(spark, folder, out).collect()
+    gz_lines = store_jobs.read_gzip_lines(spark, folder).count()
+    assert sum(r.n_lines for r in written) == gz_lines
+    for r in written:
+        local = r.path.removeprefix("file:")
+        data = open(local, "rb").read()
+        assert lzop.verify(data).status == "ok"
+        offsets = lzop.parse_index(open(local + ".index", "rb").read())
+        assert offsets == lzop.walk_blocks(data).offsets and len(offsets) == r.n_blocks
+
+    stats = {r.path: r for r in store_jobs.block_stats_of(files).collect()}
+    ok = stats["/s/a/ok.lzo"]
+    assert (ok.n_blocks, ok.raw_bytes, ok.stored_bytes) == (len(lzop.walk_blocks(lzop_file(TEXT, 50)).offsets), len(TEXT), len(TEXT))
+    assert ok.ratio == ok.size / ok.raw_bytes
+    assert "/s/a/bad.lzo" not in stats and "/s/_temporary/0/t.lzo" not in stats
