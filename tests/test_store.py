@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import re
+from collections import Counter
 import gzip
 import os
 import struct
@@ -404,3 +406,30 @@ def test_gzip_to_indexed_lzop_and_block_stats(spark, files, scratch):
     assert (ok.n_blocks, ok.raw_bytes, ok.stored_bytes) == (len(lzop.walk_blocks(lzop_file(TEXT, 50)).offsets), len(TEXT), len(TEXT))
     assert ok.ratio == ok.size / ok.raw_bytes
     assert "/s/a/bad.lzo" not in stats and "/s/_temporary/0/t.lzo" not in stats
+
+
+def test_store_order_pairs_and_word_ranking_at_sf001(spark):
+    folder = data_dir("sf0.01")
+    lines = (
+        [r.line for r in store_jobs.read_plain_lines(spark, folder).collect()]
+        + [r.line for r in store_jobs.read_gzip_lines(spark, folder).collect()]
+        + [r.line for r in store_jobs.read_lzop_lines(spark, folder).collect()]
+    )
+    pairs = []
+    for line in lines:
+        f = line.rstrip("\t").split("\t")
+        if len(f) >= 2:
+            pairs.append((f[0], f[1]))
+    got = sorted(store_jobs.store_order_pairs(spark, folder).collect(), key=lambda r: r.pos)
+    assert [r.pos for r in got] == list(range(1, len(got) + 1))
+    assert sorted((r.key, r.value) for r in got) == sorted(pairs)
+    for a, b in zip(got, got[1:]):
+        ka, kb = a.key.encode(), b.key.encode()
+        assert ka > kb or (ka == kb and a.value.encode() <= b.value.encode())
+
+    lzo_lines = [r.line for r in store_jobs.read_lzop_lines(spark, folder).collect()]
+    counts = Counter(t for ln in lzo_lines for t in re.split("[ \t\n\r\f]+", ln) if t)
+    ranked = sorted(store_jobs.lzop_word_count_desc(spark, folder).collect(), key=lambda r: r.pos)
+    assert {r.word: r.cnt for r in ranked} == dict(counts)
+    assert [(r.cnt, r.word) for r in ranked] == sorted(((c, w) for w, c in counts.items()),
+                                                      key=lambda cw: (-cw[0], cw[1].encode()))
