@@ -180,3 +180,10 @@ def test_null_lines_are_rejected_not_lost(spark):
     assert [r.line_id for r in records.rejected_record_lines(df).collect()] == [1, 2]
     assert records.parse_pairs(df).count() == 1
     assert [r.line_id for r in records.rejected_pair_lines(df).collect()] == [0, 1]
+
+
+def test_positions_with_many_partitions_use_a_table(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAP_LITERAL_PARTITIONS", 2)
+    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3000).alias("v"))
+    got = ordering.order_with_positions(df.repartition(7), ["v"]).collect()
+    assert sorted((r.pos, r.v) for r in got) == [(i + 1, i) for i in range(3000)]
