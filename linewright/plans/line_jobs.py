@@ -117,7 +117,7 @@ def carry_group_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     hot = {}
     if table_bytes(spark, tables_dir, "price_lines") >= SKEW_MIN_BYTES:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shares = skew.hot_keys(recs, "id", 1.0 / partitions, sample=0.01)
+        shares = skew.hot_keys(recs, "id", 2.0 / partitions, sample=0.01)
         hot = skew.salts_for(shares, partitions)
     return joins.carry_group_head(recs, identity=["source", "line_id"], salts=hot)
 
