@@ -62,3 +62,30 @@ def test_parsers_match_plain_python_rules(spark):
     want_tokens = [t for x in lines for t in re.split("[ \t\n\r\f]+", x) if t]
     got_tokens = [r.word for r in words.tokenize(df).collect()]
     assert sorted(got_tokens) == sorted(want_tokens)
+
+
+LONG_TEXT = st.lists(
+    st.tuples(st.text(alphabet="ab東", max_size=300), st.sampled_from(["\n", "\r\n", "\r", ""])),
+    max_size=12,
+).map(lambda parts: "".join(a + b for a, b in parts).encode())
+
+
+@settings(max_examples=150, deadline=None)
+@given(LONG_TEXT, st.integers(1, 16), st.integers(1, 200))
+def test_planned_slices_give_the_whole_file_lines(data, block, split):
+    from linewright.sources.lzop_splits import _splits
+
+    content, _ = lzop.stored_file(data, block)
+    walk = lzop.walk_blocks(content)
+    head = content[: walk.header.end]
+    ends = walk.offsets[1:] + [len(content) - 4]
+    got = []
+    shipped = 0
+    for first, end, last, emits in _splits(walk, len(content), split, content):
+        piece = head + content[walk.offsets[first] : ends[last - 1]] + b"\0\0\0\0"
+        shipped += len(piece) - len(head) - 4
+        if emits:
+            got += split_read(piece, len(head), first == 0, sum(walk.raw_lens[first:end]), end - first)
+    assert got == split_lines(data)
+    # Every split ships its own blocks plus at most the blocks finishing one line.
+    assert shipped <= 2 * (len(content) + 16 * (len(walk.offsets) + 1))
