@@ -1,7 +1,8 @@
 """Small-memory estimates: distinct counts, per-key counts and heavy hitters.
 
-* Distinct counts use Spark's HyperLogLog++ aggregate; registers merge by
-  maximum, so the estimate does not depend on partitioning.
+* Distinct counts are HyperLogLog sketches built with grouped aggregates: a
+  register's value is the maximum over its hashes, so the sketch (and the
+  estimate) does not depend on partitioning.
 * Per-key counts use a count-min sketch built with a grouped count over
   ``(row, bucket)`` cells: ``depth x width`` cells, a size fixed by the error
   parameters and independent of the data, so the sketch is broadcast safely.
@@ -17,22 +18,90 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.session import ship_package
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.007) -> DataFrame:
-    """One row, ``est_distinct``: HyperLogLog++ estimate of distinct values of ``col``.
-
-    ``rsd`` 0.007 selects 2^15 registers: a standard error of about 0.57%, so a
-    2% error bound lies 3.5 standard errors away.  HyperLogLog++ merges
-    registers by maximum, so the estimate is the same for any partitioning of
-    the input (sketches whose estimator depends on the order of updates or
-    unions are not used for that reason).
+def approx_distinct(df: DataFrame, col: str, precision: int = 15) -> DataFrame:
+    """One row, ``est_distinct``: HyperLogLog estimate of the distinct non-null values of ``col``.
+
+    The 64-bit ``xxhash64`` of a value picks one of ``m = 2^precision``
+    registers by its top bits; the register keeps the largest ``k``, the
+    position of the first set bit among the remaining ``q = 64 - precision``
+    bits (``q + 1`` when none is set).  Registers are built by a grouped
+    maximum, so each task ships at most ``m`` partial rows and the result is the
+    same for any partitioning.  The estimate is Ertl's improved estimator
+    ("New cardinality estimation algorithms for HyperLogLog sketches", 2017)
+    over the histogram of register values; it needs no empirical bias tables
+    and holds its accuracy from empty inputs up.  At the default precision the
+    standard error is about 0.57%, so a 2% bound lies 3.5 standard errors away.
+
+    Spark's built-in ``approx_count_distinct`` keeps the same registers in one
+    aggregation buffer of ``m / 10`` long fields, whose generated code dominates
+    the run time at this register count; the grouped form stays in compact
+    generated aggregates.
     """
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("est_distinct"))
+    q = 64 - precision
+    m = float(1 << precision)
+    h = F.xxhash64(F.col(col))
+    rest = h.bitwiseAND(F.lit((1 << q) - 1))
+    k = F.when(rest == 0, F.lit(q + 1)).otherwise(F.lit(q + 1) - F.length(F.bin(rest)))
+    registers = (
+        df.where(F.col(col).isNotNull())
+        .select(F.shiftrightunsigned(h, q).alias("reg"), k.alias("k"))
+        .groupBy("reg")
+        .agg(F.max("k").alias("k"))
+    )
+    # At most q + 1 histogram rows; sorted so the sums run in one fixed order.
+    histogram = (
+        registers.groupBy("k")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(F.sort_array(F.collect_list(F.struct("k", "c"))).alias("h"))
+    )
+
+    def total(weight) -> Column:
+        return F.aggregate("h", F.lit(0.0), lambda acc, x: acc + weight(x))
+
+    used = total(lambda x: x["c"].cast("double"))
+    saturated = total(lambda x: F.when(x["k"] == q + 1, x["c"].cast("double")).otherwise(0.0))
+    middle = total(
+        lambda x: F.when(x["k"] <= q, x["c"] * F.pow(F.lit(2.0), -x["k"])).otherwise(0.0)
+    )
+    terms = F.sequence(F.lit(1), F.lit(64))
+
+    def sigma(x: Column) -> Column:
+        # x + sum_j x^(2^j) 2^(j-1); 64 terms reach double precision for x < 1.
+        return x + F.aggregate(
+            terms,
+            F.lit(0.0),
+            lambda acc, j: acc + F.pow(x, F.pow(F.lit(2.0), j)) * F.pow(F.lit(2.0), j - 1),
+        )
+
+    def tau(x: Column) -> Column:
+        # (1 - x - sum_j (1 - x^(2^-j))^2 2^-j) / 3
+        series = F.aggregate(
+            terms,
+            F.lit(0.0),
+            lambda acc, j: acc
+            + F.pow(F.lit(1.0) - F.pow(x, F.pow(F.lit(2.0), -j)), F.lit(2.0))
+            * F.pow(F.lit(2.0), -j),
+        )
+        return (F.lit(1.0) - x - series) / F.lit(3.0)
+
+    parts = histogram.select(
+        (F.lit(m) - used).alias("c0"), saturated.alias("top"), middle.alias("mid")
+    )
+    z = (
+        F.lit(m) * tau(F.lit(1.0) - F.col("top") / F.lit(m)) * F.lit(2.0**-q)
+        + F.col("mid")
+        + F.lit(m) * sigma(F.col("c0") / F.lit(m))
+    )
+    estimate = F.lit(m * m / (2.0 * math.log(2.0))) / z
+    return parts.select(
+        F.when(F.col("c0") == F.lit(m), F.lit(0.0)).otherwise(estimate).alias("est_distinct")
+    )
 
 
 def count_min_counts(

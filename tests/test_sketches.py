@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -27,6 +28,20 @@ def test_distinct_estimate_ignores_partitioning(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("n", [0, 1, 7, 1000, 40000, 250000])
+def test_distinct_estimate_against_exact_counts(spark, n):
+    # Every value appears three times, plus null rows that must not count.
+    values = spark.range(3 * n).select(F.concat(F.lit("w"), (F.col("id") % max(n, 1)).cast("string")).alias("v"))
+    nulls = spark.range(5).select(F.lit(None).cast("string").alias("v"))
+    est = sketches.approx_distinct(values.unionByName(nulls), "v").first().est_distinct
+    assert abs(est - n) <= 0.02 * n
+
+
+def test_distinct_estimate_of_an_empty_input_is_zero(spark):
+    empty = spark.range(0).select(F.col("id").cast("string").alias("v"))
+    assert sketches.approx_distinct(empty, "v").first().est_distinct == 0.0
+
+
 def test_count_min_never_undercounts(spark):
     folder = data_dir("sf0.01")
     pairs = line_jobs.parse_pairs(spark, folder)
