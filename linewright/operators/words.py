@@ -48,7 +48,11 @@ def key_frequency(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def with_share(counts: DataFrame) -> DataFrame:
-    """Add ``share = cnt / total cnt``; the total is a scalar subquery, not a join."""
-    total = counts.select(F.sum("cnt")).scalar()
-    return counts.withColumn("share", F.col("cnt") / total)
+def with_share(counts: DataFrame, col: str = "cnt") -> DataFrame:
+    """Add ``share = col / total of col``; the total is a scalar subquery, not a join.
+
+    The subquery evaluates ``counts`` a second time, so callers pass stored
+    (checkpointed) counts rather than an aggregate still to be computed.
+    """
+    total = counts.select(F.sum(col)).scalar()
+    return counts.withColumn("share", F.col(col) / total)

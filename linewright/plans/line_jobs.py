@@ -145,9 +145,10 @@ def prices_per_name_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def id_frequency_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids ranked by their number of price records, with each id's share of all prices."""
     prices = tagged_records(spark, tables_dir).where(~F.col("is_name"))
-    counts = words.with_share(words.key_frequency(prices, "id"))
+    counts = words.key_frequency(prices, "id")
     ranked = ordering.order_with_positions(counts, [F.col("cnt").desc(), F.col("id").asc()])
-    return ranked.select("pos", "id", "cnt", "share")
+    # The share's total is summed over the stored ranking, not by aggregating the prices again.
+    return words.with_share(ranked).select("pos", "id", "cnt", "share")
 
 
 def join_rows_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ def join_rows_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = ordering.order_with_positions(
         per_id, [F.col("joined_rows").desc(), F.col("id").asc()]
     )
-    return ranked.select(
+    return words.with_share(ranked, "joined_rows").select(
         "pos", "id", "n_name_records", "n_price_records", "joined_rows", "share"
     )
 
