@@ -69,3 +69,12 @@ def test_scans_read_only_the_line_column(plans):
 def test_word_count_combines_before_shuffle(plans):
     text = plans["word_count_desc"]
     assert text.count("HashAggregate") >= 2 and "partial_count" in text
+
+
+@pytest.mark.parametrize("report", ["orphan_price_ids", "join_rows_per_id", "prices_per_name", "price_stats_per_name"])
+def test_group_reports_scan_each_line_table_once(spark, report):
+    recs = line_jobs.tagged_records(spark, data_dir("sf0.01"))
+    text = plan_text(getattr(joins, report)(recs))
+    scans = [line for line in text.splitlines() if line.lstrip().startswith("(") and "Scan parquet" in line]
+    assert len(scans) == 2, text
+    assert "Join" not in text, text
