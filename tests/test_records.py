@@ -187,3 +187,43 @@ def test_positions_with_many_partitions_use_a_table(spark, monkeypatch):
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 3000).alias("v"))
     got = ordering.order_with_positions(df.repartition(7), ["v"]).collect()
     assert sorted((r.pos, r.v) for r in got) == [(i + 1, i) for i in range(3000)]
+
+
+def _brute_group_reports(rows):
+    """Plain-Python per-name counts and price stats over ``(id, payload, is_name)`` rows."""
+    from collections import Counter
+
+    names = Counter((i, p) for i, p, n in rows if n)
+    prices = {}
+    for i, p, n in rows:
+        if not n:
+            prices.setdefault(i, []).append(p)
+    counts, stats = set(), set()
+    for (i, name), k in names.items():
+        if i not in prices:
+            continue
+        ps = prices[i]
+        nums = [int(p) for p in ps if p.isascii() and p.isdigit() and len(p) <= 18]
+        counts.add((i, name, k * len(ps)))
+        stats.add((i, name, k, len(ps), len(nums), min(nums, default=None), max(nums, default=None)))
+    return counts, stats
+
+
+def test_group_reports_against_brute_force(spark):
+    # Made-up records: repeated name lines, two names on one id, ids with only
+    # names or only prices, non-numeric and 19-digit prices, and one hot id.
+    rows = [
+        ("1", "lamp", True), ("1", "lamp", True), ("1", "10", False), ("1", "9", False),
+        ("2", "desk", True), ("2", "chair", True), ("2", "x5", False), ("2", "", False),
+        ("3", "sofa", True),
+        ("4", "7", False), ("4", "8", False),
+        ("5", "rug", True), ("5", "1234567890123456789", False), ("5", "0042", False),
+    ] + [("9", "hot", True)] + [("9", str(n), False) for n in range(300)]
+    recs = spark.createDataFrame(rows, "id string, payload string, is_name boolean").repartition(5)
+    want_counts, want_stats = _brute_group_reports(rows)
+    assert {tuple(r) for r in joins.prices_per_name(recs).collect()} == want_counts
+    assert {tuple(r) for r in joins.price_stats_per_name(recs).collect()} == want_stats
+    orphans = {tuple(r) for r in joins.orphan_price_ids(recs).collect()}
+    assert orphans == {("4", 2)}
+    per_id = {r.id: (r.n_name_records, r.n_price_records, r.joined_rows) for r in joins.join_rows_per_id(recs).collect()}
+    assert per_id == {"1": (2, 2, 4), "2": (2, 2, 4), "5": (1, 2, 2), "9": (1, 300, 300)}
