@@ -136,13 +136,13 @@ def test_index_round_trip():
 
 
 def test_split_alignment_on_small_index():
-    offsets = [0, 5, 10, 15]
-    assert [next_block(offsets, p) for p in (-1, 1, 5, 11, 15, 16)] == [0, 5, 5, 15, 15, None]
+    offsets = [0, 7, 19, 26]
+    assert [next_block(offsets, p) for p in (-1, 3, 7, 20, 26, 27)] == [0, 7, 7, 26, 26, None]
     # Ends move up to the next block offset, or to the end of the file.
-    assert [next_block(offsets, p) or 30 for p in (8, 10, 17)] == [10, 10, 30]
-    # With blocks at 0, 5, 10, 15 in a 30-byte file, 4-byte splits keep one
-    # split per block start and drop the splits that hold none.
-    assert aligned_splits(offsets, 30, 4) == [(0, 1), (1, 2), (2, 3), (3, 4)]
+    assert [next_block(offsets, p) or 40 for p in (10, 19, 30)] == [19, 19, 40]
+    # In a 40-byte file, the first of four 10-byte splits holds two block starts
+    # and the last none.
+    assert aligned_splits(offsets, 40, 10) == [(0, 2), (2, 3), (3, 4)]
 
 
 def test_line_splitting_rules():

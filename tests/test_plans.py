@@ -9,7 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from line_helpers import data_dir
 from linewright.operators import joins, ordering, records, words
 from linewright.plans import line_jobs
 
