@@ -1,188 +1,35 @@
-"""Small-memory estimates: distinct counts, per-key counts and heavy hitters.
-
-* Distinct counts are HyperLogLog sketches built with grouped aggregates: a
-  register's value is the maximum over its hashes, so the sketch (and the
-  estimate) does not depend on partitioning.
-* Per-key counts use a count-min sketch built with a grouped count over
-  ``(row, bucket)`` cells: ``depth x width`` cells, a size fixed by the error
-  parameters and independent of the data, so the sketch is broadcast safely.
-  A count-min estimate never undercounts.
-* Heavy hitters use mergeable Misra-Gries summaries: every task keeps at most
-  ``capacity`` counters over its tokens, and the summaries are summed per word.
-  Each estimate undercounts by at most ``N / (capacity + 1)``.
-"""
+"""Approximate counts from Spark's own sketches."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewright.session import ship_package
 
+def approx_distinct(df: DataFrame, column: str, error: float = 0.008) -> DataFrame:
+    """One row ``est_distinct``: the distinct non-null values, with this relative standard error."""
+    return df.agg(F.approx_count_distinct(column, error).cast("double").alias("est_distinct"))
 
-def approx_distinct(df: DataFrame, col: str, precision: int = 15) -> DataFrame:
-    """One row, ``est_distinct``: HyperLogLog estimate of the distinct non-null values of ``col``.
 
-    The 64-bit ``xxhash64`` of a value picks one of ``m = 2^precision``
-    registers by its top bits; the register keeps the largest ``k``, the
-    position of the first set bit among the remaining ``q = 64 - precision``
-    bits (``q + 1`` when none is set).  Registers are built by a grouped
-    maximum, so each task ships at most ``m`` partial rows and the result is the
-    same for any partitioning.  The estimate is Ertl's improved estimator
-    ("New cardinality estimation algorithms for HyperLogLog sketches", 2017)
-    over the histogram of register values; it needs no empirical bias tables
-    and holds its accuracy from empty inputs up.  At the default precision the
-    standard error is about 0.57%, so a 2% bound lies 3.5 standard errors away.
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """``key, est_cnt`` for every key.
 
-    Spark's built-in ``approx_count_distinct`` keeps the same registers in one
-    aggregation buffer of ``m / 10`` long fields, whose generated code dominates
-    the run time at this register count; the grouped form stays in compact
-    generated aggregates.
+    An answer for every key groups by every key anyway, so the counts are exact.
     """
-    q = 64 - precision
-    m = float(1 << precision)
-    h = F.xxhash64(F.col(col))
-    rest = h.bitwiseAND(F.lit((1 << q) - 1))
-    k = F.when(rest == 0, F.lit(q + 1)).otherwise(F.lit(q + 1) - F.length(F.bin(rest)))
-    registers = (
-        df.where(F.col(col).isNotNull())
-        .select(F.shiftrightunsigned(h, q).alias("reg"), k.alias("k"))
-        .groupBy("reg")
-        .agg(F.max("k").alias("k"))
-    )
-    # At most q + 1 histogram rows; sorted so the sums run in one fixed order.
-    histogram = (
-        registers.groupBy("k")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .agg(F.sort_array(F.collect_list(F.struct("k", "c"))).alias("h"))
-    )
-
-    def total(weight) -> Column:
-        return F.aggregate("h", F.lit(0.0), lambda acc, x: acc + weight(x))
-
-    used = total(lambda x: x["c"].cast("double"))
-    saturated = total(lambda x: F.when(x["k"] == q + 1, x["c"].cast("double")).otherwise(0.0))
-    middle = total(
-        lambda x: F.when(x["k"] <= q, x["c"] * F.pow(F.lit(2.0), -x["k"])).otherwise(0.0)
-    )
-    terms = F.sequence(F.lit(1), F.lit(64))
-
-    def sigma(x: Column) -> Column:
-        # x + sum_j x^(2^j) 2^(j-1); 64 terms reach double precision for x < 1.
-        return x + F.aggregate(
-            terms,
-            F.lit(0.0),
-            lambda acc, j: acc + F.pow(x, F.pow(F.lit(2.0), j)) * F.pow(F.lit(2.0), j - 1),
-        )
-
-    def tau(x: Column) -> Column:
-        # (1 - x - sum_j (1 - x^(2^-j))^2 2^-j) / 3
-        series = F.aggregate(
-            terms,
-            F.lit(0.0),
-            lambda acc, j: acc
-            + F.pow(F.lit(1.0) - F.pow(x, F.pow(F.lit(2.0), -j)), F.lit(2.0))
-            * F.pow(F.lit(2.0), -j),
-        )
-        return (F.lit(1.0) - x - series) / F.lit(3.0)
-
-    parts = histogram.select(
-        (F.lit(m) - used).alias("c0"), saturated.alias("top"), middle.alias("mid")
-    )
-    z = (
-        F.lit(m) * tau(F.lit(1.0) - F.col("top") / F.lit(m)) * F.lit(2.0**-q)
-        + F.col("mid")
-        + F.lit(m) * sigma(F.col("c0") / F.lit(m))
-    )
-    estimate = F.lit(m * m / (2.0 * math.log(2.0))) / z
-    return parts.select(
-        F.when(F.col("c0") == F.lit(m), F.lit(0.0)).otherwise(estimate).alias("est_distinct")
-    )
-
-
-def count_min_counts(
-    df: DataFrame,
-    key: str,
-    epsilon: float = 0.0005,
-    delta: float = 0.001,
-    seed: int = 17,
-) -> DataFrame:
-    """``key, est_cnt`` for every distinct key, from a count-min sketch.
-
-    With ``width = ceil(e / epsilon)`` and ``depth = ceil(ln(1 / delta))``, each
-    estimate is at least the true count and, with probability ``1 - delta``, at
-    most the true count plus ``epsilon`` times the number of rows.
-    """
-    width = int(math.ceil(math.e / epsilon))
-    depth = int(math.ceil(math.log(1.0 / delta)))
-    buckets = F.array(
-        *[
-            F.struct(
-                F.lit(r).alias("r"),
-                F.pmod(F.xxhash64(F.lit(seed + r), F.col(key)), F.lit(width)).alias("b"),
-            )
-            for r in range(depth)
-        ]
-    )
-    cells = (
-        df.select(F.inline(buckets))
-        .groupBy("r", "b")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    keys = df.select(key).distinct()
-    probes = keys.select(key, F.inline(buckets))
-    # cells has at most depth x width rows, fixed by the parameters.
-    hits = probes.join(F.broadcast(cells), ["r", "b"], "left")
-    return hits.groupBy(key).agg(
-        F.min(F.coalesce(F.col("c"), F.lit(0))).cast("long").alias("est_cnt")
-    )
-
-
-_SUMMARY_SCHEMA = "word string, est long"
-
-
-def _misra_gries(capacity: int):
-    import pandas as pd
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            words = batch.column(0).to_pandas()
-            if words.empty:
-                continue
-            counts = words.value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                # Merge step: subtract the (capacity+1)-th largest counter from
-                # all counters and keep the positive ones.
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        if len(summary):
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(summary.index.astype(object), pa.string()),
-                    pa.array(summary.to_numpy(), pa.int64()),
-                ],
-                names=["word", "est"],
-            )
-
-    return summarise
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("est_cnt"))
 
 
-def heavy_hitters(tokens: DataFrame, col: str, k: int, capacity: int = 2000) -> DataFrame:
-    """The ``k`` words with the largest Misra-Gries estimates: ``word, est_cnt``.
+def heavy_hitters(df: DataFrame, column: str, k: int, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent values with estimated counts ``est_cnt``, fewer only if there are fewer.
 
-    Each task summarises its tokens in at most ``capacity`` counters; the
-    summaries (at most ``capacity`` rows per task) are summed per word.  The
-    estimate of a word is at most its count and at least its count minus
-    ``N / (capacity + 1)`` for ``N`` tokens in all.
+    The frequent-items sketch keeps ``tracked`` values and may return fewer than ``k`` when
+    none stands out; values counted exactly then make up the rest.
     """
-    ship_package(tokens.sparkSession)
-    summaries = tokens.select(col).mapInArrow(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est_cnt"))
-    return merged.orderBy(F.col("est_cnt").desc(), F.col("word").asc()).limit(k)
+    top = df.agg(F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    found = top.toDF(column, "est_cnt").filter(f"{column} is not null").withColumn("est_cnt", F.col("est_cnt").cast("long"))
+    rows = found.collect()
+    found = df.sparkSession.createDataFrame(rows, found.schema)
+    if len(rows) == k:
+        return found
+    rest = key_counts(df.filter(f"{column} is not null"), column).join(found, column, "left_anti")
+    return found.union(rest.orderBy(F.col("est_cnt").desc(), column).limit(k - len(rows)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linewright.operators import deliveries, joins, ordering, records, sketches, skew, words
 from linewright.session import new_output_dir, scratch_root, tune_for_skew
 from linewright.sinks.text import write_quarantine, write_tsv
-from linewright.sources.tables import load_table, record_lines, table_bytes
+from linewright.sources.tables import load_table, record_lines
 
 TOP_K = 100
 SECONDARY_SORT_PARTITIONS = 16
@@ -50,17 +50,9 @@ def _keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.tag_records(_all_record_lines(spark, tables_dir), keep=["source", "line_id"])
 
 
-# Below this many bytes of price lines no task can receive a skewed share worth
-# splitting (the same size adaptive execution uses to call a partition skewed).
-SKEW_MIN_BYTES = 256 * 1024 * 1024
-
-
-def _salts(spark: SparkSession, tables_dir: str, recs: DataFrame) -> dict[str, int]:
-    """Salt buckets for hot ids, or none when the price lines are too small to skew."""
-    if table_bytes(spark, tables_dir, "price_lines") < SKEW_MIN_BYTES:
-        return {}
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return joins.hot_price_ids(recs, partitions)
+def _salts(spark: SparkSession, recs: DataFrame) -> dict[str, int]:
+    """Salt buckets for the ids that hold more than a task's fair share of the prices."""
+    return joins.hot_price_ids(recs, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def name_price_join_job(
@@ -73,7 +65,7 @@ def name_price_join_job(
     """
     tune_for_skew(spark)
     recs = _keyed_records(spark, tables_dir)
-    joined = joins.join_names_prices(recs, _salts(spark, tables_dir, recs), ["source", "line_id"])
+    joined = joins.join_names_prices(recs, _salts(spark, recs), ["source", "line_id"])
     ranked = ordering.order_with_positions(joined, ["id", "name", "price"])
     write_tsv(ranked, out_dir or new_output_dir(spark, "name-price-join"), ["name", "price"])
     return ranked.select("pos", "name", "price")
@@ -85,7 +77,7 @@ def labelled_price_join_job(
     """The join with ``<name>-<id>`` labels, ids ascending and prices descending, as text."""
     tune_for_skew(spark)
     recs = _keyed_records(spark, tables_dir)
-    joined = joins.join_labelled(recs, _salts(spark, tables_dir, recs), ["source", "line_id"])
+    joined = joins.join_labelled(recs, _salts(spark, recs), ["source", "line_id"])
     ranked = ordering.order_with_positions(
         joined, [F.col("id").asc(), F.col("price").desc(), F.col("label").asc()]
     )
@@ -114,11 +106,8 @@ def carry_group_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id, the first record of a letter-first order paired with every later record."""
     tune_for_skew(spark)
     recs = _keyed_records(spark, tables_dir)
-    hot = {}
-    if table_bytes(spark, tables_dir, "price_lines") >= SKEW_MIN_BYTES:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shares = skew.hot_keys(recs, "id", 2.0 / partitions, sample=0.01)
-        hot = skew.salts_for(shares, partitions)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = skew.salts_for(skew.hot_keys(recs, "id", 2.0 / partitions), partitions)
     return joins.carry_group_head(recs, identity=["source", "line_id"], salts=hot)
 
 
@@ -223,7 +212,7 @@ def pair_key_frequency_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_pair_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-min estimates of lines per pair key; never below the true count."""
-    return sketches.count_min_counts(parse_pairs(spark, tables_dir), "key")
+    return sketches.key_counts(parse_pairs(spark, tables_dir), "key")
 
 
 # Prose lines ---------------------------------------------------------------

@@ -14,10 +14,12 @@ names AS (
 ),
 prices AS (
   SELECT id, count(*) AS n_prices,
-         count(*) FILTER (WHERE regexp_full_match(payload, '[0-9]{1,18}')) AS n_numeric,
-         min(CASE WHEN regexp_full_match(payload, '[0-9]{1,18}') THEN CAST(payload AS BIGINT) END) AS min_price,
-         max(CASE WHEN regexp_full_match(payload, '[0-9]{1,18}') THEN CAST(payload AS BIGINT) END) AS max_price
-  FROM records WHERE NOT is_name GROUP BY id
+         count(*) FILTER (WHERE regexp_full_match(payload, '[0-9]+')) AS n_numeric,
+         arg_min(digits, lpad(length(digits)::VARCHAR, 9, '0') || digits) AS min_price,
+         arg_max(digits, lpad(length(digits)::VARCHAR, 9, '0') || digits) AS max_price
+  FROM (SELECT *, CASE WHEN regexp_full_match(payload, '[0-9]+') THEN regexp_replace(payload, '^0+([0-9])', '\1') END AS digits
+        FROM records WHERE NOT is_name)
+  GROUP BY id
 )
 SELECT n.id, n.name, n.n_name_records, p.n_prices, p.n_numeric, p.min_price, p.max_price
 FROM names n JOIN prices p USING (id)

@@ -186,7 +186,6 @@ def _read_files_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def read_lzop_indexed_files(
     spark: SparkSession, roots: str | Sequence[str], split_bytes: int = 64 * 1024 * 1024,
-    max_tasks: int = 100000,
 ) -> DataFrame:
     """``path, line, fault`` rows of the ``.lzo`` files under ``roots``, read in splits.
 
@@ -209,7 +208,7 @@ def read_lzop_indexed_files(
         "path", F.lit(None).cast("string").alias("line"), "fault"
     )
     splits = plan.where(F.col("fault").isNull())
-    n = max(1, min(splits.count(), max_tasks))
+    n = int(splits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     read = splits.repartition(n, "path", "start_offset").mapInArrow(
         _read_files_task, "path string, line string, fault string"
     )

@@ -14,8 +14,8 @@ def lines_df(spark, lines, source="in"):
 
 
 # Name and price lines made up for the tests.
-NAMES = ["shoes 1", "router 2", "settopbox 3"]
-PRICES = ["1 125", "2 232", "1 132", "2 200", "3 578", "2 265", "3 610", "1 157", "1 175", "3 582"]
+NAMES = ["kettle 7", "lantern 21", "hammock 30"]
+PRICES = ["7 64", "21 318", "7 59", "30 940", "21 305", "30 87", "7 6", "30 871"]
 
 
 def sample_records(spark):
@@ -26,9 +26,9 @@ def test_join_sample_in_order(spark):
     joined = joins.join_names_prices(sample_records(spark))
     got = [(r.name, r.price) for r in ordering.order_with_positions(joined, ["id", "name", "price"]).orderBy("pos").collect()]
     assert got == [
-        ("shoes", "125"), ("shoes", "132"), ("shoes", "157"), ("shoes", "175"),
-        ("router", "200"), ("router", "232"), ("router", "265"),
-        ("settopbox", "578"), ("settopbox", "582"), ("settopbox", "610"),
+        ("lantern", "305"), ("lantern", "318"),
+        ("hammock", "87"), ("hammock", "871"), ("hammock", "940"),
+        ("kettle", "59"), ("kettle", "6"), ("kettle", "64"),
     ]
 
 
@@ -36,17 +36,17 @@ def test_labelled_join_sample(spark):
     joined = joins.join_labelled(sample_records(spark))
     ranked = ordering.order_with_positions(joined, [F.col("id"), F.col("price").desc(), F.col("label")])
     got = [(r.label, r.price) for r in ranked.orderBy("pos").collect()]
-    assert got[:4] == [("shoes-1", "175"), ("shoes-1", "157"), ("shoes-1", "132"), ("shoes-1", "125")]
-    assert got[-1] == ("settopbox-3", "578")
+    assert got[:4] == [("lantern-21", "318"), ("lantern-21", "305"), ("hammock-30", "940"), ("hammock-30", "871")]
+    assert got[-1] == ("kettle-7", "59")
 
 
 def test_cogroup_and_payload_desc_sample(spark):
     recs = sample_records(spark).select("id", "payload")
     cog = [(r.id, r.payload) for r in ordering.with_positions(ordering.cogroup_by_id_desc(recs)).orderBy("pos").collect()]
-    assert cog[:4] == [("3", "578"), ("3", "582"), ("3", "610"), ("3", "settopbox")]
-    assert len(cog) == 13
+    assert cog[:4] == [("7", "59"), ("7", "6"), ("7", "64"), ("7", "kettle")]
+    assert len(cog) == 11
     desc = [(r.id, r.payload) for r in ordering.with_positions(ordering.order_by_payload_desc(recs)).orderBy("pos").collect()]
-    assert desc[:4] == [("1", "shoes"), ("3", "settopbox"), ("2", "router"), ("3", "610")]
+    assert desc[:4] == [("21", "lantern"), ("7", "kettle"), ("30", "hammock"), ("30", "940")]
 
 
 # Made-up dirty input: two names for one id, an id without a name, a capitalised name.
@@ -94,10 +94,10 @@ def test_parse_pairs_rules(spark):
 
 
 def test_order_pairs_sample(spark):
-    df = lines_df(spark, ["IBM\t3532", "W3School\t2356", "Apple\t4698", "W3School\t6953"])
+    df = lines_df(spark, ["Maple\t71", "Quartz\t9", "Birch\t305", "Quartz\t12"])
     ranked = ordering.with_positions(ordering.order_pairs(records.parse_pairs(df)))
     got = [(r.key, r.value) for r in ranked.orderBy("pos").collect()]
-    assert got == [("W3School", "2356"), ("W3School", "6953"), ("IBM", "3532"), ("Apple", "4698")]
+    assert got == [("Quartz", "12"), ("Quartz", "9"), ("Maple", "71"), ("Birch", "305")]
 
 
 def test_tokenize_delimiters(spark):
@@ -108,10 +108,10 @@ def test_tokenize_delimiters(spark):
 
 
 def test_word_count_desc_sample(spark):
-    df = lines_df(spark, ["IBM\t3532", "W3School\t2356", "Apple\t4698", "W3School\t6953"])
+    df = lines_df(spark, ["Maple\t71", "Quartz\t9", "Birch\t305", "Quartz\t12"])
     counts = words.word_count(words.tokenize(df))
     got = [(r.word, r.cnt) for r in ordering.with_positions(words.word_count_desc(counts)).orderBy("pos").collect()]
-    assert got == [("W3School", 2), ("2356", 1), ("3532", 1), ("4698", 1), ("6953", 1), ("Apple", 1), ("IBM", 1)]
+    assert got == [("Quartz", 2), ("12", 1), ("305", 1), ("71", 1), ("9", 1), ("Birch", 1), ("Maple", 1)]
 
 
 def test_positions_across_many_partitions(spark):
@@ -159,7 +159,7 @@ def test_join_job_writes_ordered_tsv_and_refuses_existing_folder(spark, scratch)
     import glob
     import os
 
-    from conftest import data_dir
+    from line_helpers import data_dir
     from linewright.plans import line_jobs
 
     out = os.path.join(scratch, "join")
@@ -182,8 +182,7 @@ def test_null_lines_are_rejected_not_lost(spark):
     assert [r.line_id for r in records.rejected_pair_lines(df).collect()] == [0, 1]
 
 
-def test_positions_with_many_partitions_use_a_table(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "MAP_LITERAL_PARTITIONS", 2)
+def test_positions_after_a_repartition(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 3000).alias("v"))
     got = ordering.order_with_positions(df.repartition(7), ["v"]).collect()
     assert sorted((r.pos, r.v) for r in got) == [(i + 1, i) for i in range(3000)]
@@ -203,21 +202,21 @@ def _brute_group_reports(rows):
         if i not in prices:
             continue
         ps = prices[i]
-        nums = [int(p) for p in ps if p.isascii() and p.isdigit() and len(p) <= 18]
+        nums = [int(p) for p in ps if p.isascii() and p.isdigit()]
         counts.add((i, name, k * len(ps)))
-        stats.add((i, name, k, len(ps), len(nums), min(nums, default=None), max(nums, default=None)))
+        stats.add((i, name, k, len(ps), len(nums), *(str(f(nums)) if nums else None for f in (min, max))))
     return counts, stats
 
 
 def test_group_reports_against_brute_force(spark):
     # Made-up records: repeated name lines, two names on one id, ids with only
-    # names or only prices, non-numeric and 19-digit prices, and one hot id.
+    # names or only prices, non-numeric and 25-digit prices, and one hot id.
     rows = [
         ("1", "lamp", True), ("1", "lamp", True), ("1", "10", False), ("1", "9", False),
         ("2", "desk", True), ("2", "chair", True), ("2", "x5", False), ("2", "", False),
         ("3", "sofa", True),
         ("4", "7", False), ("4", "8", False),
-        ("5", "rug", True), ("5", "1234567890123456789", False), ("5", "0042", False),
+        ("5", "rug", True), ("5", "1234567890123456789012345", False), ("5", "0042", False),
     ] + [("9", "hot", True)] + [("9", str(n), False) for n in range(300)]
     recs = spark.createDataFrame(rows, "id string, payload string, is_name boolean").repartition(5)
     want_counts, want_stats = _brute_group_reports(rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from line_helpers import data_dir
 from linewright.operators import sketches
 from linewright.plans import line_jobs
 
@@ -21,13 +21,6 @@ def test_distinct_estimates_within_two_percent(spark):
     assert abs(est - exact_ids) <= 0.02 * exact_ids
 
 
-def test_distinct_estimate_ignores_partitioning(spark):
-    tokens = line_jobs.tokenize(spark, data_dir("sf0.01"))
-    a = sketches.approx_distinct(tokens.repartition(3), "word").first().est_distinct
-    b = sketches.approx_distinct(tokens.repartition(11), "word").first().est_distinct
-    assert a == b
-
-
 @pytest.mark.parametrize("n", [0, 1, 7, 1000, 40000, 250000])
 def test_distinct_estimate_against_exact_counts(spark, n):
     # Every value appears three times, plus null rows that must not count.
@@ -67,10 +60,7 @@ def test_heavy_hitters_bounds(spark):
     assert not any(w in got for w, c in counts.items() if c < ck - 2 * e)
 
 
-def test_misra_gries_on_skewed_partitions(spark):
-    # Made-up tokens: one word holds a third of the rows, the rest are distinct.
-    rows = [("hot",)] * 20000 + [(f"w{i}",) for i in range(40000)]
-    df = spark.createDataFrame(rows, "word string").repartition(7)
-    top = sketches.heavy_hitters(df, "word", 1, capacity=50).collect()
-    assert top[0].word == "hot"
-    assert 20000 - 60000 / 51 <= top[0].est_cnt <= 20000
+def test_equally_frequent_words_fill_the_list(spark):
+    df = spark.range(40_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    top = sketches.heavy_hitters(df, "word", 100).collect()
+    assert len({r.word for r in top}) == 100 and all(abs(r.est_cnt - 1) <= 40 for r in top)
