@@ -6,6 +6,8 @@ Paths may be plain local paths, ``file:`` URIs or any URI that
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow.fs as pafs
 
 
@@ -43,18 +45,32 @@ def publish(fs: pafs.FileSystem, path: str, data: bytes, overwrite: bool = False
     parent = path.rsplit("/", 1)[0]
     if parent:
         fs.create_dir(parent, recursive=True)
-    tmp = path + ".tmp"
+    # Each attempt writes a file of its own and renames it once whole, so that two
+    # attempts never write to the same one.
+    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(tmp) as out:
         out.write(data)
     with fs.open_input_stream(tmp) as back:
         if back.read() != data:
             raise OSError(f"temporary file {tmp} changed while being published")
-    if not overwrite and (size_of(fs, path) or 0) > 0:
+    leftover = f"{path}.tmp"
+    fs.move(tmp, leftover)
+    try:
+        fs.move(leftover, path)
+    except OSError:
+        # Another attempt has just published the same bytes.
+        if not size_of(fs, path):
+            raise
         return False
-    fs.move(tmp, path)
     return True
 
 
+def modified_at(fs: pafs.FileSystem, path: str) -> float:
+    """Seconds since 1970 at which a file was last written; 0 if unknown."""
+    info = fs.get_file_info(path)
+    return info.mtime_ns / 1e9 if info.mtime_ns else 0.0
+
+
 def read_bytes(uri: str) -> bytes:
     """The whole content of a file."""
     fs, path = resolve(uri)

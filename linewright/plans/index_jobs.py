@@ -16,14 +16,16 @@ count.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import os
 import re
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewright.formats import files as fsx
@@ -60,13 +62,13 @@ def written_indexes(spark: SparkSession, index_root: str) -> DataFrame:
         .load(index_root)
         .select("path", "length")
     )
-    unprefixed = F.regexp_replace(F.col("path"), "^file:(//)?", "")
-    store_path = F.regexp_replace(unprefixed, "^" + re.escape(root.rstrip("/")), "")
-    return listed.select(
-        F.expr("substring(path, 1, length(path) - 6)").alias("path"), "length"
-    ).select(
-        store_path.alias("path"), F.col("length").alias("index_size")
-    )
+    return listed.select(data_file(F.col("path"), root).alias("path"), F.col("length").alias("index_size"))
+
+
+def data_file(index: Column, root: str) -> Column:
+    """The data file of an index listed under ``root``, a path without scheme and host."""
+    path = F.regexp_replace(index, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(F.regexp_replace(path, "^" + re.escape(root.rstrip("/")), ""), "[.]index$", "")
 
 
 def pending_files(files: DataFrame, index_root: str) -> DataFrame:
@@ -79,7 +81,7 @@ def pending_files(files: DataFrame, index_root: str) -> DataFrame:
     return store.lzop_data_files(files).join(indexed, "path", "left_anti")
 
 
-def _index_task(index_root: str):
+def _index_task(index_root: str, started: float):
     schema = pa.schema(
         [("path", pa.string()), ("status", pa.string()), ("n_blocks", pa.int32()), ("written", pa.bool_())]
     )
@@ -106,11 +108,10 @@ def _index_task(index_root: str):
                     target = index_path(index_root, path)
                     if not index_root:
                         fs, target = fsx_task.resolve(target)
-                    fsx_task.publish(fs, target, lzop_task.index_bytes(walk.offsets))
-                    # A candidate had no index when the run listed it, so its
-                    # index now exists because of this run -- also when a
-                    # retried task finds the one an earlier attempt published.
-                    written = True
+                    published = fsx_task.publish(fs, target, lzop_task.index_bytes(walk.offsets))
+                    # A retried task finds the index that an earlier attempt of
+                    # this run published; that counts as written too.
+                    written = published or fsx_task.modified_at(fs, target) >= started
                 out["path"].append(path)
                 out["status"].append(status)
                 out["n_blocks"].append(None if status == lzop_task.FAILED else len(walk.offsets))
@@ -139,7 +140,7 @@ def index_files(files: DataFrame, index_root: str, out_dir: str, fail_on_error:
     spark = files.sparkSession
     ship_package(spark)
     candidates = pending_files(files, index_root).select("path", "content")
-    statuses = candidates.mapInArrow(_index_task(index_root), STATUS_SCHEMA)
+    statuses = candidates.mapInArrow(_index_task(index_root, time.time()), STATUS_SCHEMA)
     statuses.write.mode("errorifexists").parquet(out_dir)
     stored = spark.read.parquet(out_dir)
     summary = {r["status"]: (r["n"], r["w"]) for r in stored.groupBy("status").agg(
@@ -153,10 +154,15 @@ def index_files(files: DataFrame, index_root: str, out_dir: str, fail_on_error:
     return IndexRun(stored, failed, written)
 
 
-def lzo_index_job(spark: SparkSession, tables_dir: str, index_root: str | None = None) -> DataFrame:
-    """Index the store's unindexed lzop files; ``path, status, n_blocks`` per candidate."""
+def lzo_index_job(
+    spark: SparkSession, tables_dir: str, index_root: str | None = None, fail_on_error: bool = False
+) -> DataFrame:
+    """Index the store's unindexed lzop files; ``path, status, n_blocks`` per candidate.
+
+    With ``fail_on_error`` the job fails, after all files are done, if any file failed.
+    """
     root = index_root if index_root is not None else new_output_dir(spark, "lzo-indexes")
-    run = index_files(store_listing(spark, tables_dir), root, new_output_dir(spark, "index-run"))
+    run = index_files(store_listing(spark, tables_dir), root, new_output_dir(spark, "index-run"), fail_on_error)
     return run.statuses.select("path", "status", "n_blocks")
 
 
@@ -196,7 +202,7 @@ def resume_stopped_index_run(
 
 
 def index_until_complete(
-    spark: SparkSession, tables_dir: str, index_root: str | None = None, max_rounds: int = 100
+    spark: SparkSession, tables_dir: str, index_root: str | None = None
 ) -> DataFrame:
     """Repeat the index job until a round writes no new index.
 
@@ -209,7 +215,7 @@ def index_until_complete(
     files = store_listing(spark, tables_dir)
     base = new_output_dir(spark, "index-rounds")
     rounds = []
-    for n in range(1, max_rounds + 1):
+    for n in itertools.count(1):
         run = index_files(files, root, os.path.join(base, f"round={n}"))
         rounds.append(run.statuses.withColumn("round", F.lit(n)))
         if run.written == 0:

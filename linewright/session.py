@@ -3,13 +3,14 @@
 Jobs that must materialise data (checkpoints, written outputs that a returned
 DataFrame reads back) put it under the folder the cluster names in
 ``spark.checkpoint.dir``.  On a cluster that folder must be shared storage; a
-session that has none (a notebook, a unit test) gets a fresh local folder.
+local session that has none (a notebook, a unit test) gets a fresh local folder.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
@@ -43,6 +44,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current.removeprefix("file:")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="linewright-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
     sc.setCheckpointDir(configured)

@@ -16,7 +16,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from line_helpers import data_dir
 from linewright.formats import lzop
 from linewright.formats.lines import split_lines
 from linewright.plans import index_jobs, store_jobs
@@ -167,7 +167,7 @@ def test_split_reader_checks_block_checksums_in_split_tasks(spark):
     index = lzop.index_bytes(offsets)
     store_df = _store(spark, [("/c/good.lzo", good, 1), ("/c/good.lzo.index", index, 1),
                               ("/c/bad.lzo", bytes(bad), 1), ("/c/bad.lzo.index", index, 1)])
-    decoded = lzop_splits.read_lzop_indexed(store_df, split_bytes=64, max_tasks=4)
+    decoded = lzop_splits.read_lzop_indexed(store_df, split_bytes=64)
     assert dict(_pairs(lzop_splits.file_faults(decoded), "path", "fault")) == {"/c/bad.lzo": "bad_block_checksum"}
     lines = lzop_splits.sound_lines(decoded)
     assert {r.path for r in lines.collect()} == {"/c/good.lzo"} and lines.count() == len(split_lines(TEXT))
@@ -254,7 +254,7 @@ def test_split_slices_cover_lines_crossing_many_blocks(spark):
         want += [(path, line) for line in split_lines(data)]
     files = _store(spark, rows)
     for split in (20, 97, 1000):
-        decoded = lzop_splits.read_lzop_indexed(files, split_bytes=split, max_tasks=16)
+        decoded = lzop_splits.read_lzop_indexed(files, split_bytes=split)
         assert lzop_splits.file_faults(decoded).count() == 0
         assert sorted(map(tuple, lzop_splits.sound_lines(decoded).collect())) == sorted(want)
 
@@ -276,7 +276,7 @@ def test_folder_of_files_through_store_operators(spark, scratch):
     assert rerun.statuses.count() == 0
     want = sorted(folder_files.read_lzop_files(spark, out).select("line").toPandas()["line"])
     assert want == sorted(lines)
-    split = folder_files.read_lzop_indexed_files(spark, out, split_bytes=50000, max_tasks=8)
+    split = folder_files.read_lzop_indexed_files(spark, out, split_bytes=50000)
     assert sorted(r.line for r in lzop_splits.sound_lines(split).collect()) == want
     decoded = store.lines_only(store.read_lzop(listing))
     assert sorted(r.line for r in decoded.collect()) == want
@@ -382,7 +382,7 @@ def test_incompressible_text_round_trips_through_raw_blocks(spark, scratch):
     assert any(r == s for r, s in zip(walk.raw_lens, walk.stored_lens))
     v = lzop.verify(data, keep_blocks=True)
     assert v.status == "ok" and split_lines(b"".join(v.blocks)) == lines
-    decoded = folder_files.read_lzop_indexed_files(spark, out, split_bytes=100000, max_tasks=4)
+    decoded = folder_files.read_lzop_indexed_files(spark, out, split_bytes=100000)
     assert sorted(r.line for r in lzop_splits.sound_lines(decoded).collect()) == sorted(lines)
 
 
@@ -433,3 +433,23 @@ def test_store_order_pairs_and_word_ranking_at_sf001(spark):
     assert {r.word: r.cnt for r in ranked} == dict(counts)
     assert [(r.cnt, r.word) for r in ranked] == sorted(((c, w) for w, c in counts.items()),
                                                       key=lambda cw: (-cw[0], cw[1].encode()))
+
+
+def test_listed_indexes_lead_back_to_their_data_files(spark):
+    rows = [("file:/idx/raw/a.lzo.index",), ("file:///idx/raw/a.lzo.index",), ("hdfs://name:8020/idx/raw/a.lzo.index",), ("/idx/raw/a.lzo.index",)]
+    df = spark.createDataFrame(rows, "path string")
+    assert {r.path for r in df.select(index_jobs.data_file(df.path, "/idx").alias("path")).collect()} == {"/raw/a.lzo"}
+    assert df.select(index_jobs.data_file(df.path, "/").alias("path")).first().path == "/idx/raw/a.lzo"
+
+
+def test_indexing_beside_the_files_ends_after_a_round_without_news(spark, scratch):
+    from linewright.sources import files as folder_files
+
+    # A made-up one-line file written by the lzop writer, listed once as a table row.
+    folder = os.path.join(scratch, "lzop")
+    compressed.write_lzop(spark.createDataFrame([("a line",)], "line string").coalesce(1), folder)
+    listed = folder_files.list_files(spark, folder, glob="*.lzo").select("path", "size", "modified_at", "content")
+    tables = os.path.join(scratch, "tables")
+    listed.write.parquet(os.path.join(tables, "store_files.parquet"))
+    got = index_jobs.index_until_complete(spark, tables, index_root="").collect()
+    assert [(r.status, r["round"]) for r in got] == [("indexed", 1)]
