@@ -91,9 +91,12 @@ class FragmentEncoder:
         for special in [*self._special_pattern.finditer(text), None]:
             plain = text[start : special.start() if special else len(text)]
             # White space is inside no token, and normalising never reaches across it.
-            found = [self._pieces[p] for p in plain.replace("\n", " ").split(" ") if p]
-            ids += [i for i, _ in found]
-            decoded += [d for _, d in found if d]
+            pieces = filter(None, plain.replace("\n", " ").split(" "))
+            found = list(map(self._pieces.__getitem__, pieces))
+            if found:
+                found_ids, found_texts = zip(*found)
+                ids += found_ids
+                decoded += filter(None, found_texts)
             if special:
                 ids.append(self._special[special[0]].to_bytes(4, "little"))
                 decoded.append(special[0])
