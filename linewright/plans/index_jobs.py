@@ -71,52 +71,52 @@ def data_file(index: Column, root: str) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "^" + re.escape(root.rstrip("/")), ""), "[.]index$", "")
 
 
-def pending_files(files: DataFrame, index_root: str) -> DataFrame:
-    """Candidates: ``.lzo`` outside ``_temporary`` with no non-empty index anywhere."""
-    spark = files.sparkSession
+def pending_walks(files: DataFrame, index_root: str) -> DataFrame:
+    """Block walks of the candidates: ``.lzo`` outside ``_temporary`` with no non-empty index anywhere.
+
+    Files whose bytes are in the listing are walked where they are scanned, and only
+    their offsets are joined with the indexes; files listed by path are joined first,
+    so that only pending ones are opened.
+    """
     in_store = store.index_files(files).select(F.col("data_path").alias("path"), "index_size")
-    indexed = in_store.unionByName(written_indexes(spark, index_root)).where(
+    indexed = in_store.unionByName(written_indexes(files.sparkSession, index_root)).where(
         F.col("index_size") > 0
     ).select("path")
-    return store.lzop_data_files(files).join(indexed, "path", "left_anti")
+    lzo = store.lzop_data_files(files)
+    held = store.walk_lzop(lzo.where(F.col("content").isNotNull())).join(indexed, "path", "left_anti")
+    by_path = lzo.where(F.col("content").isNull()).select("path").join(indexed, "path", "left_anti")
+    opened = store.walk_lzop(by_path.withColumn("content", F.lit(None).cast("binary")))
+    return held.unionByName(opened)
+
+
+def publish_indexes(walks: DataFrame, index_root: str, started: float) -> DataFrame:
+    """Publish an index for each walked file with a listed block; one status row per file."""
+    return walks.select("path", "index_status", "offsets").mapInArrow(
+        _publish_task(index_root, started), STATUS_SCHEMA
+    )
 
 
-def _index_task(index_root: str, started: float):
+def _publish_task(index_root: str, started: float):
     schema = pa.schema(
         [("path", pa.string()), ("status", pa.string()), ("n_blocks", pa.int32()), ("written", pa.bool_())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from linewright.formats import files as fsx_task
-        from linewright.formats import lzop as lzop_task
-
-        fs, _ = fsx_task.resolve(index_root or "/")
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {"path": [], "status": [], "n_blocks": [], "written": []}
-            for path, content in zip(cols["path"], cols["content"]):
-                if content is None:
-                    data_fs, data_path = fsx_task.resolve(path)
-                    with data_fs.open_input_file(data_path) as f:
-                        walk = lzop_task.walk_blocks(lzop_task.FileBytes(f, f.size()))
-                else:
-                    walk = lzop_task.walk_blocks(content)
-                status = walk.index_status
+            rows = []
+            for walk in batch.to_pylist():
+                path, status, offsets = walk["path"], walk["index_status"], walk["offsets"]
                 written = False
                 # A file with no listed block gets no index and stays pending.
-                if status in (lzop_task.INDEXED, lzop_task.TRUNCATED_FILE) and walk.offsets:
-                    target = index_path(index_root, path)
-                    if not index_root:
-                        fs, target = fsx_task.resolve(target)
-                    published = fsx_task.publish(fs, target, lzop_task.index_bytes(walk.offsets))
+                if status in (lzop.INDEXED, lzop.TRUNCATED_FILE) and offsets:
+                    fs, target = fsx.resolve(index_path(index_root, path))
+                    published = fsx.publish(fs, target, lzop.index_bytes(offsets))
                     # A retried task finds the index that an earlier attempt of
                     # this run published; that counts as written too.
-                    written = published or fsx_task.modified_at(fs, target) >= started
-                out["path"].append(path)
-                out["status"].append(status)
-                out["n_blocks"].append(None if status == lzop_task.FAILED else len(walk.offsets))
-                out["written"].append(written)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    written = published or fsx.modified_at(fs, target) >= started
+                n_blocks = None if status == lzop.FAILED else len(offsets)
+                rows.append({"path": path, "status": status, "n_blocks": n_blocks, "written": written})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return run
 
@@ -139,8 +139,7 @@ def index_files(files: DataFrame, index_root: str, out_dir: str, fail_on_error:
     """
     spark = files.sparkSession
     ship_package(spark)
-    candidates = pending_files(files, index_root).select("path", "content")
-    statuses = candidates.mapInArrow(_index_task(index_root, time.time()), STATUS_SCHEMA)
+    statuses = publish_indexes(pending_walks(files, index_root), index_root, time.time())
     statuses.write.mode("errorifexists").parquet(out_dir)
     stored = spark.read.parquet(out_dir)
     summary = {r["status"]: (r["n"], r["w"]) for r in stored.groupBy("status").agg(

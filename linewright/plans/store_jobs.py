@@ -9,15 +9,13 @@ the faults beside them, so no file is decoded twice.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewright.formats import lzop
 from linewright.operators import ordering, records, words
-from linewright.session import new_output_dir, ship_package
+from linewright.session import new_output_dir
 from linewright.sources import lzop_splits, store
 from linewright.sources.tables import store_listing
 
@@ -126,24 +124,6 @@ def audit_summary_of(files: DataFrame) -> DataFrame:
     )
 
 
-def _index_offsets_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("data_path", pa.string()), ("index_offsets", pa.list_(pa.int64()))])
-    for batch in batches:
-        cols = batch.to_pydict()
-        parsed = [lzop.parse_index(c) for c in cols["index_content"]]
-        yield pa.RecordBatch.from_pydict(
-            {"data_path": cols["data_path"], "index_offsets": parsed}, schema=schema
-        )
-
-
-def index_offsets(indexes: DataFrame) -> DataFrame:
-    """``data_path, index_offsets``: the offsets each index file stores (null if malformed)."""
-    ship_package(indexes.sparkSession)
-    return indexes.select("data_path", "index_content").mapInArrow(
-        _index_offsets_task, "data_path string, index_offsets array<bigint>"
-    )
-
-
 def check_index_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-empty lzop index against its file's blocks: ``match``, ``stale`` or ``malformed``."""
     return index_freshness_of(store_listing(spark, tables_dir))
@@ -151,28 +131,21 @@ def check_index_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_freshness_of(files: DataFrame) -> DataFrame:
     """:func:`check_index_freshness` over a store listing."""
-    idx = store.index_files(files).where(F.col("index_size") > 0)
     lzo = files.where(F.col("path").endswith(".lzo"))
-    targets = lzo.join(idx.select(F.col("data_path").alias("path")), "path", "left_semi")
     # Blocks as lzop_blocks lists them: none for unreadable headers or for
     # files under _temporary folders.
     listed = (F.col("header_status") == lzop.OK) & ~store.in_temporary()
-    walks = store.walk_lzop(targets).select(
-        "path",
-        F.when(listed, F.col("offsets")).otherwise(F.array().cast("array<bigint>")).alias("offsets"),
-    )
-    stored = index_offsets(idx)
-    meta = idx.select(
-        F.col("data_path").alias("path"), "index_size", "index_modified_at"
-    )
-    joined = (
-        walks.join(stored.withColumnRenamed("data_path", "path"), "path")
-        .join(meta, "path")
-        .join(lzo.select("path", "modified_at"), "path")
+    offsets = F.when(listed, F.col("offsets")).otherwise(F.array().cast("array<bigint>"))
+    walks = store.walk_lzop(lzo).select("path", offsets.alias("offsets"))
+    # Only digests of the indexes and the walked offsets meet in the joins.
+    indexes = store.index_files(files).where(F.col("index_size") > 0).select(
+        F.col("data_path").alias("path"), "index_size", "index_modified_at",
+        F.md5("index_content").alias("index_md5"),
     )
+    joined = walks.join(indexes, "path").join(lzo.select("path", "modified_at"), "path")
     state = (
         F.when(F.col("index_size") % 8 != 0, "malformed")
-        .when(F.col("index_offsets") == F.col("offsets"), "match")
+        .when(F.col("index_md5") == F.md5(store.index_content("offsets")), "match")
         .otherwise("stale")
     )
     return joined.select(
@@ -186,11 +159,8 @@ def index_freshness_of(files: DataFrame) -> DataFrame:
 
 def store_text_lines(files: DataFrame) -> DataFrame:
     """Lines of every readable ``.txt``, ``.gz`` and ``.lzo`` file outside ``_temporary``."""
-    data = files.where(~store.in_temporary())
-    plain = store.plain_lines(data.where(F.col("path").endswith(".txt")))
-    gz = store.lines_only(store.decode_lines(data.where(F.col("path").endswith(".gz")), "gz"))
-    lzo = store.lines_only(store.decode_lines(data.where(F.col("path").endswith(".lzo")), "lzo"))
-    return plain.unionByName(gz).unionByName(lzo)
+    text = files.where(~store.in_temporary() & F.col("path").rlike("[.](txt|gz|lzo)\\z"))
+    return store.lines_only(store.decode_lines(text))
 
 
 def store_order_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,5 +213,5 @@ def lzop_split_plan(
         "path",
         "split_no",
         F.col("split_raw_bytes").alias("raw_bytes"),
-        F.length("split_bytes").cast("long").alias("shipped_bytes"),
+        "shipped_bytes",
     )

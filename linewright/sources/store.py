@@ -218,14 +218,10 @@ def read_mixed(files: DataFrame, ignore_non_lzo: bool = False) -> DataFrame:
         & ~F.col("path").endswith(".index")
         & ~F.col("path").endswith(".index.tmp")
     )
-    lzo = lines_only(decode_lines(data.where(F.col("path").endswith(".lzo")), "lzo"))
     if ignore_non_lzo:
-        return lzo
-    gz = lines_only(decode_lines(data.where(F.col("path").endswith(".gz")), "gz"))
-    other = plain_lines(
-        data.where(~F.col("path").endswith(".lzo") & ~F.col("path").endswith(".gz"))
-    )
-    return lzo.unionByName(gz).unionByName(other)
+        data = data.where(F.col("path").endswith(".lzo"))
+    # One scan: each file's content is read once and decoded by its name.
+    return lines_only(decode_lines(data))
 
 
 # Block walks and audits ----------------------------------------------------------
@@ -268,6 +264,11 @@ def walk_lzop(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_walk_task, _WALK_SCHEMA)
 
 
+def index_content(offsets: str) -> Column:
+    """The bytes of an index listing these block offsets, each as 8 big-endian bytes."""
+    return F.unhex(F.concat_ws("", F.transform(offsets, lambda o: F.lpad(F.hex(o), 16, "0"))))
+
+
 def lzop_blocks(files: DataFrame) -> DataFrame:
     """One row per listed block: ``path, block_no, offset, raw_len, stored_len``.
 
@@ -297,7 +298,12 @@ def _verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cols = batch.to_pydict()
         out = {"path": [], "status": [], "n_blocks": [], "raw_bytes": []}
         for path, content in zip(cols["path"], cols["content"]):
-            v = lzop.verify(read_bytes(path) if content is None else content)
+            if content is None:
+                # Block by block, so a large file is never held whole.
+                with SeekableFile(path) as f:
+                    v = lzop.verify(f)
+            else:
+                v = lzop.verify(content)
             out["path"].append(path)
             out["status"].append(v.status)
             out["n_blocks"].append(v.n_blocks)

@@ -320,7 +320,7 @@ def test_split_plan_covers_each_file_once(files):
     raw = {}
     for r in plan:
         raw[r.path] = raw.get(r.path, 0) + r.split_raw_bytes
-        assert len(r.split_bytes) >= r.split_raw_bytes
+        assert r.shipped_bytes >= r.split_raw_bytes
     assert raw == {"/s/a/ok.lzo": len(TEXT)}
 
 
@@ -453,3 +453,29 @@ def test_indexing_beside_the_files_ends_after_a_round_without_news(spark, scratc
     listed.write.parquet(os.path.join(tables, "store_files.parquet"))
     got = index_jobs.index_until_complete(spark, tables, index_root="").collect()
     assert [(r.status, r["round"]) for r in got] == [("indexed", 1)]
+
+
+def _compressed_file(spark, folder):
+    """A made-up file of compressible lines in one compressed block or more."""
+    lines = [f"row {i} " + "abc" * (i % 40) for i in range(9000)]
+    compressed.write_lzop(spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1), folder)
+    (f,) = glob.glob(folder + "/*.lzo")
+    return open(f, "rb").read(), lines
+
+
+def test_a_corrupt_compressed_block_costs_only_its_own_file(spark, scratch):
+    good, lines = _compressed_file(spark, os.path.join(scratch, "c"))
+    walk = lzop.walk_blocks(good)
+    assert len(walk.offsets) > 1 and walk.stored_lens[1] < walk.raw_lens[1]
+    # The second block's stream is deliberately cut short with its length kept.
+    bad = bytearray(good)
+    start = walk.offsets[1] + 8
+    bad[start + 40 : start + walk.stored_lens[1]] = b"\x11\0\0" * 20 + bytes(walk.stored_lens[1] - 100)
+    index = lzop.index_bytes(walk.offsets)
+    store_df = _store(spark, [("/c/good.lzo", good, 1), ("/c/good.lzo.index", index, 1),
+                              ("/c/bad.lzo", bytes(bad), 1), ("/c/bad.lzo.index", index, 1)])
+    for split_bytes in (3000, 1 << 20):
+        decoded = lzop_splits.read_lzop_indexed(store_df, split_bytes)
+        assert dict(_pairs(lzop_splits.file_faults(decoded), "path", "fault")) == {"/c/bad.lzo": "bad_block_checksum"}
+        got = lzop_splits.sound_lines(decoded).collect()
+        assert {r.path for r in got} == {"/c/good.lzo"} and sorted(r.line for r in got) == sorted(lines)
