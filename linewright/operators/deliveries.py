@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,19 +53,28 @@ def line_offset_gaps(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each line ends one LF after its UTF-8 bytes, so the next line of the same
     delivery should start at ``byte_offset + octet_length(line) + 1``.  A line
     whose expected successor is missing, and which is not the delivery's last
-    line, marks lost lines.  Built from an anti-join on
-    ``(delivery, offset)`` and a per-delivery maximum, so a large file spreads
-    over many tasks by offset rather than landing in one.
+    line, marks lost lines.
+
+    One scan: each line gives its own start and the start it expects next, and
+    both are grouped by delivery and offset, so a large file spreads over many
+    tasks.  Nothing follows a delivery's last line, so that line is always among
+    those without a successor and tells them where the delivery ends.
     """
     keys = [*by, "path", "landed_at"]
-    starts = lines.select(*keys, F.col("byte_offset").alias("next_offset")).distinct()
-    last = lines.groupBy(*keys).agg(F.max("byte_offset").alias("_last"))
-    expected = lines.select(
-        *keys,
-        "byte_offset",
-        (F.col("byte_offset") + F.octet_length("line") + 1).alias("next_offset"),
-    ).distinct()
-    missing = expected.join(starts, [*keys, "next_offset"], "left_anti")
-    return missing.join(last, keys).where(F.col("byte_offset") < F.col("_last")).select(
+    own = F.struct(F.col("byte_offset").alias("offset"), F.lit(None).cast("long").alias("before"))
+    following = F.struct(
+        (F.col("byte_offset") + F.octet_length("line") + 1).alias("offset"), F.col("byte_offset").alias("before")
+    )
+    marks = lines.select(*keys, F.explode(F.array(own, following)).alias("mark"))
+    # Copies of a line, and the rare lines that end at the same byte, count once each.
+    at_offset = marks.groupBy(*keys, F.col("mark.offset").alias("next_offset")).agg(
+        F.count(F.when(F.col("mark.before").isNull(), 1)).alias("_starts"),
+        F.collect_set("mark.before").alias("_before"),
+    )
+    missing = at_offset.where(F.col("_starts") == 0).select(
+        *keys, F.explode("_before").alias("byte_offset"), "next_offset"
+    )
+    last = F.max("byte_offset").over(Window.partitionBy(*keys))
+    return missing.withColumn("_last", last).where(F.col("byte_offset") < F.col("_last")).select(
         *keys, "byte_offset", "next_offset"
     )

@@ -78,3 +78,20 @@ def test_group_reports_scan_each_line_table_once(spark, report):
     scans = [line for line in text.splitlines() if line.lstrip().startswith("(") and "Scan parquet" in line]
     assert len(scans) == 2, text
     assert "Join" not in text, text
+
+
+def test_group_heads_exchange_the_records_once(spark):
+    keyed = records.tag_records(line_jobs.union_inputs(spark, data_dir("sf0.01")), keep=["source", "line_id"])
+    paired = joins.carry_group_head(keyed, ["source", "line_id"], {"7": 3})
+    paired.collect()
+    # Adaptive execution decides on reuse while it runs.
+    final = paired._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and final.count("FileScan parquet") == 2, final
+
+
+def test_offset_gaps_scan_each_table_once(spark):
+    assert _scans(plan_text(line_jobs.line_offset_gaps(spark, data_dir("sf0.01")))) == 4
+
+
+def _scans(text: str) -> int:
+    return sum(line.startswith("(") and "Scan parquet" in line for line in text.splitlines())
