@@ -33,6 +33,11 @@ def size_of(fs: pafs.FileSystem, path: str) -> int | None:
     return info.size
 
 
+def list_names(fs: pafs.FileSystem, folder: str) -> list[str]:
+    """Names of the files and folders directly in ``folder``; none if it does not exist."""
+    return [i.base_name for i in fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))]
+
+
 def publish(fs: pafs.FileSystem, path: str, data: bytes, overwrite: bool = False) -> bool:
     """Write ``data`` whole to ``path`` through ``<path>.tmp`` and a rename.
 
