@@ -32,6 +32,7 @@ from linewright.formats import files as fsx
 from linewright.formats import lzop
 from linewright.session import new_output_dir, ship_package
 from linewright.sources import store
+from linewright.sources.files import list_tree
 from linewright.sources.tables import store_listing
 
 log = logging.getLogger(__name__)
@@ -165,6 +166,17 @@ def lzo_index_job(
     return run.statuses.select("path", "status", "n_blocks")
 
 
+def index_lzop_folder_job(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """Index every lzop file of a folder tree, each index beside its file; ``path, status, n_blocks``.
+
+    Files of zero bytes and names beginning with ``_`` or ``.`` are candidates like any
+    other; only ``_temporary`` folders are skipped.  A second run takes only the files
+    for which the first wrote no index.
+    """
+    run = index_files(list_tree(spark, root), "", new_output_dir(spark, "index-run"), fail_on_error)
+    return run.statuses.select("path", "status", "n_blocks")
+
+
 def resume_stopped_index_run(
     spark: SparkSession, tables_dir: str, index_root: str | None = None
 ) -> DataFrame:

@@ -12,13 +12,14 @@ modified_at`` and a null ``content``) that every store operator in
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewright.session import codec_options, scratch_root, ship_package
+from linewright.session import codec_options, new_output_dir, scratch_root, ship_package
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -43,6 +44,44 @@ def list_files(spark: SparkSession, roots: str | Sequence[str], glob: str | None
     )
 
 
+def _list_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from pyarrow.fs import FileSelector, FileType
+
+    from linewright.formats import files as fsx
+
+    schema = pa.schema([("path", pa.string()), ("size", pa.int64()),
+                        ("modified_at", pa.timestamp("us", tz="UTC")), ("is_folder", pa.bool_())])
+    for batch in batches:
+        for folder in batch.column(0).to_pylist():
+            fs, local = fsx.resolve(folder)
+            rows = [
+                {"path": f"{folder.rstrip('/')}/{info.base_name}", "size": info.size,
+                 "modified_at": info.mtime, "is_folder": info.type == FileType.Directory}
+                for info in fs.get_file_info(FileSelector(local))
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` like :func:`list_files`, hidden and empty ones included.
+
+    Only folders named ``_temporary`` are left out.  Tasks list the folders, one level of
+    the tree after the other, so no listing passes through the driver.
+    """
+    ship_package(spark)
+    out = new_output_dir(spark, "listing")
+    folders = spark.createDataFrame([(root,)], "path string")
+    for depth in itertools.count():
+        level = f"{out}/depth={depth}"
+        listed = folders.mapInArrow(_list_task, "path string, size long, modified_at timestamp, is_folder boolean")
+        listed.write.parquet(level)
+        folders = spark.read.parquet(level).where("is_folder AND NOT endswith(path, '/_temporary')").select("path")
+        if folders.isEmpty():
+            break
+    files = spark.read.parquet(out).where("NOT is_folder")
+    return files.select("path", "size", "modified_at", F.lit(None).cast("binary").alias("content"))
+
+
 def read_lines(
     spark: SparkSession, paths: str | Sequence[str], recursive: bool = True, offsets: bool = False
 ) -> DataFrame:

@@ -479,3 +479,21 @@ def test_a_corrupt_compressed_block_costs_only_its_own_file(spark, scratch):
         assert dict(_pairs(lzop_splits.file_faults(decoded), "path", "fault")) == {"/c/bad.lzo": "bad_block_checksum"}
         got = lzop_splits.sound_lines(decoded).collect()
         assert {r.path for r in got} == {"/c/good.lzo"} and sorted(r.line for r in got) == sorted(lines)
+
+
+def test_folder_index_run_reports_hidden_and_empty_files(spark, scratch):
+    root = os.path.join(scratch, "tree")
+    ok = lzop_file(TEXT, 50)
+    # Made-up files: a hidden one, an empty one, one with an index and one being written.
+    made = {"a/x.lzo": ok, "a/_y.lzo": ok, ".z/w.lzo": b"", "a/b/done.lzo": ok, "a/b/done.lzo.index": b"12345678",
+            "_temporary/t.lzo": ok, "a/note.txt": b"text"}
+    for name, content in made.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(content)
+    n = len(lzop.walk_blocks(ok).offsets)
+    got = {r.path.removeprefix(root + "/"): (r.status, r.n_blocks) for r in index_jobs.index_lzop_folder_job(spark, root).collect()}
+    assert got == {"a/x.lzo": ("indexed", n), "a/_y.lzo": ("indexed", n), ".z/w.lzo": ("failed", None)}
+    assert open(os.path.join(root, "a/b/done.lzo.index"), "rb").read() == b"12345678"
+    assert [r.status for r in index_jobs.index_lzop_folder_job(spark, root).collect()] == ["failed"]
