@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linewright.formats import lzop
 from linewright.operators import ordering, records, words
 from linewright.session import new_output_dir
+from linewright.sources import files as folder_files
 from linewright.sources import lzop_splits, store
 from linewright.sources.tables import store_listing
 
@@ -199,6 +200,28 @@ def read_lzop_indexed(
     return lzop_splits.sound_lines(stored)
 
 
+def read_lzop_folder(
+    spark: SparkSession, root: str, split_bytes: int = 262144, out_dir: str | None = None
+) -> DataFrame:
+    """``path, line`` of every readable lzop file below ``root``, each line once.
+
+    Large files with a right index are read in parallel splits, the others whole, so
+    indexes change the speed and never the lines.  ``_temporary`` folders and names that
+    begin with ``_`` or ``.`` are skipped.  Unreadable files are listed under
+    ``<out_dir>/faulty``, wrong indexes under ``<out_dir>/stale_indexes``.
+    """
+    out = out_dir or new_output_dir(spark, "lzop-folder")
+    listed = folder_files.list_tree(spark, root).where(F.col("path").rlike(r"/[^/_.][^/]*[.]lzo\z"))
+    table = os.path.join(out, "decoded")
+    folder_files.read_listed_lzop(listed, split_bytes, whole_if_stale=True).write.parquet(table)
+    stored = spark.read.parquet(table)
+    is_stale = F.col("fault").eqNullSafe("stale_index")
+    stored.where(is_stale).select("path").write.parquet(os.path.join(out, "stale_indexes"))
+    decoded = stored.where(~is_stale)
+    lzop_splits.file_faults(decoded).write.parquet(os.path.join(out, "faulty"))
+    return lzop_splits.sound_lines(decoded)
+
+
 def lzop_split_plan(
     spark: SparkSession, tables_dir: str, split_bytes: int = 65536
 ) -> DataFrame:

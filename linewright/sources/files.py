@@ -160,7 +160,7 @@ def read_mixed_files(
 # Indexed lzop files on a file system ------------------------------------------
 
 
-def _plan_files_task(split_bytes: int):
+def _plan_files_task(split_bytes: int, whole_if_stale: bool):
     schema = pa.schema(
         [("path", pa.string()), ("start_offset", pa.int64()), ("first", pa.bool_()),
          ("split_raw_bytes", pa.int64()), ("own_blocks", pa.int32()), ("fault", pa.string())]
@@ -188,6 +188,9 @@ def _plan_files_task(split_bytes: int):
                 fault = file_fault(walk)
                 if fault is None and offsets is not None and offsets != walk.offsets:
                     fault = "stale_index"
+                    if whole_if_stale:
+                        emit(path, None, None, None, None, fault)
+                        fault = offsets = None
                 if fault is not None:
                     emit(path, None, None, None, None, fault)
                 elif offsets is None:
@@ -235,11 +238,20 @@ def read_lzop_indexed_files(
     rows with a null line; ``linewright.sources.lzop_splits.sound_lines`` keeps
     the lines of files without any.
     """
+    return read_listed_lzop(list_files(spark, roots, glob="*.lzo"), split_bytes)
+
+
+def read_listed_lzop(files: DataFrame, split_bytes: int, whole_if_stale: bool = False) -> DataFrame:
+    """:func:`read_lzop_indexed_files` for the files that a listing names.
+
+    With ``whole_if_stale`` a file whose index is wrong is read as one split; its
+    ``stale_index`` row is there all the same.
+    """
+    spark = files.sparkSession
     ship_package(spark)
     scratch_root(spark)
-    listing = list_files(spark, roots, glob="*.lzo").select("path", "size")
-    plan = listing.mapInArrow(
-        _plan_files_task(split_bytes),
+    plan = files.select("path", "size").mapInArrow(
+        _plan_files_task(split_bytes, whole_if_stale),
         "path string, start_offset bigint, first boolean, split_raw_bytes bigint, "
         "own_blocks int, fault string",
     ).checkpoint(eager=True)
