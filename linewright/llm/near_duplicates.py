@@ -7,6 +7,8 @@
 3. Each connected group of candidates is compared in blocks of bounded size.  A pair whose
    signatures agree well enough is confirmed on the full sets.  Pairs already connected
    are skipped, so a block returns at most one link per document, however large the group.
+   Every block first meets itself and the group's first block, which connects a large
+   group of copies.  Only what stays outside its largest part then meets all the rest.
 4. The confirmed links' connected components are the groups of near-duplicates.
 """
 
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.session import ship_package
@@ -54,19 +56,18 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _confirm(sets: list[np.ndarray], blocks: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+def _confirm(sets: list[np.ndarray], asks: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """Links that connect all of ``sets`` that similar pairs connect: at most one fewer than sets.
 
-    With two blocks, only pairs across them are compared.
+    Pairs of sets that both don't ask are not compared.
     """
     minhash = MinHash(BANDS, ROWS)
     minima = np.stack([minhash.minima(s) for s in sets])
-    first, second = (np.flatnonzero(blocks == b) for b in (blocks.min(), blocks.max()))
     # Five standard deviations of the estimate below the threshold.
     least = similarity - 5 * (similarity * (1 - similarity) / minima.shape[1]) ** 0.5
     pairs, agreement = [], []
-    for i in first:
-        others = second if blocks.min() != blocks.max() else second[second > i]
+    for i in np.flatnonzero(asks):
+        others = np.flatnonzero(~asks | (np.arange(len(sets)) > i))
         share = (minima[others] == minima[i]).mean(axis=1)
         near = share >= least
         pairs += [(i, j) for j in others[near]]
@@ -90,7 +91,9 @@ def _confirm(sets: list[np.ndarray], blocks: np.ndarray, similarity: float) -> l
     return links
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int = 5) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, similarity: float = 0.75, width: int = 5, block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
     """The group of near-duplicates of each document of ``doc_id, text``.
 
     Returns one row per input row: ``doc_id, n_shingles, component_id, kept``.  Two
@@ -101,6 +104,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int = 5) -
     A text with fewer words is one shingle.  Null texts and texts without words have no
     shingles and are linked with nothing.  Rows without id are kept and in no component.
     Rows that repeat an id share its component and are all marked.  Other columns are ignored.
+    ``block_documents`` bounds a task's memory and changes no result.
     """
     ship_package(docs.sparkSession)
     signatures = stored(_signatures(docs, width), "signatures")
@@ -119,8 +123,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int = 5) -
     candidates = connected_components(
         banded.join(shared, "band").select(F.col("doc_id").alias("u"), F.col("low").alias("v"))
     )
-    links = stored(_links(docs, classes, candidates, similarity, width), "links")
-    groups = connected_components(links)
+    members = classes.select("doc_id", "text_key", "n_shingles").join(
+        candidates.withColumnRenamed("node", "doc_id"), "doc_id"
+    )
+    groups = _confirmed_groups(docs, stored(members, "candidates"), similarity, width, block_documents)
 
     component = F.coalesce("component", F.col("doc_id"))
     components = stored(
@@ -147,30 +153,90 @@ def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null"))
 
 
-def _links(docs: DataFrame, classes: DataFrame, candidates: DataFrame, similarity: float, width: int) -> DataFrame:
-    """Confirmed links ``u, v`` that connect each group of candidates as all its links would."""
-    members = classes.select("doc_id", "text_key", "n_shingles").join(
-        candidates.withColumnRenamed("node", "doc_id"), "doc_id"
-    )
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    members = stored(members, "candidates")
-    sized = stored(members.groupBy("component").agg(blocks.alias("blocks")), "candidate-groups")
-    own, other = F.col("own"), F.col("other")
-    texts = (
+def _confirmed_groups(
+    docs: DataFrame, members: DataFrame, similarity: float, width: int, block_documents: int
+) -> DataFrame:
+    """``node, component`` over all confirmed links within the groups of candidates ``members``."""
+
+    def blocks(documents: Column, shingles: Column) -> Column:
+        return F.greatest(F.ceil(documents / block_documents), F.ceil(shingles / BLOCK_SHINGLES), F.lit(1)).cast("int")
+
+    def dealt(n: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+
+    def cell(a: Column, b: Column, asks: Column) -> Column:
+        return F.struct(a.alias("a"), b.alias("b"), asks.alias("asks"))
+
+    own = F.col("own")
+    sized = members.groupBy("component").agg(blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    placed = members.join(sized, "component").withColumn("own", dealt("blocks"))
+    # Only the candidates' texts are kept, so a second comparison never moves the others again.
+    texts = stored(
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-        .join(members.join(sized, "component"), ["doc_id", "text_key"])
-        .groupBy("doc_id", "text_key", "component", "blocks")
-        .agg(F.min("text").alias("text"))
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "text", "component", "own", F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
+        .join(placed, ["doc_id", "text_key"])
+        .groupBy(*placed.columns)
+        .agg(F.min("text").alias("text")),
+        "candidate-texts",
+    )
+    # The first block visits every other one, where it doesn't ask.
+    visits = F.when(own == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    cells = F.transform(visits, lambda at: cell(at, F.lit(0), at == own))
+    parts = connected_components(stored(_links(texts, cells, similarity, width), "links"))
+
+    part = F.coalesce("part", F.col("doc_id"))
+    apart = (
+        texts.filter("blocks > 1")
+        .select("doc_id", "text_key", "n_shingles", "component")
+        .join(parts.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left")
+        .withColumn("part", part)
+    )
+    apart = stored(apart, "candidate-parts")
+    split = (
+        apart.groupBy("component", "part")
+        .agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("component")
+        .agg(
+            F.max(F.struct("documents", "shingles", "part")).alias("largest"),
+            F.sum("documents").alias("documents"), F.sum("shingles").alias("shingles"),
+        )
+        .filter("documents > largest.documents")
+        .select(
+            "component", F.col("largest.part").alias("largest"),
+            blocks(F.col("largest.documents"), F.col("largest.shingles")).alias("inside"),
+            blocks(F.col("documents") - F.col("largest.documents"), F.col("shingles") - F.col("largest.shingles")).alias("outside"),
+        )
+    )
+    split = stored(split, "split-groups")
+    if split.isEmpty():
+        return parts
+    # Blocks outside the largest part come first and meet every block; those inside meet only them.
+    is_inside = F.col("part") == F.col("largest")
+    placed = apart.select("doc_id", "text_key", "component", "part").join(split, "component").withColumn(
+        "own", F.when(is_inside, F.col("outside") + dealt("inside")).otherwise(dealt("outside"))
     )
+    last = F.col("outside") - 1 + F.when(own < F.col("outside"), F.col("inside")).otherwise(0)
+    cells = F.transform(F.sequence(F.lit(0), last), lambda at: cell(F.least(own, at), F.greatest(own, at), own <= at))
+    again = texts.filter("blocks > 1").select("doc_id", "text_key", "text").join(placed, ["doc_id", "text_key"])
+    links = _links(again, cells, similarity, width)
+    return connected_components(parts.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
+
+
+def _links(texts: DataFrame, cells: Column, similarity: float, width: int) -> DataFrame:
+    """Confirmed links ``u, v`` that connect what meets in a cell as all its links would.
+
+    ``cells`` lists, for a row of ``texts``, the cells ``a, b`` of its component that it
+    takes part in, and whether it asks there.
+    """
+    met = texts.select("doc_id", "text", "component", F.explode(cells).alias("cell"))
 
     def run(cell: pa.Table) -> pa.Table:
         ids = cell.column("doc_id").to_numpy()
-        sets = [shingle_set(t.as_py(), width) for t in cell.column("text")]
-        links = _confirm(sets, cell.column("own").to_numpy(), similarity) if len(ids) > 1 else []
+        asks = cell.column("asks").to_numpy(zero_copy_only=False).astype(bool)
+        links = []
+        if len(ids) > 1 and asks.any():
+            links = _confirm([shingle_set(t.as_py(), width) for t in cell.column("text")], asks, similarity)
         at = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"u": pa.array(ids[at[:, 0]], pa.int64()), "v": pa.array(ids[at[:, 1]], pa.int64())})
 
-    return texts.groupBy("component", "a", "b").applyInArrow(run, "u long, v long")
+    met = met.select("doc_id", "text", "component", "cell.*")
+    return met.groupBy("component", "a", "b").applyInArrow(run, "u long, v long")
