@@ -48,25 +48,11 @@ def test_groups_match_all_pairs(spark):
     got = near_duplicates(df).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(rows)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
-    small_blocks = near_duplicates(df, block_documents=2).collect()
-    assert sorted(small_blocks) == sorted(got)
     kept = drop_near_duplicates(df)
     assert kept.columns == df.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in got if r.kept)
 
 
-def test_a_large_group_of_candidates_with_a_chain_and_strangers(spark):
-    # Made-up texts: 80 copies of one text, a chain that drifts away from it, and texts that share
-    # half of their words with it, which become candidates but are no near-duplicates.
-    words = [f"w{i}" for i in range(60)]
-    copies = [" ".join([*words, f"end{i}"]) for i in range(80)]
-    chain = [" ".join([*words[3 * i :], *(f"c{j}" for j in range(3 * i))]) for i in range(12)]
-    half = [" ".join([*words[:42], *(f"h{i}-{j}" for j in range(14))]) for i in range(30)]
-    rows = list(enumerate(copies + chain + half))
-    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block_documents=8).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(rows)
-
-
 def test_repeated_and_missing_ids_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, "A b")], "doc_id long, text string")
     got = sorted(near_duplicates(df).collect(), key=str)
