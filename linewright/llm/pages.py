@@ -1,14 +1,15 @@
 """Main text of web pages, by deducing each host's template from its own pages.
 
 Every page is read into text blocks, each with the path of elements around it.  Paths and
-texts are the page's tokens.  Tokens that occur equally often on every page of a host
-share an occurrence vector and form an equivalence class; classes on at least half of
-the host's pages are valid.  They nest by their paths into the host's template: its
-fixed texts are page furniture, and what varies between them are the slots.
-
-The main slot is the article element where the template has one, otherwise the innermost
-element, once on each page, that holds most of the varying text.  Elements that by name
-are menus, footers, adverts, forms, comments and the like are never part of it.
+texts are the page's tokens, inside articles too.  Tokens that occur equally often on
+every page of a host share an occurrence vector and form an equivalence class; classes on
+at least half of the host's different pages are valid.  They nest by their paths into the
+host's template: its fixed texts are page furniture, and what varies between them are the slots.
+
+Every page's text comes from the host's main slot.  An article element is a hint for it;
+without one it is the innermost element that holds most of the varying text.  Parts of the
+slot that by name are menus, adverts, forms, comments and the like are left out, but a name
+on an element around the slot says nothing about the slot.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewright.session import ship_package
@@ -42,7 +45,9 @@ _INLINE = {
 _CLOSES_P = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "div", "ul", "ol", "table", "section", "article", "blockquote", "pre",
              "footer", "header", "nav", "aside", "form", "main"}
 _MAIN = {"article", "main"}
-_FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
+# These have one place in a page, whatever their names, which often differ by page.
+_UNNAMED = {"html", "body", *_MAIN}
+_FURNITURE = {"nav", "footer", "aside", "button", "dialog", "menu", "head"}
 _FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
     "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
@@ -50,27 +55,46 @@ _FURNITURE_NAMES = {
 }
 
 
-class _Element:
-    def __init__(self, tag: str, attributes: str, parent: _Element | None) -> None:
+class Block(NamedTuple):
+    """A text with its path, the article's path around it or an empty string, and the
+    lengths of those parts of the path that end in an element named as furniture."""
+
+    path: str
+    main: str
+    marks: tuple[int, ...]
+    text: str
+
+
+class Element(NamedTuple):
+    """A path; ``chars`` and ``content`` cover its text outside of furniture further inside."""
+
+    path: str
+    article: bool
+    marks: int
+    chars: int
+    content: int
+
+
+class _Open:
+    def __init__(self, tag: str, attributes: str, parent: _Open | None) -> None:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-        self.tag, self.path = tag, f"{parent.path if parent else ''}/{tag}{'.' + names if names else ''}"
-        words = set(re.split(r"[\s_-]+", names.lower()))
-        inside = parent.main if parent else ""
-        self.main = inside or (self.path if tag in _MAIN else "")
-        self.furniture = bool(
-            (parent and parent.furniture) or tag in _FURNITURE or (tag == "header" and not self.main) or words & _FURNITURE_NAMES
-        )
+        # Names with digits tell pages apart, not places in the template.
+        kept = [] if tag in _UNNAMED else [n for n in names.split() if not re.search(r"[\d/]", n)]
+        self.tag, self.path = tag, f"{parent.path if parent else ''}/{'.'.join([tag, *kept])}"
+        self.main = (parent.main if parent else "") or (self.path if tag in _MAIN else "")
+        self.furniture = bool((parent and parent.furniture) or tag in _FURNITURE or (tag == "header" and not self.main))
+        named = tag == "form" or (tag not in ("html", "body") and set(re.split(r"[\s_-]+", names.lower())) & _FURNITURE_NAMES)
+        self.marks = (parent.marks if parent else ()) + ((len(self.path),) if named else ())
 
 
-def page_blocks(page: str) -> list[tuple[str, str, bool, str]]:
-    """For each block of a page, in order: its path, the article's path around it or an empty
-    string, whether it is furniture by name, and its text."""
-    stack, blocks, text, start = [_Element("page", "", None)], [], [], 0
+def page_blocks(page: str) -> list[Block]:
+    """The blocks of a page, in order, without those in menus, footers and the like by tag."""
+    stack, blocks, text, start = [_Open("page", "", None)], [], [], 0
 
     def end_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
-        if words:
-            blocks.append((stack[-1].path, stack[-1].main, stack[-1].furniture, words))
+        if words and not stack[-1].furniture:
+            blocks.append(Block(stack[-1].path, stack[-1].main, stack[-1].marks, words))
         text.clear()
 
     for mark in [*_MARKUP.finditer(page), None]:
@@ -95,87 +119,137 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, str]]:
             if depth:
                 del stack[depth:]
         if tag not in _INLINE:
-            stack.append(_Element(tag, mark[4], stack[-1]))
+            stack.append(_Open(tag, mark[4], stack[-1]))
     end_block()
     return blocks
 
 
-def _tokens(blocks: list[tuple[str, str, bool, str]]) -> list[tuple[str, str, int, bool]]:
-    """Kind, token, characters below it and whether it is an article, for each token of a page."""
-    below, articles = Counter(), {main for _, main, _, _ in blocks if main}
-    for path, _, furniture, text in blocks:
-        steps = path.split("/")
-        for depth in range(2, len(steps) + 1):
-            below["/".join(steps[:depth])] += 0 if furniture else len(text)
-    elements = [("element", path, chars, path in articles) for path, chars in below.items()]
-    return elements + [("text", f"{path}\n{text}", len(text), False) for path, main, _, text in blocks if not main]
+def _token(path: str, text: str = "") -> int:
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def _sum(tokens: list[int]) -> int:
+    return sum(tokens) % (1 << 63)
+
+
+def _within(path: str, root: str) -> bool:
+    return path == root or path.startswith(f"{root}/")
+
+
+def _is_furniture(block: Block, slot: str) -> bool:
+    """Whether an element that does not contain the slot names the block as furniture."""
+    return bool(block.marks) and not _within(slot, block.path[: block.marks[-1]])
+
+
+def page_elements(blocks: list[Block]) -> list[Element]:
+    """The elements around the blocks of a page."""
+    found: dict[str, Element] = {}
+    for path, main, marks, text in blocks:
+        token, end = _token(path, text), len(path)
+        while end > 0 and not (marks and marks[-1] > end):
+            one = path[:end]
+            old = found.get(one, Element(one, False, 0, 0, 0))
+            found[one] = Element(one, one == main, len(marks), old.chars + len(text), _sum([old.content, token]))
+            end = path.rfind("/", 0, end)
+    return list(found.values())
+
+
+def main_slot(elements: list[Element]) -> tuple[str, bool]:
+    """The path of the element that holds the main text, and whether it is an article.
+
+    Elements named as furniture, or inside such, count only if less than a tenth as much
+    text is outside of them.
+    """
+    most = max((e.chars for e in elements), default=0)
+    articles = [e for e in elements if e.article and (not e.marks or e.chars * 10 >= most)]
+    if articles:
+        return max(articles, key=lambda e: (e.chars, e.path)).path, True
+    level = min((e.marks for e in elements if e.chars * 10 >= most), default=0)
+    inside = [e for e in elements if e.marks == level]
+    top = max((e.chars for e in inside), default=0)
+    return max((e.path for e in inside if e.chars * 10 >= top * 7), key=lambda p: (len(p), p), default=""), False
+
+
+def page_text(page: str, fixed: set[int], slot: str) -> str:
+    """The text of a page in its host's main ``slot``, without the ``fixed`` texts.
+
+    An article inside the slot is preferred to the rest of it.  A page without the slot
+    gives its own article, or else all its text.
+    """
+    blocks = page_blocks(page)
+    inside = [b for b in blocks if _within(b.path, slot)]
+    own, is_article = main_slot(page_elements(inside or blocks))
+    if is_article:
+        slot, inside = own, [b for b in blocks if _within(b.path, own)]
+    elif not inside:
+        slot, inside = own, blocks
+    return "\n".join(b.text for b in inside if not _is_furniture(b, slot) and _token(b.path, b.text) not in fixed)
 
 
 def _read(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, blocks, tokens`` of each page."""
+    """``host, content, tokens`` of each page; pages with the same texts have the same content."""
+    names = ["path", "token", "times", "chars", "article", "marks", "content"]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
+    token = pa.struct(list(zip(names, types)))
+
+    def read(page: str) -> tuple[int, list[dict]]:
+        blocks = page_blocks(page)
+        elements = page_elements(blocks)
+        slot, _ = main_slot(elements)
+        texts = Counter(_token(b.path, b.text) for b in blocks)
+        rows = [(e.path, _token(e.path), 1, e.chars, e.article, e.marks, e.content) for e in elements]
+        rows += [(None, t, times, None, None, None, None) for t, times in texts.items()]
+        content = _sum([_token(b.path, b.text) for b in blocks if not _is_furniture(b, slot)])
+        return content, [dict(zip(names, r)) for r in rows]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "url", "host", "blocks", "tokens"]
-        block = pa.struct([("path", pa.string()), ("main", pa.string()), ("furniture", pa.bool_()), ("text", pa.string())])
-        token = pa.struct([("kind", pa.string()), ("token", pa.string()), ("chars", pa.int64()), ("article", pa.bool_())])
         for batch in batches:
             for part in text_parts(batch, "html"):
-                blocks = [page_blocks(h.as_py() or "") for h in part.column("html")]
-                yield pa.RecordBatch.from_arrays([
-                    *(part.column(c) for c in names[:3]),
-                    pa.array([[dict(zip(("path", "main", "furniture", "text"), b)) for b in page] for page in blocks], pa.list_(block)),
-                    pa.array([[dict(zip(("kind", "token", "chars", "article"), t)) for t in _tokens(page)] for page in blocks], pa.list_(token)),
-                ], names)
+                found = [read(h.as_py() or "") for h in part.column("html")]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("host"), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.list_(token))],
+                    ["host", "content", "tokens"],
+                )
 
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    return pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(
+    return pages.select("host", "html").mapInArrow(
         run,
-        "page_id long, url string, host string, "
-        "blocks array<struct<path string, main string, furniture boolean, text string>>, "
-        "tokens array<struct<kind string, token string, chars long, article boolean>>",
+        "host string, content long, tokens array<struct<path string, token long, times long, chars long, "
+        "article boolean, marks long, content long>>",
     )
 
 
 def host_templates(read: DataFrame, least_pages: int = 3) -> DataFrame:
-    """``host, fixed, slot``: each host's fixed texts and the path of its main slot.
+    """``host, fixed, slot``: the tokens of each host's fixed texts and the path of its main slot.
 
-    A host with fewer than ``least_pages`` pages has no fixed texts.
+    Pages with the same content count once, so copies of a page do not make its text part
+    of the template.  A host with fewer than ``least_pages`` different pages has no fixed texts.
     """
-    one = F.explode("tokens").alias("t")
     vectors = (
-        read.select("host", "page_id", one)
-        .groupBy("host", "page_id", "t.kind", "t.token")
-        .agg(F.count("*").alias("times"), F.sum("t.chars").alias("chars"), F.max("t.article").alias("article"))
-        .groupBy("host", "kind", "token")
+        read.select("host", F.col("content").alias("page"), F.explode("tokens").alias("t"))
+        .groupBy("host", "t.path", "t.token")
         .agg(
-            F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"),
-            F.max("article").alias("article"), F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"),
+            F.count("*").alias("pages"), F.sum("t.chars").alias("chars"), F.max("t.article").alias("article"),
+            F.min("t.marks").alias("marks"), (F.min("t.content") < F.max("t.content")).alias("varies"),
+            F.bit_xor(F.xxhash64("page", "t.times")).alias("vector"),
         )
     )
     of_host = read.groupBy("host").agg(F.count("*").alias("host_pages"))
     # A valid class holds a token for every element or text that the template repeats.
+    element = F.struct("path", "article", "marks", "chars", F.lit(0).alias("content"))
     classes = (
         vectors.join(of_host, "host")
         .filter(F.col("pages") * 2 >= F.col("host_pages"))
-        .groupBy("host", "host_pages", "pages", "times", "vector")
+        .groupBy("host", "pages", "vector")
         .agg(
-            F.collect_list(F.when((F.col("kind") == "text") & (F.col("pages") >= least_pages), F.col("token"))).alias("fixed"),
-            F.collect_list(F.when(F.col("kind") == "element", F.struct("article", "chars", "token"))).alias("elements"),
+            F.collect_list(F.when(F.col("path").isNull() & (F.col("pages") >= least_pages), F.col("token"))).alias("fixed"),
+            F.collect_list(F.when(F.col("varies") | (F.col("pages") < least_pages), element)).alias("elements"),
         )
     )
-    whole = F.array_max(F.transform("elements", lambda e: e.chars))
-    slots = F.transform(
-        F.filter("elements", lambda e: e.article | (e.chars * 10 >= F.col("most") * 7)),
-        lambda e: F.struct(e.article.alias("article"), F.length(e.token).alias("depth"), e.token.alias("path")),
-    )
+    slot = F.udf(lambda elements: main_slot([Element(*e) for e in elements if e.path])[0], "string")
     return (
         classes.groupBy("host")
-        .agg(
-            F.flatten(F.collect_list("fixed")).alias("fixed"),
-            F.flatten(F.collect_list(F.when(F.col("times") == 1, F.col("elements")))).alias("elements"),
-        )
-        .withColumn("most", whole)
-        .select("host", "fixed", F.array_max(slots).path.alias("slot"))
+        .agg(F.flatten(F.collect_list("fixed")).alias("fixed"), F.flatten(F.collect_list("elements")).alias("elements"))
+        .select("host", "fixed", slot("elements").alias("slot"))
     )
 
 
@@ -186,26 +260,29 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     order, one per line; white space inside a block is one space; character references
     are decoded.  ``n_chars`` counts code points.
 
-    A page's own article or main element is used where it has one, otherwise the host's
-    main slot, otherwise the whole page; fixed texts of the template are left out only
-    outside articles.  A null or empty page has an empty text.  Pages without a URL or
+    The text is that of the host's main slot without the fixed texts of the host's template,
+    wherever they stand.  A null or empty page has an empty text.  Pages without a URL or
     host form one host.  Repeated rows are returned as they come; other columns are ignored.
+    Pages are read twice, so that only tokens are stored in between.
     """
     ship_package(pages.sparkSession)
-    read = stored(_read(pages), "pages")
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
+    pages = pages.select("page_id", "url", host.alias("host"), "html")
+    read = stored(_read(pages).dropDuplicates(["host", "content"]), "pages")
     templates = stored(host_templates(read), "templates")
-    in_article = F.exists("blocks", lambda b: b.main != "")
-    in_slot = F.exists("blocks", lambda b: b.path.startswith(F.col("slot")))
 
-    def wanted(b):
-        fixed = F.array_contains("fixed", F.concat(b.path, F.lit("\n"), b.text))
-        elsewhere = ~F.coalesce(fixed, F.lit(False)) & (~F.coalesce(in_slot, F.lit(False)) | b.path.startswith(F.col("slot")))
-        return ~b.furniture & F.when(in_article, b.main != "").otherwise(elsewhere)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch, "html"):
+                rows = zip(*(part.column(c) for c in ("html", "fixed", "slot")))
+                texts = [page_text(h.as_py() or "", set(f.as_py() or ()), s.as_py() or "") for h, f, s in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
+                )
 
-    text = F.array_join(F.transform(F.filter("blocks", wanted), lambda b: b.text), "\n")
     return (
-        read.select("page_id", "url", "host", "blocks")
-        .join(templates, "host", "left")
-        .select("page_id", "url", text.alias("text"))
+        pages.join(templates, "host", "left")
+        .select("page_id", "url", "html", "fixed", "slot")
+        .mapInArrow(run, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )

@@ -90,3 +90,17 @@ def test_page_texts(spark):
     want = [(i, f"{i} {story.strip()}\nend {i}") for i in range(5)] + [(10, "A & B\none two bold\nthree é")] * 2 + [(11, ""), (12, "")]
     assert got == [(i, t, len(t)) for i, t in want]
     assert re.fullmatch(r"\d .*", got[0][1].split("\n")[0])
+
+
+def texts_of(spark, pages):
+    """The text of each page by its place in ``pages``, which has hosts and pages."""
+    rows = [(i, host and f"http://{host}/{i}", page) for i, (host, page) in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_template_texts_inside_articles_are_left_out(spark):
+    # Made-up pages: a notice under an unlisted name repeats inside each article, whose id differs by page.
+    page = "<body class='post-{0}'><article id=post-{0}><h1>Title {0}</h1><div class=hint>Join the club</div><p>Story {0}</p></article>"
+    got = texts_of(spark, [("club.example", page.format(i)) for i in range(6)] + [("one.example", page.format(7))])
+    assert got == [f"Title {i}\nStory {i}" for i in range(6)] + ["Title 7\nJoin the club\nStory 7"]
