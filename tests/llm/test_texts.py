@@ -104,3 +104,12 @@ def test_template_texts_inside_articles_are_left_out(spark):
     page = "<body class='post-{0}'><article id=post-{0}><h1>Title {0}</h1><div class=hint>Join the club</div><p>Story {0}</p></article>"
     got = texts_of(spark, [("club.example", page.format(i)) for i in range(6)] + [("one.example", page.format(7))])
     assert got == [f"Title {i}\nStory {i}" for i in range(6)] + ["Title 7\nJoin the club\nStory 7"]
+
+
+def test_names_around_the_main_text_do_not_hide_it(spark):
+    # Made-up pages with layout names on the elements around the text.
+    article = "<body class='single has-sidebar'><div class='content with-comments'><article><p>Story {}</p></article><div class=comments>Nice</div></div>"
+    plain = "<body class=has-sidebar><p>Shop</p><div class='content with-comments'><div class=story><p>{}</p></div><div class=comments>Nice {}</div></div>"
+    long = [f"{i} " + "word " * 40 + "end" for i in range(4)]
+    got = texts_of(spark, [("a.example", article.format(1))] + [("b.example", plain.format(t, i)) for i, t in enumerate(long)])
+    assert got == ["Story 1", *long]
