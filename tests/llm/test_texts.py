@@ -113,3 +113,11 @@ def test_names_around_the_main_text_do_not_hide_it(spark):
     long = [f"{i} " + "word " * 40 + "end" for i in range(4)]
     got = texts_of(spark, [("a.example", article.format(1))] + [("b.example", plain.format(t, i)) for i, t in enumerate(long)])
     assert got == ["Story 1", *long]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages: most pages of a host, and most of those without one, are copies that differ in an advert.
+    page = "<body><p>Welcome</p><div class=story><p>{}</p></div><div class=ad>{}</div></body>"
+    copied, others = "copied " * 30 + "end", [f"{i} " + "word " * 30 + "end" for i in range(3)]
+    pages = [(host, page.format(t, n)) for host in ("c.example", None) for n, t in enumerate([copied] * 6 + others)]
+    assert texts_of(spark, pages) == ([copied] * 6 + others) * 2
