@@ -30,6 +30,16 @@ def _grams(text: str | None, order: int) -> list[np.ndarray]:
     return grams
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def word_scores(counts: list[np.ndarray], words: float, backoff: float) -> np.ndarray:
     """Each word's score; ``counts[n - 1][i]`` counts the n-gram that starts at word i elsewhere.
 
@@ -45,7 +55,7 @@ def word_scores(counts: list[np.ndarray], words: float, backoff: float) -> np.nd
     return scores
 
 
-def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """How well the other documents' n-grams predict each document of ``doc_id, text``.
 
     Returns one row per input row: ``doc_id, n_words, log_score, mean_log_score``.  A word's
@@ -82,18 +92,18 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> Da
             "bucket": pa.array(buckets, pa.int32()),
             "chunk": pa.array([chunk.column("chunk")[0].as_py()] * len(buckets), pa.int32()),
             "grams": pa.array([found[ends[b] : ends[b + 1]].tobytes() for b in buckets], pa.binary()),
-            "counts": pa.array([counts[ends[b] : ends[b + 1]].tobytes() for b in buckets], pa.binary()),
+            "counts": pa.array([_packed(counts[ends[b] : ends[b + 1]]) for b in buckets], pa.binary()),
         })
 
     def answer(bucket: pa.Table) -> pa.Table:
         grams = [np.frombuffer(g.as_py(), np.uint64) for g in bucket.column("grams")]
-        counts = [np.frombuffer(c.as_py(), np.uint32) for c in bucket.column("counts")]
+        counts = [_unpacked(c.as_py(), np.uint32) for c in bucket.column("counts")]
         _, entry = np.unique(np.concatenate(grams), return_inverse=True)
         table = np.bincount(entry, np.concatenate(counts)).astype(np.int64)
         totals = np.split(table[entry], np.cumsum([len(g) for g in grams])[:-1])
         return pa.table({
             "chunk": bucket.column("chunk"), "bucket": bucket.column("bucket"),
-            "totals": pa.array([t.tobytes() for t in totals], pa.binary()),
+            "totals": pa.array([_packed(t) for t in totals], pa.binary()),
         })
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -101,7 +111,7 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> Da
         if answers.num_rows:
             found, _, _ = by_bucket(chunk)
             answered = sorted(zip(answers.column("bucket").to_pylist(), answers.column("totals")), key=lambda x: x[0])
-            totals = np.concatenate([np.frombuffer(t.as_py(), np.int64) for _, t in answered])
+            totals = np.concatenate([_unpacked(t.as_py(), np.int64) for _, t in answered])
             at = np.argsort(found)
             found, totals = found[at], totals[at]
         for text in chunk.column("text"):

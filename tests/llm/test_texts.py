@@ -10,6 +10,7 @@ from collections import Counter
 
 from linewright.llm.backoff import score_documents
 from linewright.llm.bpe import FragmentEncoder, encode_documents
+from linewright.llm.jobs import document_scores
 from linewright.llm.languages import identify_languages, is_held_out, keep_identified, labelled_samples
 from linewright.llm.pages import extract_main_text
 from line_helpers import data_dir
@@ -39,6 +40,14 @@ def test_scores_against_brute_force(spark):
     assert score_documents(df.limit(0)).count() == 0
 
 
+def test_documents_are_scored_with_trigrams(spark, scratch):
+    texts = ["a b c", "a b c", "x b d", "x b d", "x b c"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.log_score for r in document_scores(spark, scratch).collect()}
+    # Of the 12 words elsewhere 2 are x, both before b; "x b" is always followed by d, "b" by c in 2 of 4 cases.
+    assert math.isclose(got[4], math.log(2 / 12) + math.log(2 / 2) + math.log(0.4 * 2 / 4))
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     samples = labelled_samples(docs.filter(~is_held_out()))
