@@ -17,7 +17,7 @@ from linewright.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose text is in some language, that is, has letters at all."""
+    """Keep the documents whose text is in one of the languages that the labelled ones have."""
     return keep_identified(docs, labelled_samples(docs.filter(~is_held_out())))
 
 

@@ -6,6 +6,9 @@ one that occurs in the language's text.  The fewer phrases per character, the be
 language fits; phrases are weighted by the logarithm of the labelled text's length, so
 that languages with more of it have no advantage.
 
+A text that no language parses clearly better than text of another language has none of
+the learned ones.  How many phrases are too many is measured on the labelled text.
+
 Texts are parsed whole, in segments laid side by side, so that one array operation
 advances many segments by a character.  A segment's end adds at most one phrase.
 """
@@ -105,13 +108,15 @@ class CrossParser:
         self._automata = [SuffixAutomaton(self._symbol[t].tolist(), len(known) + 2) for t in texts.values()]
         self._weights = np.array([np.log2(len(t) + 1) for t in texts.values()])
 
-    def identify(self, texts: list[str]) -> list[tuple[str, float]]:
-        """The best language of each text and by which share it beats the next one."""
+    def parse(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases of each text by language; its symbols; and its letters that occur in labelled text."""
         parsed = [self._symbol[letters_of(t)] for t in texts]
-        sure = [bool((p != GAP).any()) and bool(self.languages) for p in parsed]
-        pieces = [(i, p[a : a + SEGMENT]) for i, p in enumerate(parsed) if sure[i] for a in range(0, len(p), SEGMENT)]
+        phrases = np.zeros((len(self._automata), len(texts)))
+        symbols = np.array([len(p) if (p != GAP).any() else 0 for p in parsed])
+        known = np.array([np.count_nonzero(p > UNKNOWN) for p in parsed])
+        pieces = [(i, p[a : a + SEGMENT]) for i, p in enumerate(parsed) if symbols[i] for a in range(0, len(p), SEGMENT)]
         if not pieces:
-            return [("und", 0.0)] * len(texts)
+            return phrases, symbols, known
         pieces.sort(key=lambda x: -len(x[1]))
         lengths = np.array([len(p) for _, p in pieces])
         segments = np.zeros((lengths[0], len(pieces)), np.uint16)
@@ -119,15 +124,56 @@ class CrossParser:
             segments[: len(piece), column] = piece
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
         owner = np.array([i for i, _ in pieces])
-        costs = np.stack([
-            np.bincount(owner, a.phrases(segments, active), len(texts)) * w for a, w in zip(self._automata, self._weights)
-        ])
+        for row, automaton in zip(phrases, self._automata):
+            row += np.bincount(owner, automaton.phrases(segments, active), len(texts))
+        return phrases, symbols, known
+
+    def identify(self, texts: list[str]) -> list[tuple[str, float]]:
+        """The best language of each text and by which share it beats the next one."""
+        phrases, symbols, _ = self.parse(texts)
+        if not self.languages or not symbols.any():
+            return [("und", 0.0)] * len(texts)
+        costs = phrases * self._weights[:, None]
         best = costs.argmin(axis=0)
         # With one language, the other choice is a phrase per letter.
-        alone = np.array([len(p) for p in parsed]) * self._weights[0]
-        next_best = np.partition(costs, 1, axis=0)[1] if len(costs) > 1 else np.maximum(alone, costs[0])
+        next_best = np.partition(costs, 1, axis=0)[1] if len(costs) > 1 else np.maximum(symbols * self._weights[0], costs[0])
         margins = 1 - costs.min(axis=0) / np.maximum(next_best, 1e-9)
-        return [(self.languages[best[i]], float(margins[i])) if sure[i] else ("und", 0.0) for i in range(len(texts))]
+        return [(self.languages[best[i]], float(margins[i])) if symbols[i] else ("und", 0.0) for i in range(len(texts))]
+
+    def knows(self, texts: list[str], limit: tuple[float, float]) -> np.ndarray:
+        """Whether each text is in a learned language, by the ``phrase_limit``."""
+        phrases, symbols, known = self.parse(texts)
+        if not self.languages:
+            return np.zeros(len(texts), bool)
+        return (known > 0) & (phrases.min(axis=0) <= limit[0] * symbols + limit[1])
+
+
+@lru_cache(maxsize=1)
+def phrase_limit(samples: tuple[tuple[str, str], ...]) -> tuple[float, float]:
+    """Phrases per symbol, and phrases besides, that a text in a learned language has at most.
+
+    Half of the labelled text is parsed by the other half.  The rate is halfway between that of
+    text in its own language and in the others, or backwards if there is one language.  What is
+    allowed besides keeps 999 of 1000 passages of any length, so a text too short to tell stays.
+    """
+    parser = CrossParser(tuple((lang, text[: len(text) // 2]) for lang, text in samples))
+    own, foreign, over = [], [], []
+    for lang, text in samples:
+        if lang not in parser.languages:
+            continue
+        rest, at = text[len(text) // 2 :], parser.languages.index(lang)
+        for chars in (500, 100, 25):
+            passages = [rest[i : i + chars] for i in range(0, len(rest), chars)]
+            phrases, symbols, _ = parser.parse(passages)
+            over.append((phrases.min(axis=0), symbols))
+            if chars == 500:
+                others = np.delete(phrases, at, axis=0) if len(phrases) > 1 else parser.parse([p[::-1] for p in passages])[0]
+                own.append(phrases[at].sum() / max(symbols.sum(), 1))
+                foreign.append(others.sum(axis=1).min() / max(symbols.sum(), 1))
+    if not own:
+        return 0.0, 0.0
+    rate = float(np.mean(own) + np.mean(foreign)) / 2
+    return rate, max(float(np.quantile(np.concatenate([p - rate * n for p, n in over]), 0.999)), 1.0)
 
 
 @lru_cache(maxsize=1)
@@ -183,18 +229,20 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
 
 
 def keep_identified(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, all columns as they are.
+    """The rows of ``docs`` whose text is in a language of ``samples``, all columns as they are.
 
-    Only a text that ``identify_languages`` calls ``und`` is left out.
+    Left out are texts without letters, texts without any letter of the labelled text, and
+    texts that every language parses into more phrases than ``phrase_limit`` allows: those in
+    another language and random letters.  A text too short to tell is kept.
     """
     ship_package(docs.sparkSession)
+    limit = phrase_limit(samples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _parser(samples)
         for batch in batches:
             for part in text_parts(batch):
-                found = parser.identify([t.as_py() or "" for t in part.column("text")])
-                yield part.filter(pa.array([lang != "und" for lang, _ in found], pa.bool_()))
+                yield part.filter(pa.array(parser.knows([t.as_py() or "" for t in part.column("text")], limit), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

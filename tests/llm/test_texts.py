@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from linewright.llm.backoff import score_documents
 from linewright.llm.bpe import FragmentEncoder, encode_documents
 from linewright.llm.jobs import document_scores
@@ -57,10 +59,24 @@ def test_languages_of_held_out_documents(spark):
     assert got.filter("score < 0 or score > 1").count() == 0
     odd = spark.createDataFrame([(None,), ("",), ("12 - 3!",), ("the and of",), ("漢字",)], "text string")
     assert [r.lang_pred == "und" for r in identify_languages(odd, samples).collect()] == [True, True, True, False, False]
-    assert [r.text for r in keep_identified(odd, samples).collect()] == ["the and of", "漢字"]
+    assert [r.text for r in keep_identified(odd, samples).collect()] == ["the and of"]
     assert {r.lang_pred for r in identify_languages(odd, ()).collect()} == {"und"}
 
 
+def test_only_learned_languages_are_kept(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
+    english = docs.filter("lang = 'en'")
+    samples = labelled_samples(docs.filter(~is_held_out() & (F.col("lang") != "fr")))
+    # Made-up noise: random letters.
+    rng = random.Random(3)
+    noise = spark.createDataFrame([("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=200)),) for _ in range(50)], "text string")
+    assert keep_identified(noise, samples).count() == 0
+    french = docs.filter("lang = 'fr' and length(text) > 300")
+    assert keep_identified(french, samples).count() <= 0.1 * french.count()
+    for clean in (english, english.withColumn("text", F.substring("text", 1, 30))):
+        assert keep_identified(clean.filter(is_held_out()), samples).count() >= 0.99 * clean.filter(is_held_out()).count()
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
