@@ -15,6 +15,7 @@ from linewright.llm import (
     bpe,
     chats,
     collision_index,
+    divergence,
     inner_products,
     languages,
     mixing,
@@ -87,3 +88,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard, of 16, and slot of every document of ``documents``."""
     return sharding.shard_documents(_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language of ``documents``, and each source's own terms."""
+    return divergence.compare_sources(_table(spark, tables_dir, "documents"))
