@@ -4,7 +4,7 @@ Texts are factored into chunks between white space.  Chunks are counted per docu
 added up per language and source; each distinct chunk is split into its terms once, and the
 terms take over its counts.  So no text is tokenized, and only distinct chunks are shuffled.
 
-A document may hold a term in several chunks ("word", "word,"), so the number of its
+A document may hold a term in several chunks ("word", "half-word"), so the number of its
 documents is not a sum over chunks.  Per source it lies between the documents of the term's
 commonest chunk and those of all its chunks together, which settles nearly every term.  For
 the others the documents are told apart, in a second pass over the chunks in question.
@@ -12,7 +12,7 @@ the others the documents are told apart, in a second pass over the chunks in que
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,71 +30,115 @@ LEAST_DOCUMENTS = 30
 LISTED_TERMS = 50
 #: Added to each count, so that a term a source lacks has a share too.
 SMOOTHING = 5
-#: Commonest chunks left out of the second pass by a broadcast list: 6.4 MB of text at most.
+#: Common chunks that the second pass leaves out at once: a list of 6.4 MB of text at most.
 COMMON_CHUNKS, COMMON_BYTES = 100_000, 64
+#: Distinct chunks that a task adds up before it hands them on.
+HELD_CHUNKS = 400_000
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Terms are runs of letters A to Z, in lower case, and bytes beyond ASCII.  Every other
+# byte is as good as a full stop, so chunks are the same whatever surrounds their terms.
+_WHITE = b" \t\n\v\f\r"
+_PLAIN = bytes(
+    b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 or b in _WHITE else ord(".") for b in range(256)
+)
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``doc, lang, source, chunk, n``: the distinct chunks of each document of ``doc, lang, source, text``."""
+def _chunks(text: bytes | None) -> list[bytes]:
+    # Bytes split at exactly the six white space characters.
+    return (text or b"").translate(_PLAIN).split()
+
+
+def _with_bytes(docs: DataFrame, *columns: str) -> DataFrame:
     ship_package(docs.sparkSession)
-    kept = ["doc", "lang", "source"]
+    return docs.select(*columns, F.col("text").cast("binary").alias("text"))
+
+
+def chunk_totals(docs: DataFrame) -> DataFrame:
+    """``chunk, lang, source, n, docs``: occurrences and documents of each chunk, one task's share a row."""
+
+    def rows(held: dict) -> pa.RecordBatch:
+        columns = [
+            pa.array([chunk for n, _ in held.values() for chunk in n], pa.binary()),
+            *(pa.array([group[i] for group, (n, _) in held.items() for _ in range(len(n))], pa.string()) for i in (0, 1)),
+            pa.array([count for n, _ in held.values() for count in n.values()], pa.int64()),
+            pa.array([docs[chunk] for n, docs in held.values() for chunk in n], pa.int64()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "source", "n", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = defaultdict(lambda: (Counter(), Counter()))
         for batch in batches:
             for part in text_parts(batch, most_bytes=1 << 20):
-                # Bytes split at exactly the six white space characters.
-                counts = [Counter((t or b"").split()) for t in part.column("text").to_pylist()]
-                row = pa.array(np.repeat(np.arange(len(counts)), [len(c) for c in counts]))
-                chunks = pa.array([chunk for c in counts for chunk in c], pa.binary())
-                n = pa.array([n for c in counts for n in c.values()], pa.int64())
-                yield pa.RecordBatch.from_arrays([*(part.column(k).take(row) for k in kept), chunks, n], [*kept, "chunk", "n"])
-
-    found = docs.select(*kept, F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc long, lang string, source string, chunk binary, n long"
-    )
-    return found.withColumn("chunk", F.col("chunk").cast("string"))
+                for lang, source, text in zip(*(part.column(c).to_pylist() for c in ("lang", "source", "text"))):
+                    chunks = _chunks(text)
+                    n, documents = held[lang, source]
+                    n.update(chunks)
+                    documents.update(set(chunks))
+                if sum(len(n) for n, _ in held.values()) >= HELD_CHUNKS:
+                    yield rows(held)
+                    held.clear()
+        yield rows(held)
 
+    return _with_bytes(docs, "lang", "source").mapInArrow(run, "chunk binary, lang string, source string, n long, docs long")
 
-def chunk_terms(chunks: DataFrame) -> DataFrame:
-    """``chunk, term, times`` for the terms of each distinct ``chunk``.
 
-    A term is a run of letters A to Z, in lower case, and characters beyond ASCII.
-    """
-    terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(r"[^\x00-\x60\x7B-\x7F]+"), F.lit(0))
-    found = chunks.select("chunk").distinct().select("chunk", F.explode(terms).alias("term"))
-    return found.groupBy("chunk", "term").agg(F.count("*").alias("times"))
+def rarer_chunks(docs: DataFrame, common: dict[str, set[bytes]]) -> DataFrame:
+    """``doc, lang, chunk``: the distinct chunks of each document, without the ``common`` ones of its language."""
+    left_out = docs.sparkSession.sparkContext.broadcast(common)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch, most_bytes=1 << 20):
+                texts = zip(*(part.column(c).to_pylist() for c in ("lang", "text")))
+                found = [set(_chunks(text)).difference(left_out.value.get(lang, ())) for lang, text in texts]
+                row = pa.array(np.repeat(np.arange(len(found)), [len(c) for c in found]))
+                chunks = pa.array([chunk for c in found for chunk in c], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc").take(row), part.column("lang").take(row), chunks], ["doc", "lang", "chunk"]
+                )
+
+    return _with_bytes(docs, "doc", "lang").mapInArrow(run, "doc long, lang string, chunk binary")
 
 
 def frequent_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """``lang, source, term, n``: occurrences of the terms that ``least`` documents of the language hold."""
-    totals = stored(
-        chunk_counts(docs).groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.count("*").alias("docs")),
-        "chunk-totals",
-    )
-    terms = stored(chunk_terms(totals), "chunk-terms")
-    per_source = stored(
-        totals.join(terms, "chunk").groupBy("lang", "source", "term").agg(
-            F.sum(F.col("n") * F.col("times")).alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most")
-        ),
-        "term-totals",
+    """``lang, term, found``: the terms in ``least`` documents of the language, with occurrences by source.
+
+    ``docs`` has ``doc, lang, source, text``, and ``doc`` tells its rows apart.
+    """
+    placed = chunk_totals(docs).repartition("chunk")
+    added = placed.groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    terms = F.array_remove(F.split(F.col("chunk").cast("string"), "[.]+"), "")
+    chunks = stored(
+        added.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs")).alias("counts"))
+        .withColumn("terms", terms).filter("size(terms) > 0"),
+        "chunks",
     )
+    counts = chunks.select("chunk", "terms", F.inline("counts"))
+    per_source = counts.select("lang", "source", "n", "docs", F.explode("terms").alias("term")).groupBy(
+        "lang", "source", "term"
+    ).agg(F.sum("n").alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most"))
     # A document has one source, so bounds per source add up.
-    bounds = per_source.groupBy("lang", "term").agg(F.sum("least").alias("least"), F.sum("most").alias("most"))
-    bounds = stored(bounds.filter(F.col("most") >= least), "term-bounds")
-    open_terms = bounds.filter(F.col("least") < least).select("lang", "term")
+    per_term = per_source.groupBy("lang", "term").agg(
+        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("found"),
+        F.sum("least").alias("least"), F.sum("most").alias("most"),
+    )
+    per_term = stored(per_term.filter(F.col("most") >= least), "terms")
+    settled = F.col("least") >= least
 
-    in_question = totals.select("lang", "chunk").distinct().join(terms.drop("times"), "chunk").join(open_terms, ["lang", "term"])
+    in_question = counts.select("lang", "chunk", F.explode("terms").alias("term")).distinct().join(
+        per_term.filter(~settled).select("lang", "term"), ["lang", "term"]
+    )
     in_question = stored(in_question, "chunks-in-question")
-    # A chunk in as many documents settles its terms itself; the commonest need not travel.
-    common = totals.filter(F.octet_length("chunk") <= COMMON_BYTES).groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
-    common = common.filter(F.col("docs") >= least).orderBy(F.desc("docs"), "lang", "chunk").limit(COMMON_CHUNKS)
-    pairs = chunk_counts(docs).join(F.broadcast(common.select("lang", "chunk")), ["lang", "chunk"], "left_anti")
-    told_apart = pairs.join(in_question, ["lang", "chunk"]).select("lang", "term", "doc").distinct()
+    # A chunk in enough documents of a language settles its terms there by itself.
+    common = counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
+    common = common.filter((F.col("docs") >= least) & (F.octet_length("chunk") <= COMMON_BYTES))
+    commonest = defaultdict(set)
+    for row in common.orderBy(F.desc("docs"), "lang", "chunk").limit(COMMON_CHUNKS).collect():
+        commonest[row["lang"]].add(bytes(row["chunk"]))
+    told_apart = rarer_chunks(docs, dict(commonest)).join(in_question, ["lang", "chunk"]).select("lang", "term", "doc").distinct()
     confirmed = told_apart.groupBy("lang", "term").agg(F.count("*").alias("docs")).filter(F.col("docs") >= least)
-    kept = bounds.filter(F.col("least") >= least).select("lang", "term").union(confirmed.select("lang", "term"))
-    return per_source.join(kept, ["lang", "term"]).select("lang", "source", "term", "n")
+    kept = per_term.filter(~settled).join(confirmed, ["lang", "term"], "left_semi").union(per_term.filter(settled))
+    return kept.select("lang", "term", "found")
 
 
 def _share(n: str, total: str) -> str:
@@ -121,20 +165,19 @@ def compare_sources(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("doc"),
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")),
     )
-    counts = stored(frequent_terms(named), "frequent-terms")
+    by_term = stored(frequent_terms(named), "frequent-terms")
+    counts = by_term.select("lang", "term", F.explode("found").alias("source", "n"))
     source_totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = named.select("lang", "source").distinct().join(source_totals, ["lang", "source"], "left").fillna(0, ["total"])
-    n_terms = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"))
+    n_terms = by_term.groupBy("lang").agg(F.count("*").alias("n_terms"))
     languages = sources.groupBy("lang").agg(
         F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"), F.sum("total").alias("lang_total")
     )
     languages = stored(languages.join(n_terms, "lang", "left").fillna(0, ["n_terms"]), "languages")
 
     # One row per term, with the count and share of every source of its language.
-    by_term = counts.groupBy("lang", "term").agg(
-        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("found"), F.sum("n").alias("lang_n")
-    )
-    shares = by_term.join(languages, "lang").select(
+    lang_n = F.expr("aggregate(map_values(found), 0L, (a, b) -> a + b)")
+    shares = by_term.withColumn("lang_n", lang_n).join(languages, "lang").select(
         "lang", "term", F.expr(_share("lang_n", "lang_total")).alias("lang_share"),
         F.expr(
             "transform(sources, s -> named_struct('source', s.source, 'n', found[s.source], 'share', "
