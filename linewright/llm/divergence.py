@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ LISTED_TERMS = 50
 SMOOTHING = 5
 #: Common chunks that the second pass leaves out at once: a list of 6.4 MB of text at most.
 COMMON_CHUNKS, COMMON_BYTES = 100_000, 64
+#: Bits that tell the second pass which other chunks to look at: 8 MB however many there are.
+MARKED_BITS = 1 << 26
 #: Distinct chunks that a task adds up before it hands them on.
 HELD_CHUNKS = 400_000
 
@@ -54,24 +57,24 @@ def _with_bytes(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def chunk_totals(docs: DataFrame) -> DataFrame:
-    """``chunk, lang, source, n, docs``: occurrences and documents of each chunk, one task's share a row."""
+    """``chunk, origin, n, docs``: occurrences and documents of each chunk, one task's share a row."""
 
     def rows(held: dict) -> pa.RecordBatch:
         columns = [
             pa.array([chunk for n, _ in held.values() for chunk in n], pa.binary()),
-            *(pa.array([group[i] for group, (n, _) in held.items() for _ in range(len(n))], pa.string()) for i in (0, 1)),
+            pa.array(np.repeat(np.array(list(held), np.int64), [len(n) for n, _ in held.values()])),
             pa.array([count for n, _ in held.values() for count in n.values()], pa.int64()),
             pa.array([docs[chunk] for n, docs in held.values() for chunk in n], pa.int64()),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["chunk", "lang", "source", "n", "docs"])
+        return pa.RecordBatch.from_arrays(columns, ["chunk", "origin", "n", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = defaultdict(lambda: (Counter(), Counter()))
         for batch in batches:
             for part in text_parts(batch, most_bytes=1 << 20):
-                for lang, source, text in zip(*(part.column(c).to_pylist() for c in ("lang", "source", "text"))):
+                for origin, text in zip(part.column("origin").to_pylist(), part.column("text").to_pylist()):
                     chunks = _chunks(text)
-                    n, documents = held[lang, source]
+                    n, documents = held[origin]
                     n.update(chunks)
                     documents.update(set(chunks))
                 if sum(len(n) for n, _ in held.values()) >= HELD_CHUNKS:
@@ -79,18 +82,35 @@ def chunk_totals(docs: DataFrame) -> DataFrame:
                     held.clear()
         yield rows(held)
 
-    return _with_bytes(docs, "lang", "source").mapInArrow(run, "chunk binary, lang string, source string, n long, docs long")
+    return _with_bytes(docs, "origin").mapInArrow(run, "chunk binary, origin long, n long, docs long")
 
 
-def rarer_chunks(docs: DataFrame, common: dict[str, set[bytes]]) -> DataFrame:
-    """``doc, lang, chunk``: the distinct chunks of each document, without the ``common`` ones of its language."""
-    left_out = docs.sparkSession.sparkContext.broadcast(common)
+def marked_bits(chunks: DataFrame) -> bytes:
+    """A set of bits in which the bit of every ``chunk`` is 1; see ``marked_chunks``."""
+    bit = chunks.select((F.crc32("chunk") % MARKED_BITS + 1).alias("bit"))
+    pieces = bit.groupBy(F.bitmap_bucket_number("bit").alias("i")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    bits = bytearray(MARKED_BITS // 8)
+    for row in pieces.collect():
+        start = (row["i"] - 1) * len(row["bits"])
+        bits[start : start + len(row["bits"])] = row["bits"]
+    return bytes(bits)
+
+
+def marked_chunks(docs: DataFrame, common: dict[str, set[bytes]], bits: bytes) -> DataFrame:
+    """``doc, lang, chunk``: the distinct chunks of each document whose bit is set, and few others.
+
+    The ``common`` ones of the document's language are left out.
+    """
+    context = docs.sparkSession.sparkContext
+    left_out, marked = context.broadcast(common), context.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, most = marked.value, MARKED_BITS
         for batch in batches:
             for part in text_parts(batch, most_bytes=1 << 20):
                 texts = zip(*(part.column(c).to_pylist() for c in ("lang", "text")))
                 found = [set(_chunks(text)).difference(left_out.value.get(lang, ())) for lang, text in texts]
+                found = [[c for c in own if bits[(at := crc32(c) % most) >> 3] >> (at & 7) & 1] for own in found]
                 row = pa.array(np.repeat(np.arange(len(found)), [len(c) for c in found]))
                 chunks = pa.array([chunk for c in found for chunk in c], pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -105,15 +125,18 @@ def frequent_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
 
     ``docs`` has ``doc, lang, source, text``, and ``doc`` tells its rows apart.
     """
+    # Chunks are counted under one number for language and source.
+    docs = docs.withColumn("origin", F.xxhash64("lang", "source"))
+    origins = stored(docs.select("origin", "lang", "source").distinct(), "origins")
     placed = chunk_totals(docs).repartition("chunk")
-    added = placed.groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    added = placed.groupBy("chunk", "origin").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     terms = F.array_remove(F.split(F.col("chunk").cast("string"), "[.]+"), "")
     chunks = stored(
-        added.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs")).alias("counts"))
+        added.groupBy("chunk").agg(F.collect_list(F.struct("origin", "n", "docs")).alias("counts"))
         .withColumn("terms", terms).filter("size(terms) > 0"),
         "chunks",
     )
-    counts = chunks.select("chunk", "terms", F.inline("counts"))
+    counts = chunks.select("chunk", "terms", F.inline("counts")).join(origins, "origin")
     per_source = counts.select("lang", "source", "n", "docs", F.explode("terms").alias("term")).groupBy(
         "lang", "source", "term"
     ).agg(F.sum("n").alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most"))
@@ -135,7 +158,8 @@ def frequent_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     commonest = defaultdict(set)
     for row in common.orderBy(F.desc("docs"), "lang", "chunk").limit(COMMON_CHUNKS).collect():
         commonest[row["lang"]].add(bytes(row["chunk"]))
-    told_apart = rarer_chunks(docs, dict(commonest)).join(in_question, ["lang", "chunk"]).select("lang", "term", "doc").distinct()
+    looked_at = marked_chunks(docs, dict(commonest), marked_bits(in_question))
+    told_apart = looked_at.join(in_question, ["lang", "chunk"]).select("lang", "term", "doc").distinct()
     confirmed = told_apart.groupBy("lang", "term").agg(F.count("*").alias("docs")).filter(F.col("docs") >= least)
     kept = per_term.filter(~settled).join(confirmed, ["lang", "term"], "left_semi").union(per_term.filter(settled))
     return kept.select("lang", "term", "found")
