@@ -21,6 +21,7 @@ from linewright.llm import (
     mixing,
     near_duplicates,
     pages,
+    repeated_passages,
     sharding,
 )
 
@@ -93,3 +94,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distances between the sources of each language of ``documents``, and each source's own terms."""
     return divergence.compare_sources(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every text of ``documents`` without the passages that earlier ones hold."""
+    return repeated_passages.summarise_repeats(_table(spark, tables_dir, "documents"))
