@@ -36,6 +36,7 @@ SHARD_BYTES, BUCKET_BYTES = 12 << 20, 2 << 20
 #: Ends each string of a transform; never part of UTF-8.
 _END = 0xFF
 _LAST = np.iinfo(np.int64).max
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _NO_ANCHOR = np.uint64(2**64 - 1)
 #: Keeps the first 0 to 8 bytes of a word.
 _FIRST_BYTES = np.array([0, *(2**64 - 2 ** (64 - 8 * i) for i in range(1, 9))], np.uint64)
@@ -80,9 +81,11 @@ class _Shard:
         words, found, block = _words(self.raw), [], 1 << 17
         for start in range(0, len(self.raw) - SPAN + 1, block):
             n = min(block, len(self.raw) - SPAN + 1 - start) + PLACES - 1
-            low = mix(words[start : start + n].astype(np.uint64))
-            low = mix(low + words[start + 8 : start + 8 + n])
-            low = mix(low + words[start + GRAM - 8 : start + GRAM - 8 + n])
+            low = np.zeros(n, np.uint64)
+            for i in (0, 8, GRAM - 8):
+                low += words[start + i : start + i + n]
+                low *= _SPREAD
+                low ^= low >> np.uint64(32)
             width = 1
             while width < PLACES:
                 step = min(width, PLACES - width)
@@ -156,29 +159,21 @@ def _first_equal(raw: np.ndarray, place: np.ndarray, length: np.ndarray) -> np.n
 def sort_suffixes(text: np.ndarray, left: np.ndarray, group: np.ndarray) -> np.ndarray:
     """The places of ``text`` ordered by group, then by the ``left`` bytes from there, then by place.
 
-    ``group`` counts from 0 to less than 65,536.
+    There are 65,536 places at most.  A sort compares the next 4 bytes of those that agree so far.
     """
-    words = _words(np.append(text, np.zeros(7, np.uint8)))
-
-    def next_word(place: np.ndarray, depth: int) -> np.ndarray:
-        # Only places with bytes left at that depth are asked for.
-        return words[place + depth].astype(np.uint64) & _FIRST_BYTES[np.minimum(left[place] - depth, 8)]
-
-    key = group.astype(np.uint64) << np.uint64(48) | next_word(np.arange(len(text)), 0) >> np.uint64(16)
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    is_new, depth = np.append(True, key[1:] != key[:-1]), 6
-    while True:
-        alone = is_new & np.append(is_new[1:], True)
-        at = np.flatnonzero(~alone & (left[order] > depth))
-        if not len(at):
-            return order
-        place = order[at]
-        word = next_word(place, depth)
-        moved = np.lexsort((place, word, np.cumsum(is_new)[at]))
-        order[at], word = place[moved], word[moved]
-        is_new[at[1:]] |= word[1:] != word[:-1]
-        depth += 8
+    words = np.ndarray(len(text), ">u4", np.append(text, np.zeros(3, np.uint8)), strides=(1,))
+    at = place = np.arange(len(text))
+    low, order, block, depth = np.uint64(16), np.empty_like(at), group, 0
+    while len(at):
+        word = words[place + depth].astype(np.uint64) & _FIRST_BYTES[np.minimum(left[place] - depth, 4)] >> np.uint64(32)
+        key = np.sort((block.astype(np.uint64) << np.uint64(32) | word) << low | place.astype(np.uint64))
+        place, key = (key & np.uint64(0xFFFF)).astype(np.int64), key >> low
+        order[at] = place
+        is_new = np.append(True, key[1:] != key[:-1])
+        depth += 4
+        tied = ~(is_new & np.append(is_new[1:], True)) & (left[place] > depth)
+        at, place, block = at[tied], place[tied], (np.cumsum(is_new) - 1)[tied]
+    return order
 
 
 def _transforms(shard: int, raw: np.ndarray, bucket: np.ndarray, place: np.ndarray, spans: np.ndarray, doc: np.ndarray) -> pa.Table:
@@ -228,8 +223,8 @@ def _cut_strings(shard: int, docs: pa.Table, shared: pa.Table, buckets: int) ->
     bucket = (anchor % np.uint64(buckets)).astype(np.int64)
     sent = np.flatnonzero(~is_copy)
     sent = sent[np.argsort(bucket[sent], kind="stable")]
-    # About two million bytes at a time; a bucket may come in two parts.
-    part = np.cumsum(spans[sent] + SPAN) >> 21
+    # As many as can be sorted at once; a large bucket comes in several parts.
+    part = np.cumsum(spans[sent] + SPAN) // 65_000
     for rows in np.split(sent, np.flatnonzero(np.diff(part)) + 1):
         if len(rows):
             made.append(_transforms(shard, held.raw, bucket[rows], place[rows], spans[rows], doc[rows]))
