@@ -40,7 +40,7 @@ _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _NO_ANCHOR = np.uint64(2**64 - 1)
 #: Keeps the first 0 to 8 bytes of a word.
 _FIRST_BYTES = np.array([0, *(2**64 - 2 ** (64 - 8 * i) for i in range(1, 9))], np.uint64)
-_PIECE = "bucket long, shard long, bwt binary, first array<int>, doc array<long>, place array<long>, spans array<int>"
+_PIECE = "bucket long, shard long, bwt binary, first array<int>, doc array<long>, place array<long>, spans array<tinyint>"
 
 
 def _words(raw: np.ndarray) -> np.ndarray:
@@ -105,8 +105,15 @@ class _Shard:
         return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def _bucket(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    return (anchor >> np.uint64(32)).astype(np.int64) % buckets
+
+
 def _tell_anchors(shard: int, docs: pa.Table, buckets: int) -> pa.Table:
-    """The distinct anchors of the shard by bucket; one that several of its documents have comes twice."""
+    """The distinct anchors of the shard by bucket; one that several of its documents have comes twice.
+
+    A bucket needs 32 bits of an anchor: two that agree by chance only add strings to compare.
+    """
     held = _Shard(docs)
     anchor, place, _ = held.strings()
     order = np.argsort(anchor, kind="stable")
@@ -114,9 +121,9 @@ def _tell_anchors(shard: int, docs: pa.Table, buckets: int) -> pa.Table:
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else order
     last = np.append(first[1:], len(anchor)) - 1 if len(anchor) else order
     told = np.repeat(anchor[first], 1 + (row[first] != row[last]))
-    bucket = (told % np.uint64(buckets)).astype(np.int64)
+    bucket = _bucket(told, buckets)
     order = np.argsort(bucket, kind="stable")
-    bucket, told = bucket[order], told[order].view(np.int64)
+    bucket, told = bucket[order], told[order].astype(np.uint32).view(np.int32)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     columns = [pa.array(bucket[starts]), pa.array(np.full(len(starts), shard)), _lists(told, starts)]
     return pa.Table.from_arrays(columns, ["bucket", "shard", "anchors"])
@@ -133,7 +140,8 @@ def _shared_anchors(told: pa.Table) -> pa.Table:
     is_shared[order] = as_next | np.append(False, as_next[:-1])
     piece, anchors = piece[is_shared], anchors[is_shared]
     starts = np.flatnonzero(np.diff(piece, prepend=-1))
-    return pa.Table.from_arrays([told.column("shard").take(pa.array(piece[starts])), _lists(anchors, starts)], ["shard", "anchors"])
+    told = told.select(["bucket", "shard"]).take(pa.array(piece[starts]))
+    return told.append_column("anchors", _lists(anchors, starts))
 
 
 def _first_equal(raw: np.ndarray, place: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -199,7 +207,7 @@ def _transforms(shard: int, raw: np.ndarray, bucket: np.ndarray, place: np.ndarr
         pa.array(np.full(len(first_string), shard)),
         pa.Array.from_buffers(pa.binary(), len(first_string), [None, offsets, pa.py_buffer(text[order - 1])]),
         _lists((rank[starts] - first_row[group]).astype(np.int32), first_string),
-        *(_lists(values, first_string) for values in (doc, place, spans.astype(np.int32))),
+        *(_lists(values, first_string) for values in (doc, place, spans.astype(np.int8))),
     ]
     return pa.Table.from_arrays(columns, ["bucket", "shard", "bwt", "first", "doc", "place", "spans"])
 
@@ -208,8 +216,13 @@ def _cut_strings(shard: int, docs: pa.Table, shared: pa.Table, buckets: int) ->
     """Transforms of the strings whose anchors are shared, and the copies found in the shard itself."""
     held = _Shard(docs)
     anchor, place, spans = held.strings()
-    known = np.isin(anchor, _flat(shared, "anchors").view(np.uint64)) if shared.num_rows else np.zeros(len(anchor), bool)
-    anchor, place, spans = anchor[known], place[known], spans[known]
+    bucket = _bucket(anchor, buckets)
+    known = np.zeros(len(anchor), bool)
+    if shared.num_rows:
+        size = shared.column("anchors").combine_chunks().value_lengths().to_numpy()
+        told = np.repeat(shared.column("bucket").to_numpy(), size) << 32 | _flat(shared, "anchors").view(np.uint32)
+        known = np.isin(bucket << 32 | anchor.astype(np.uint32), told)
+    bucket, place, spans = bucket[known], place[known], spans[known]
     doc = held.ids[held.row(place)] if len(place) else place
     first = _first_equal(held.raw, place, spans + SPAN - 1)
     is_copy = doc[first] < doc
@@ -217,10 +230,9 @@ def _cut_strings(shard: int, docs: pa.Table, shared: pa.Table, buckets: int) ->
     nothing = pa.array([[]], pa.list_(pa.int64()))
     made = [pa.Table.from_arrays(
         [pa.array([-1 - shard]), pa.array([shard]), pa.array([b""]), nothing.cast(pa.list_(pa.int32())), nothing,
-         _lists(place[is_copy], np.zeros(1, int)), _lists(spans[is_copy].astype(np.int32), np.zeros(1, int))],
+         _lists(place[is_copy], np.zeros(1, int)), _lists(spans[is_copy].astype(np.int8), np.zeros(1, int))],
         ["bucket", "shard", "bwt", "first", "doc", "place", "spans"],
     )]
-    bucket = (anchor % np.uint64(buckets)).astype(np.int64)
     sent = np.flatnonzero(~is_copy)
     sent = sent[np.argsort(bucket[sent], kind="stable")]
     # As many as can be sorted at once; a large bucket comes in several parts.
@@ -341,9 +353,9 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES, bu
     by_shard = texts.groupBy("shard")
 
     told = by_shard.applyInArrow(
-        lambda key, rows: _tell_anchors(key[0].as_py(), rows, buckets), "bucket long, shard long, anchors array<long>"
+        lambda key, rows: _tell_anchors(key[0].as_py(), rows, buckets), "bucket long, shard long, anchors array<int>"
     )
-    shared = told.groupBy("bucket").applyInArrow(_shared_anchors, "shard long, anchors array<long>")
+    shared = told.groupBy("bucket").applyInArrow(_shared_anchors, "bucket long, shard long, anchors array<int>")
     pieces = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(
         lambda key, rows, anchors: _cut_strings(key[0].as_py(), rows, anchors, buckets), _PIECE
     )
