@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewright.operators import deliveries, joins, ordering, records, sketches, skew, words
+from linewright.operators import deliveries, joins, ordering, records, revisions, sketches, skew, words
 from linewright.session import new_output_dir, scratch_root, tune_for_skew
 from linewright.sinks.text import write_quarantine, write_tsv
 from linewright.sources.tables import load_table, record_lines
@@ -157,6 +157,37 @@ def approx_distinct_price_ids(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketches.approx_distinct(prices, "id")
 
 
+def orphan_id_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For price ids that no name claims, the named ids one typing error away."""
+    return joins.orphan_id_candidates(tagged_records(spark, tables_dir))
+
+
+def price_quantiles_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated quartiles and 90th percentile of each named id's numeric prices."""
+    return joins.price_quantiles(tagged_records(spark, tables_dir))
+
+
+# Corrected files -----------------------------------------------------------
+
+
+def _lines_with_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = record_lines(spark, tables_dir)
+    return records.union_inputs(tables | {"corrected_lines": load_table(spark, tables_dir, "corrected_lines")})
+
+
+def name_in_force_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each price with the name its id had when the price landed; later renames change nothing."""
+    identity = ["source", "line_id"]
+    keep = ["landed_at", "path", "byte_offset", *identity]
+    recs = records.tag_records(_lines_with_corrections(spark, tables_dir), keep=keep)
+    return revisions.names_in_force(recs, _salts(spark, recs), identity)
+
+
+def delivery_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that a later delivery of a name or price file holds more or less often than the one before."""
+    return revisions.delivery_changes(_lines_with_corrections(spark, tables_dir))
+
+
 # Pair lines ----------------------------------------------------------------
 
 
@@ -211,7 +242,7 @@ def pair_key_frequency_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_pair_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count-min estimates of lines per pair key; never below the true count."""
+    """Lines per pair key, counted with partial aggregation; never below the true count."""
     return sketches.key_counts(parse_pairs(spark, tables_dir), "key")
 
 
@@ -257,7 +288,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
-    """Approximate top-``k`` tokens from mergeable Misra-Gries summaries, in one pass."""
+    """The ``k`` most frequent tokens, from a sketch of bounded size."""
     return sketches.heavy_hitters(tokenize(spark, tables_dir), "word", k)
 
 
