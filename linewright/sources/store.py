@@ -204,6 +204,16 @@ def faults_only(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("fault").isNotNull()).select("path", "fault")
 
 
+def mixed_data_files(files: DataFrame) -> DataFrame:
+    """The text files of a mixed folder: no ``_temporary`` folders, names starting with ``_`` or indexes."""
+    return files.where(
+        ~in_temporary()
+        & ~file_name().startswith("_")
+        & ~F.col("path").endswith(".index")
+        & ~F.col("path").endswith(".index.tmp")
+    )
+
+
 def read_mixed(files: DataFrame, ignore_non_lzo: bool = False) -> DataFrame:
     """Lines of a folder mixing lzop, gzip and plain files, each decoded by its name.
 
@@ -211,13 +221,7 @@ def read_mixed(files: DataFrame, ignore_non_lzo: bool = False) -> DataFrame:
     unreadable files give no rows.  With ``ignore_non_lzo`` only lzop files
     are read.
     """
-    name = file_name()
-    data = files.where(
-        ~in_temporary()
-        & ~name.startswith("_")
-        & ~F.col("path").endswith(".index")
-        & ~F.col("path").endswith(".index.tmp")
-    )
+    data = mixed_data_files(files)
     if ignore_non_lzo:
         data = data.where(F.col("path").endswith(".lzo"))
     # One scan: each file's content is read once and decoded by its name.
