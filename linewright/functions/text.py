@@ -23,6 +23,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def tokens_of(text: str | Column) -> Column:
+    """Array of the tokens of a text, in order."""
+    return F.filter(F.split(_col(text), TOKEN_DELIMITERS, -1), lambda token: token != "")
+
+
 def two_fields(line: str | Column, sep: str) -> tuple[Column, Column, Column]:
     """``(ok, first, second)`` of a line split at ``sep`` with trailing empty fields dropped.
 

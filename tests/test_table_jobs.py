@@ -8,7 +8,7 @@ import random
 
 from line_helpers import as_multiset, data_dir, duck
 from linewright.formats.lines import split_lines
-from linewright.plans import sql, table_jobs
+from linewright.plans import search_jobs, sql, table_jobs
 from linewright.sources.tables import load_table
 from test_lzop_format import lzop_file
 
@@ -37,6 +37,19 @@ def test_looking_up_a_word_filters_the_stored_index(spark, scratch):
     assert f"EqualTo(word,{word})" in plan
 
 
+def test_one_phrase_reads_part_of_the_index(spark, scratch):
+    # Made-up lines: overlaps, odd white space, a place delivered twice with different lines.
+    lines = [(1, "p", 0, "a a  a b"), (2, "p", 9, "b\ta a"), (3, "q", 0, "a b a"), (4, "q", 0, "a b a b"), (5, "q", 8, "")]
+    df = spark.createDataFrame(lines, "line_id long, path string, byte_offset long, line string")
+    index = search_jobs.store_token_positions(df, os.path.join(scratch, "index"))
+    found = lambda phrase: sorted(map(tuple, search_jobs.find_phrase(index, phrase).collect()))
+    assert found(" a  a ") == [("p", 0, 2), ("p", 9, 1)]
+    assert found("a b") == [("p", 0, 1), ("q", 0, 2)] and found("b") == [("p", 0, 1), ("p", 9, 1), ("q", 0, 2)]
+    assert found("a c") == found(" ") == found("b b") == []
+    plan = search_jobs.find_phrase(index, "a b")._jdf.queryExecution().executedPlan().toString()
+    assert "In(word, [a,b])" in plan
+
+
 def _files(spark, files):
     rows = [(p, len(c), T0, c) for p, c in files]
     return spark.createDataFrame(rows, "path string, size long, modified_at timestamp, content binary")
