@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from linewright.operators import joins, ordering, records, words
+from linewright.operators import joins, ordering, records, typos, words
 
 
 def lines_df(spark, lines, source="in"):
@@ -226,3 +228,41 @@ def test_group_reports_against_brute_force(spark):
     assert orphans == {("4", 2)}
     per_id = {r.id: (r.n_name_records, r.n_price_records, r.joined_rows) for r in joins.join_rows_per_id(recs).collect()}
     assert per_id == {"1": (2, 2, 4), "2": (2, 2, 4), "5": (1, 2, 2), "9": (1, 300, 300)}
+
+
+def test_price_quantiles_are_prices_of_about_that_rank(spark):
+    # Made-up prices: a hot id, small groups, ties, a price too large for a double, and text that is no number.
+    rng = random.Random(8)
+    prices = {"hot": [rng.randint(1, 40_000) for _ in range(30_000)], "tied": [5] * 70 + [6] * 30, "big": ["9" * 400, 1]}
+    prices |= {f"n{n}": [rng.randint(1, 50) for _ in range(n)] for n in range(1, 12)}
+    lines = [f"{i} {p}" for i, ps in prices.items() for p in ps] + ["odd 5", "n3 1.5", "n3 x", "none free"]
+    lines += ["name hot", "name hot"] + [f"name {i}" for i in [*prices, "none"] if i != "hot"]
+    # An id of letters would make its line a name, so ids get a digit first.
+    lines = ["0" + line if not line.startswith("name ") else line.replace(" ", " 0") for line in lines]
+    got = joins.price_quantiles(records.tag_records(lines_df(spark, lines).repartition(7))).collect()
+    assert {r.id[1:]: r.n_prices for r in got} == {i: len(ps) for i, ps in prices.items()}
+    for row in got:
+        values = [float(p) for p in prices[row.id[1:]]]
+        for q, at in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75), (0.9, row.p90)):
+            assert at in values
+            assert sum(v < at for v in values) <= (q + 0.01) * len(values)
+            assert sum(v <= at for v in values) >= (q - 0.01) * len(values)
+
+
+def test_ids_one_edit_apart(spark):
+    # Made-up ids, every one of up to four characters from a small alphabet, some beyond the first plane.
+    rng = random.Random(9)
+    ids = ["".join(rng.choice("12é𝟙") for _ in range(rng.randint(0, 4))) for _ in range(400)]
+    ids = sorted({*ids, "", "7" * 3000, "7" * 2999, "7" * 2998 + "8"})
+    left, right = ids[::2], ids[1::2]
+
+    def edits(text):
+        for i in range(len(text) + 1):
+            yield text[:i] + text[i + 1 :]
+            for c in "12é𝟙78":
+                yield text[:i] + c + text[i:]
+                yield text[:i] + c + text[i + 1 :]
+
+    df = lambda values: spark.createDataFrame([(v,) for v in values], "id string")
+    got = typos.one_edit_apart(df(left), df(right)).collect()
+    assert sorted(map(tuple, got)) == sorted({(a, b) for a in left for b in set(edits(a)) - {a} if b in right})

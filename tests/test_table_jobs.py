@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 import random
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
 
 from line_helpers import as_multiset, data_dir, duck
 from linewright.formats.lines import split_lines
@@ -29,6 +33,24 @@ def test_price_list_is_the_same_for_any_order_of_merges(spark, scratch):
     assert as_multiset(got.collect()) == as_multiset(want) and want
 
 
+def test_corrected_join_is_the_same_for_any_order_of_deliveries(spark, scratch):
+    tables = data_dir("odd")
+    names = ("name_lines", "price_lines", "corrected_lines")
+    lines = functools.reduce(DataFrame.unionByName, [load_table(spark, tables, name) for name in names])
+    deliveries = defaultdict(list)
+    for row in lines.collect():
+        deliveries[row.path, row.landed_at].append(row)
+    order = sorted(deliveries)
+    random.Random(6).shuffle(order)
+    third = len(order) // 3
+    # The middle part is taken in twice, as after a repeated delivery.
+    for part in (order[:third], order[third : 2 * third], order[2 * third :], order[third : 2 * third]):
+        rows = [row for key in part for row in deliveries[key]]
+        table_jobs.take_in_deliveries(spark.createDataFrame(rows, lines.schema), scratch)
+    want = duck(tables).execute(sql.load("corrected_join")).fetchall()
+    assert as_multiset(table_jobs.corrected_join(spark, scratch).collect()) == as_multiset(want) and want
+
+
 def test_looking_up_a_word_filters_the_stored_index(spark, scratch):
     out = os.path.join(scratch, "index")
     found = table_jobs.word_location_index_job(spark, data_dir("sf0.001"), out)
@@ -61,7 +83,7 @@ def test_loading_a_day_again_replaces_only_that_day(spark, scratch):
     second = lzop_file(b"c\t3\n", 50)
     table = os.path.join(scratch, "table")
     table_jobs.load_days(_files(spark, [
-        ("/p/dt=2026-03-01/x.lzo", first), ("/p/dt=2026-03-02/y.lzo", second), ("/p/none.lzo", second),
+        ("/p/dt=2026-03-01/x.lzo", first), ("/p/dt=2026-03-02/y.lzo", second), ("/p/none.lzo", second), ("/p/dt=/n.lzo", second),
         ("/p/dt=2026-03-02/_z.lzo", second), ("/p/dt=2026-03-02/cut.lzo", second[:-6]),
         ("/p/_temporary/dt=2026-03-02/t.lzo", second)]), table)
 
@@ -69,7 +91,7 @@ def test_loading_a_day_again_replaces_only_that_day(spark, scratch):
         return sorted(map(tuple, table_jobs.daily_table(spark, table).collect()), key=repr)
 
     whole = [("2026-03-01", "a", "1"), ("2026-03-01", "b", "2"), ("2026-03-01", "b", "2"),
-             ("2026-03-02", "c", "3"), (None, "c", "3")]
+             ("2026-03-02", "c", "3"), (None, "c", "3"), ("", "c", "3")]
     assert now() == sorted(whole, key=repr)
     rejected = spark.read.parquet(os.path.join(table, "rejected")).collect()
     assert [(r.path, r.line) for r in rejected] == [("/p/dt=2026-03-01/x.lzo", "prose")]
