@@ -29,9 +29,11 @@ from linewright.session import ship_package
 from linewright.llm.batches import text_parts
 from linewright.llm.storage import stored
 
+# A quote opens a value only after "=".  What the end of the page cuts off is markup too, so
+# no part of a page is looked through twice.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>",
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^>])*+)(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -44,6 +46,8 @@ _INLINE = {
 }
 _CLOSES_P = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "div", "ul", "ol", "table", "section", "article", "blockquote", "pre",
              "footer", "header", "nav", "aside", "form", "main"}
+# These end where the next one of their kind begins.
+_ITEMS = {"li", "dt", "dd", "tr", "td", "th"}
 _MAIN = {"article", "main"}
 # These have one place in a page, whatever their names, which often differ by page.
 _UNNAMED = {"html", "body", *_MAIN}
@@ -53,6 +57,14 @@ _FURNITURE_NAMES = {
     "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+# Parts of longer names that say nothing of the content: "related-posts", but not "related-work".
+_NEUTRAL_NAMES = {
+    "area", "articles", "bar", "block", "bottom", "box", "btn", "button", "buttons", "container", "content", "form", "global",
+    "icons", "inner", "left", "links", "list", "main", "outer", "page", "panel", "posts", "primary", "right", "section", "site",
+    "slot", "stories", "thread", "top", "unit", "wrap", "wrapper",
+}
+#: Elements inside each other, at most; deeper ones are taken as neighbours.
+_DEEPEST = 200
 
 
 class Block(NamedTuple):
@@ -75,6 +87,11 @@ class Element(NamedTuple):
     content: int
 
 
+def _names_furniture(name: str) -> bool:
+    parts = {part for part in re.split(r"[_\d-]+", name.lower()) if part}
+    return bool(parts & _FURNITURE_NAMES) and parts <= _FURNITURE_NAMES | _NEUTRAL_NAMES
+
+
 class _Open:
     def __init__(self, tag: str, attributes: str, parent: _Open | None) -> None:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
@@ -83,7 +100,7 @@ class _Open:
         self.tag, self.path = tag, f"{parent.path if parent else ''}/{'.'.join([tag, *kept])}"
         self.main = (parent.main if parent else "") or (self.path if tag in _MAIN else "")
         self.furniture = bool((parent and parent.furniture) or tag in _FURNITURE or (tag == "header" and not self.main))
-        named = tag == "form" or (tag not in ("html", "body") and set(re.split(r"[\s_-]+", names.lower())) & _FURNITURE_NAMES)
+        named = tag == "form" or (tag not in ("html", "body") and any(map(_names_furniture, names.split())))
         self.marks = (parent.marks if parent else ()) + ((len(self.path),) if named else ())
 
 
@@ -118,7 +135,9 @@ def page_blocks(page: str) -> list[Block]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p"), None)
             if depth:
                 del stack[depth:]
-        if tag not in _INLINE:
+        if tag in _ITEMS and stack[-1].tag == tag:
+            del stack[-1]
+        if tag not in _INLINE and len(stack) < _DEEPEST:
             stack.append(_Open(tag, mark[4], stack[-1]))
     end_block()
     return blocks
@@ -143,13 +162,19 @@ def _is_furniture(block: Block, slot: str) -> bool:
 
 def page_elements(blocks: list[Block]) -> list[Element]:
     """The elements around the blocks of a page."""
-    found: dict[str, Element] = {}
+    # Blocks at one place are added up first, then once for each element around them.
+    places: dict[tuple, list[int]] = {}
     for path, main, marks, text in blocks:
-        token, end = _token(path, text), len(path)
+        held = places.setdefault((path, main, marks), [0, 0])
+        held[0] += len(text)
+        held[1] += _token(path, text)
+    found: dict[str, Element] = {}
+    for (path, main, marks), (chars, content) in places.items():
+        end = len(path)
         while end > 0 and not (marks and marks[-1] > end):
             one = path[:end]
             old = found.get(one, Element(one, False, 0, 0, 0))
-            found[one] = Element(one, one == main, len(marks), old.chars + len(text), _sum([old.content, token]))
+            found[one] = Element(one, one == main, len(marks), old.chars + chars, _sum([old.content, content]))
             end = path.rfind("/", 0, end)
     return list(found.values())
 
@@ -170,6 +195,30 @@ def main_slot(elements: list[Element]) -> tuple[str, bool]:
     return max((e.path for e in inside if e.chars * 10 >= top * 7), key=lambda p: (len(p), p), default=""), False
 
 
+def _heading_level(path: str) -> int:
+    """1 to 6 for a heading, 7 for anything else."""
+    found = re.match(r"h([1-6])(?:[.]|\Z)", path.rsplit("/", 1)[-1])
+    return int(found[1]) if found else 7
+
+
+def _belongs_to_page(blocks: list[Block], varies: list[bool], i: int) -> bool:
+    """Whether a text that many pages of the host share is part of this page's own text.
+
+    It is if it stands among texts of its kind that vary, as a line of a list, or if it is a
+    heading over text that varies.
+    """
+    path, level = blocks[i].path, _heading_level(blocks[i].path)
+    if level == 7:
+        return any(v and b.path == path for b, v in zip(blocks, varies))
+    around = path.rsplit("/", 1)[0]
+    for b, v in zip(blocks[i + 1 :], varies[i + 1 :]):
+        if not _within(b.path, around) or _heading_level(b.path) <= level:
+            return False
+        if v:
+            return True
+    return False
+
+
 def page_text(page: str, fixed: set[int], slot: str) -> str:
     """The text of a page in its host's main ``slot``, without the ``fixed`` texts.
 
@@ -183,7 +232,9 @@ def page_text(page: str, fixed: set[int], slot: str) -> str:
         slot, inside = own, [b for b in blocks if _within(b.path, own)]
     elif not inside:
         slot, inside = own, blocks
-    return "\n".join(b.text for b in inside if not _is_furniture(b, slot) and _token(b.path, b.text) not in fixed)
+    inside = [b for b in inside if not _is_furniture(b, slot)]
+    varies = [_token(b.path, b.text) not in fixed for b in inside]
+    return "\n".join(b.text for i, b in enumerate(inside) if varies[i] or _belongs_to_page(inside, varies, i))
 
 
 def _read(pages: DataFrame) -> DataFrame:
@@ -260,8 +311,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     order, one per line; white space inside a block is one space; character references
     are decoded.  ``n_chars`` counts code points.
 
-    The text is that of the host's main slot without the fixed texts of the host's template,
-    wherever they stand.  A null or empty page has an empty text.  Pages without a URL or
+    The text is that of the host's main slot without the fixed texts of the host's template.
+    Fixed headings over text that varies stay, and so do fixed texts among varying ones of their kind.  A null or empty page has an empty text.  Pages without a URL or
     host form one host.  Repeated rows are returned as they come; other columns are ignored.
     Pages are read twice, so that only tokens are stored in between.
     """

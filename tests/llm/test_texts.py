@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from linewright.llm.backoff import score_documents
 from linewright.llm.bpe import FragmentEncoder, encode_documents
 from linewright.llm.jobs import document_scores
 from linewright.llm.languages import identify_languages, is_held_out, keep_identified, labelled_samples
-from linewright.llm.pages import extract_main_text
+from linewright.llm.pages import extract_main_text, page_text
 from line_helpers import data_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -146,3 +147,24 @@ def test_copies_of_a_page_keep_their_text(spark):
     copied, others = "copied " * 30 + "end", [f"{i} " + "word " * 30 + "end" for i in range(3)]
     pages = [(host, page.format(t, n)) for host in ("c.example", None) for n, t in enumerate([copied] * 6 + others)]
     assert texts_of(spark, pages) == ([copied] * 6 + others) * 2
+
+
+def test_no_text_of_an_article_is_lost(spark):
+    # Made-up recipes that share headings and a step, and a box that all of them show.
+    recipe = (
+        "<article><h1>Cake {0}</h1><div class=hint><h2>Join in</h2><p>Every week</p></div><h2>Ingredients</h2>"
+        "<ul><li>{0} eggs<li>salt</ul><h2>Method</h2><p>Take {0} bowls.</p><p>Serve warm.</p><h2>More</h2></article>"
+    )
+    got = texts_of(spark, [("cakes.example", recipe.format(i)) for i in range(5)])
+    assert got == [f"Cake {i}\nIngredients\n{i} eggs\nsalt\nMethod\nTake {i} bowls.\nServe warm." for i in range(5)]
+    quotes = "<p class=it's>Hello world</p><p title='a > b' lang = \"x>y\">It's second</p><p>third</p><a href='cut"
+    names = "<article><div class='related-work'>Earlier studies</div><div class='related-posts'>Read on</div><p>Text</p></article>"
+    assert texts_of(spark, [("a.example", quotes), ("b.example", names)]) == [
+        "Hello world\nIt's second\nthird", "Earlier studies\nText"]
+
+
+def test_broken_pages_take_no_longer():
+    for broken in ("<a b ", "<p>x", "<div>x", "<!x ", "<p a='", '<p a="b>', "<!--", "<title>"):
+        start = time.monotonic()
+        page_text("<p>Hello</p>" + broken * (1_000_000 // len(broken)), set(), "")
+        assert time.monotonic() - start < 20, broken
