@@ -22,6 +22,8 @@ from linewright.llm.shingles import mix, word_hashes
 
 #: Text bytes in a chunk, about; as many chunks' worth of n-grams fill a bucket.
 CHUNK_BYTES = 8 << 20
+#: The first 56 bits of its hash stand for an n-gram; the others are not worth sending.
+_HASH_BITS = np.uint64(2**64 - 2**8)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -38,9 +40,10 @@ class _Grams:
     """The n-grams that start at some words of a chunk: distinct hashes in order, with counts."""
 
     def __init__(self, hashes: np.ndarray, starts: np.ndarray, doc: np.ndarray) -> None:
-        order = np.argsort(hashes[starts], kind="stable")
+        hashes = hashes[starts] & _HASH_BITS
+        order = np.argsort(hashes, kind="stable")
         self.starts = starts[order]
-        ordered, doc = hashes[self.starts], doc[self.starts]
+        ordered, doc = hashes[order], doc[self.starts]
         is_new = np.append(True, ordered[1:] != ordered[:-1])[: len(order)]
         first = np.flatnonzero(is_new)
         self.found, self.counts = ordered[first], np.diff(first, append=len(order))
