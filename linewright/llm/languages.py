@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from linewright.session import ship_package
 from linewright.llm.batches import text_parts
 
 SEGMENT = 2048
+COLUMNS = 64
 GAP, UNKNOWN = 0, 1
 
 
@@ -49,18 +51,28 @@ def letters_of(text: str) -> np.ndarray:
 
 
 class SuffixAutomaton:
-    """All substrings of a text: from state 0, each has a path of transitions; -1 is none."""
+    """All substrings of a text of symbols below ``alphabet``: from state 0, each has a path of transitions.
 
-    def __init__(self, symbols: list[int], alphabet: int) -> None:
-        none = [-1] * alphabet
-        moves, link, length, last = [none[:]], [-1], [0], 0
-        for symbol in symbols:
+    The text's ``COLUMNS`` most frequent symbols have a column each in a table of transitions;
+    those of the others are kept as a sorted list.  So memory grows with the text, not with the
+    text times its letters, which writing with thousands of letters needs.
+    """
+
+    def __init__(self, text: np.ndarray, alphabet: int) -> None:
+        symbols, place, count = np.unique(text, return_inverse=True, return_counts=True)
+        # Symbols are numbered from 1 by falling frequency; 0 is any symbol that the text lacks.
+        number = np.argsort(np.argsort(-count, kind="stable")) + 1
+        self._number = np.zeros(alphabet, np.int32)
+        self._number[symbols] = number
+        moves: list[dict[int, int]] = [{}]
+        link, length, last = [-1], [0], 0
+        for symbol in number[place].tolist():
             new = len(moves)
-            moves.append(none[:])
+            moves.append({})
             link.append(0)
             length.append(length[last] + 1)
             state = last
-            while state >= 0 and moves[state][symbol] < 0:
+            while state >= 0 and symbol not in moves[state]:
                 moves[state][symbol] = new
                 state = link[state]
             if state >= 0:
@@ -69,28 +81,48 @@ class SuffixAutomaton:
                     link[new] = target
                 else:
                     copy = len(moves)
-                    moves.append(moves[target][:])
+                    moves.append(moves[target].copy())
                     link.append(link[target])
                     length.append(length[state] + 1)
                     link[target] = link[new] = copy
-                    while state >= 0 and moves[state][symbol] == target:
+                    while state >= 0 and moves[state].get(symbol) == target:
                         moves[state][symbol] = copy
                         state = link[state]
             last = new
-        self.moves = np.array(moves, np.int32)
+        start = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
+        symbol = np.fromiter(chain.from_iterable(moves), np.int64, len(start))
+        end = np.fromiter(chain.from_iterable(m.values() for m in moves), np.int32, len(start))
+        self._first = np.zeros(len(symbols) + 1, np.int32)
+        self._first[symbol[start == 0]] = end[start == 0]
+        self._width = min(len(symbols), COLUMNS) + 1
+        self._table = np.full(len(moves) * self._width, -1, np.int32)
+        common = symbol < self._width
+        self._table[start[common] * self._width + symbol[common]] = end[common]
+        rare = start[~common] * len(self._first) + symbol[~common]
+        order = np.argsort(rare)
+        self._rare, self._rare_end = rare[order], end[~common][order]
+
+    def _next(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The state that each symbol leads to, or -1."""
+        if not len(self._rare):
+            return self._table[state * self._width + symbols]
+        end = self._table[state * self._width + np.where(symbols < self._width, symbols, 0)]
+        at = np.flatnonzero(symbols >= self._width)
+        wanted = state[at].astype(np.int64) * len(self._first) + symbols[at]
+        found = np.minimum(np.searchsorted(self._rare, wanted), len(self._rare) - 1)
+        end[at] = np.where(self._rare[found] == wanted, self._rare_end[found], -1)
+        return end
 
     def phrases(self, segments: np.ndarray, active: np.ndarray) -> np.ndarray:
         """Phrases that end before each segment does; ``active`` has the segments as long as each step."""
-        alphabet = self.moves.shape[1]
-        moves, again = self.moves.ravel(), np.maximum(self.moves[0], 0)
         state = np.zeros(segments.shape[1], np.int32)
         count = np.zeros(segments.shape[1], np.int32)
         for symbols, n in zip(segments, active):
-            symbols = symbols[:n]
-            to = moves[state[:n] * alphabet + symbols]
+            symbols = self._number[symbols[:n]]
+            to = self._next(state[:n], symbols)
             ended = to < 0
             count[:n] += ended
-            state[:n] = np.where(ended, again[symbols], to)
+            state[:n] = np.where(ended, self._first[symbols], to)
         return count + 1
 
 
@@ -101,11 +133,11 @@ class CrossParser:
         texts = {lang: letters_of(text) for lang, text in samples}
         texts = {lang: text for lang, text in sorted(texts.items()) if text.any()}
         known = np.unique(np.concatenate([*texts.values(), [0]]))
-        self._symbol = np.full(0x110000, UNKNOWN, np.uint16)
+        self._symbol = np.full(0x110000, UNKNOWN, np.int32)
         self._symbol[known] = np.arange(len(known)) + UNKNOWN + 1
         self._symbol[0] = GAP
         self.languages = list(texts)
-        self._automata = [SuffixAutomaton(self._symbol[t].tolist(), len(known) + 2) for t in texts.values()]
+        self._automata = [SuffixAutomaton(self._symbol[t], len(known) + 2) for t in texts.values()]
         self._weights = np.array([np.log2(len(t) + 1) for t in texts.values()])
 
     def parse(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,7 +151,7 @@ class CrossParser:
             return phrases, symbols, known
         pieces.sort(key=lambda x: -len(x[1]))
         lengths = np.array([len(p) for _, p in pieces])
-        segments = np.zeros((lengths[0], len(pieces)), np.uint16)
+        segments = np.zeros((lengths[0], len(pieces)), np.int32)
         for column, (_, piece) in enumerate(pieces):
             segments[: len(piece), column] = piece
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
@@ -181,24 +213,33 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(samples)
 
 
-def labelled_samples(labelled: DataFrame, rows: int = 96, chars: int = 500) -> tuple[tuple[str, str], ...]:
-    """For each language of ``doc_id, text, lang``, passages of up to ``rows`` documents.
+def labelled_samples(labelled: DataFrame, rows: int = 48, chars: int = 200_000) -> tuple[tuple[str, str], ...]:
+    """For each language of ``text, lang``, the whole texts of up to ``rows`` documents.
 
-    The documents are drawn by a hash of their id, and a passage of ``chars`` characters
-    from a hashed place of each; this bounds what is learned from, at any corpus size.
+    The documents are drawn by a hash of their text, copies once.  Together they have at most
+    ``chars`` characters for a language: if those drawn have more, the shortest are taken.  This
+    bounds what is learned from, at any corpus size.  A language is left out if each of its texts
+    is longer than that.
     """
-    drawn = F.xxhash64(F.lit("sample"), "doc_id")
-    start = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), F.greatest(F.length("text") - chars, F.lit(1))) + 1
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "passage"))
+    usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") <= chars)).select(
+        "lang", "text", F.xxhash64(F.lit("sample"), "text").alias("drawn")
+    )
+    by_draw, by_length = Window.partitionBy("lang").orderBy("drawn"), Window.partitionBy("lang").orderBy("length", "drawn")
     chosen = (
-        labelled.filter("lang is not null and text is not null and doc_id is not null")
-        .select("lang", drawn.alias("drawn"), F.substring("text", start, F.lit(chars)).alias("passage"))
-        .withColumn("place", order)
+        usable.groupBy("lang", "drawn")
+        .agg(F.max(F.length("text")).alias("length"))
+        .withColumn("place", F.row_number().over(by_draw))
         .filter(F.col("place") <= rows)
+        .withColumn("total", F.sum("length").over(by_length))
+        .filter(F.col("total") <= chars)
+    )
+    texts = (
+        # At most ``rows`` narrow rows for each language.
+        usable.join(F.broadcast(chosen.select("lang", "drawn")), ["lang", "drawn"])
         .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_list("passage")), "\n").alias("text"))
+        .agg(F.array_join(F.sort_array(F.collect_set("text")), "\n").alias("text"))
     )
-    return tuple(sorted((r["lang"], r["text"]) for r in chosen.collect()))
+    return tuple(sorted((r["lang"], r["text"]) for r in texts.collect()))
 
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:

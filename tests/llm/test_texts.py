@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from linewright.llm.backoff import score_documents
 from linewright.llm.bpe import FragmentEncoder, encode_documents
 from linewright.llm.jobs import document_scores
-from linewright.llm.languages import identify_languages, is_held_out, keep_identified, labelled_samples
+from linewright.llm.languages import CrossParser, identify_languages, is_held_out, keep_identified, labelled_samples
 from linewright.llm.pages import extract_main_text, page_text
 from line_helpers import data_dir
 
@@ -64,6 +65,44 @@ def test_languages_of_held_out_documents(spark):
     assert {r.lang_pred for r in identify_languages(odd, ()).collect()} == {"und"}
 
 
+def test_phrases_are_the_longest_matches():
+    # Made-up text of 200 letters, most of them too rare for a column of their own.
+    rng = random.Random(4)
+    letters = [chr(0x4E00 + i) for i in range(200)]
+    learned = "".join(rng.choices(letters, weights=[1 / (i + 1) for i in range(200)], k=3000))
+    parser = CrossParser((("zh", learned),))
+    for n in (1, 7, 400):
+        text, phrases, at = "".join(rng.choices(sorted(set(learned)), k=n)) + learned[50:90], 0, 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at : end + 1] in learned:
+                end += 1
+            phrases, at = phrases + 1, end
+        assert parser.parse([text])[0].tolist() == [[phrases]]
+
+
+def test_thousands_of_letters_take_bounded_memory():
+    # Made-up text with 2,500 ideographs beside an alphabetic one.
+    rng = random.Random(6)
+    ideographs = "".join(chr(0x4E00 + int(2500 * rng.random() ** 3)) for _ in range(60_000))
+    words = " ".join("".join(rng.choices("etaoinshrdlu", k=5)) for _ in range(10_000))
+    tracemalloc.start()
+    parser = CrossParser((("en", words), ("zh", ideographs)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    assert [lang for lang, _ in parser.identify([ideographs[100:300], words[50:200]])] == ["zh", "en"]
+
+
+def test_whole_texts_are_learned(spark):
+    # Made-up texts: a copy counts once, and texts beyond the limit are passed over.
+    long, rows = "b" * 90, [("en", "a" * 30)] * 3 + [("en", "c" * 101), ("fr", "d" * 101), (None, "e"), ("de", None), ("de", "")]
+    df = spark.createDataFrame([*rows, ("en", long), ("en", "f" * 60)], "lang string, text string")
+    assert labelled_samples(df, chars=100) == (("de", ""), ("en", "a" * 30 + "\n" + "f" * 60))
+    assert labelled_samples(df, rows=9)[1][1].count("\n") == 3
+    assert labelled_samples(df.limit(0)) == ()
+
+
 def test_only_learned_languages_are_kept(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     english = docs.filter("lang = 'en'")
