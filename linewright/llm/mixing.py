@@ -7,13 +7,15 @@ often as the target holds the whole source, and once more for as many blocks, in
 permuted order, as fill the rest.  In the last, partly taken block single documents
 fill the rest, largest first.
 
-The taken blocks are dealt to the output shards by a binary tree.  Every node halves
-its blocks by a draw without replacement, so each half's counts per source follow the
-multivariate hypergeometric law and each shard gets the mix's proportions.  Inside a
+The taken blocks are dealt to the output shards by a binary tree of quotas.  Its root has
+the number of blocks taken from each source.  Every node halves its blocks by a draw
+without replacement: how many of each source go left follows the multivariate
+hypergeometric law, so each shard gets the mix's proportions.  Then the shards take their
+quotas of each source's blocks in a permuted order, and no two take the same.  Inside a
 shard the documents are ordered by a seeded hash.
 
 Everything is built-in DataFrame functions.  Windows without a partition run only on
-the table of sources and on that of blocks (a thousandth of the documents).
+the table of sources, and the tree has a row per node with a number per source.
 """
 
 from __future__ import annotations
@@ -21,13 +23,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewright.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: A draw further than this many standard deviations from its mean is never made.
+FARTHEST = 12.0
+
 
 def source_targets(sized: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3) -> DataFrame:
     """``source, source_rank, source_rows, source_size, target`` per source of ``source, size`` rows.
@@ -91,13 +96,15 @@ def plan_mix(
     )
     # A source is taken whole `whole` times; `room` is what a block then finds left
     # of the quota, after the blocks before it in permuted order.
-    permuted = Window.partitionBy("source_rank").orderBy(F.xxhash64(F.lit(seed + 1), "source_rank", "block"), "block")
     quota = F.round("target").cast("long")
-    blocks = (
+    measured = (
         placed.groupBy("source_rank", "block", "source_size", "target")
         .agg(F.sum("size").alias("words"))
         .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(quota / F.col("source_size"))).otherwise(0).cast("int"))
-        .withColumn("before", F.sum("words").over(permuted) - F.col("words"))
+    )
+    measured = stored(measured.withColumn("order", F.xxhash64(F.lit(seed + 1), "source_rank", "block")), "mix-block-sizes")
+    blocks = (
+        _with_total_before(measured, "words", "before", ["block"])
         .withColumn("room", quota - F.col("whole") * F.col("source_size") - F.col("before"))
         .withColumn("part", F.col("room") > 0)
         .withColumn("cut", F.col("part") & (F.col("room") < F.col("words")))
@@ -140,19 +147,122 @@ def _picked(placed: DataFrame, blocks: DataFrame) -> DataFrame:
     return units.select("source_rank", "block", fill.picked.alias("picked"))
 
 
-def _dealt(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The output shards of each block's copies, from a tree of halving draws."""
-    copies = F.explode(F.expr("sequence(1, whole + int(part))"))
-    tickets = (
-        blocks.filter("whole > 0 or part").select("source_rank", "block", copies.alias("copy")).withColumn("node", F.lit(0))
+def _with_total_before(rows: DataFrame, value: str, name: str, ties: Sequence[str]) -> DataFrame:
+    """``rows`` with the sum of ``value`` over the rows of the same source before it, by ``order`` and ``ties``.
+
+    ``order`` is a hash.  Its leading bits cut each source into 256 runs that are summed apart,
+    so no task has all rows of a source.
+    """
+    runs = rows.withColumn("run", F.shiftright("order", 56))
+    earlier = Window.partitionBy("source_rank").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    first = runs.groupBy("source_rank", "run").agg(F.sum(value).alias("sum")).select(
+        "source_rank", "run", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("first")
+    )
+    within = Window.partitionBy("source_rank", "run").orderBy("order", *ties)
+    return (
+        runs.withColumn(name, F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value))
+        .join(first, ["source_rank", "run"])
+        .withColumn(name, F.col(name) + F.col("first"))
+        .drop("run", "first")
+    )
+
+
+def hypergeometric(chance: Column, wanted: Column, others: Column, draws: Column) -> Column:
+    """How many of ``draws`` items, taken without replacement, are among the ``wanted`` ones.
+
+    ``chance``, from 0 to 1, is the point of the distribution that is returned.  The
+    probabilities follow from one another by ratios, so only their sum is needed.
+    """
+    total = wanted + others
+    mean = draws * (wanted / F.greatest(total, F.lit(1)))
+    deviation = F.sqrt(mean * others / F.greatest(total, F.lit(1)) * (total - draws) / F.greatest(total - 1, F.lit(1)))
+    least = F.greatest(F.lit(0), draws - others, F.floor(mean - FARTHEST * deviation - 1)).cast("long")
+    most = F.least(wanted, draws, F.ceil(mean + FARTHEST * deviation + 1)).cast("long")
+    counts = F.sequence(least, most)
+
+    def following(weight: Column, n: Column) -> Column:
+        """The weight of n + 1, given that of n."""
+        return weight * ((wanted - n) * 1.0) * (draws - n) / ((n + 1) * 1.0 * F.greatest(others - draws + n + 1, F.lit(1)))
+
+    summed = F.aggregate(
+        counts,
+        F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("sum")),
+        lambda so_far, n: F.struct(
+            following(so_far.weight, n).alias("weight"), (so_far["sum"] + so_far.weight).alias("sum")
+        ),
+        lambda so_far: so_far["sum"],
     )
+    return F.aggregate(
+        counts,
+        F.struct(F.lit(1.0).alias("weight"), (chance * summed).alias("left"), least.alias("n")),
+        lambda so_far, n: F.struct(
+            following(so_far.weight, n).alias("weight"),
+            (so_far.left - so_far.weight).alias("left"),
+            F.when(so_far.left > 0, n).otherwise(so_far.n).alias("n"),
+        ),
+        lambda so_far: so_far.n,
+    )
+
+
+def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """``source_rank, ends``: the quotas of ``source_rank, quota`` recursively split among the shards.
+
+    ``ends`` has, for each shard in turn, the sum of the source's quotas up to that shard's.
+    """
+    node = quotas.agg(F.sort_array(F.collect_list(F.struct("source_rank", "quota"))).alias("quotas")).withColumn("node", F.lit(0))
     for level in range(int(math.log2(shards))):
-        drawn = Window.partitionBy("node").orderBy(
-            F.xxhash64(F.lit(seed), F.lit(level), "source_rank", "block", "copy"), "source_rank", "block", "copy"
+        # Sources draw in turn: of the places on the left and the blocks that the ones before left over.
+        everything = F.aggregate("quotas", F.lit(0).cast("long"), lambda sum, q: sum + q.quota)
+        node = node.withColumn("total", everything)
+        start = F.struct(
+            F.col("total").alias("blocks"), F.ceil(F.col("total") / 2).cast("long").alias("places"),
+            F.array().cast("array<bigint>").alias("left"),
+        )
+
+        def draw(so_far: Column, q: Column) -> Column:
+            chance = (F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "node", q.source_rank), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+            # An array of one element gives the draw a name, so that it is made once.
+            drawn = F.transform(
+                F.array(hypergeometric(chance, q.quota, so_far.blocks - q.quota, so_far.places)),
+                lambda n: F.struct(
+                    (so_far.blocks - q.quota).alias("blocks"), (so_far.places - n).alias("places"),
+                    F.array_append(so_far.left, n).alias("left"),
+                ),
+            )
+            return F.element_at(drawn, 1)
+
+        node = node.withColumn("left", F.aggregate("quotas", start, draw, lambda so_far: so_far.left))
+        halves = [
+            F.zip_with("quotas", "left", lambda q, n: F.struct(q.source_rank.alias("source_rank"), n.alias("quota"))),
+            F.zip_with("quotas", "left", lambda q, n: F.struct(q.source_rank.alias("source_rank"), (q.quota - n).alias("quota"))),
+        ]
+        node = node.select("node", F.posexplode(F.array(*halves)).alias("side", "quotas")).select(
+            (F.col("node") * 2 + F.col("side")).alias("node"), "quotas"
         )
-        tickets = tickets.withColumn("node", F.col("node") * 2 + F.ntile(2).over(drawn) - 1)
-    return tickets.groupBy("source_rank", "block").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("copy", "node"))), lambda t: t.node).alias("shards")
+    up_to = Window.partitionBy("source_rank").orderBy("node")
+    return (
+        node.select("node", F.inline("quotas"))
+        .withColumn("end", F.sum("quota").over(up_to))
+        .groupBy("source_rank")
+        .agg(F.sort_array(F.collect_list("end")).alias("ends"))
+    )
+
+
+def _dealt(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The output shards of each block's copies."""
+    times = F.col("whole") + F.col("part").cast("int")
+    quotas = blocks.groupBy("source_rank").agg(F.sum(times).alias("quota"))
+    taken = (
+        blocks.filter(times > 0)
+        .select("source_rank", "block", F.explode(F.sequence(F.lit(1), times)).alias("copy"))
+        .withColumns({"order": F.xxhash64(F.lit(seed), "source_rank", "block", "copy"), "one": F.lit(1)})
+    )
+    return (
+        _with_total_before(taken, "one", "place", ["block", "copy"])
+        .join(stored(split_quotas(quotas, shards, seed), "mix-quotas"), "source_rank")
+        .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("place"))))
+        .groupBy("source_rank", "block")
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("copy", "shard"))), lambda t: t.shard).alias("shards"))
     )
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from math import comb
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 from linewright.llm.chats import format_chats
-from linewright.llm.mixing import mix_sources, plan_mix
+from linewright.llm.mixing import hypergeometric, mix_sources, plan_mix, split_quotas
 from linewright.llm.sharding import shard_documents
 from line_helpers import data_dir
 
@@ -47,6 +49,43 @@ def test_mix_reaches_its_targets(spark):
     assert plan_mix(df.limit(0)).count() == 0
 
 
+def test_draws_follow_the_hypergeometric_law(spark):
+    cases = [(k, m, d) for k, m in ((0, 5), (5, 0), (1, 1), (7, 3), (40, 300), (900, 1100), (0, 0)) for d in {0, (k + m + 1) // 2, k + m}]
+    chances = [0.001, 0.2, 0.5, 0.77, 0.999]
+    df = spark.createDataFrame([(*c, u) for c in cases for u in chances], "k long, m long, d long, u double")
+    for r in df.withColumn("n", hypergeometric(F.col("u"), F.col("k"), F.col("m"), F.col("d"))).collect():
+        wanted, below = round(1000 * r.u) * comb(r.k + r.m, r.d), 0
+        for n in range(r.d + 1):
+            below += 1000 * comb(r.k, n) * comb(r.m, r.d - n)
+            if below >= wanted:
+                break
+        assert r.n == n, r
+    large = df.limit(1).select(hypergeometric(F.lit(0.5), F.lit(3_000_000), F.lit(6_000_000), F.lit(4_500_000)).alias("n")).first().n
+    assert abs(large - 1_500_000) <= 1
+
+
+def test_quotas_are_split_among_the_shards(spark):
+    quotas = {1: 4000, 2: 2000, 3: 0, 4: 1, 5: 1999}
+    df = spark.createDataFrame(list(quotas.items()), "source_rank int, quota long")
+    ends = {r.source_rank: r.ends for r in split_quotas(df, 8, 3).collect()}
+    parts = {s: [b - a for a, b in zip([0, *e], e)] for s, e in ends.items()}
+    assert {s: sum(p) for s, p in parts.items()} == quotas and min(map(min, parts.values())) >= 0
+    assert [sum(p) for p in zip(*parts.values())] == [1000] * 8
+    # Five standard deviations of a draw of 1000 among 8000 blocks.
+    assert all(abs(n - quotas[s] / 8) < 75 for s, p in parts.items() for n in p) and len(set(parts[1])) > 1
+    assert split_quotas(df.limit(0), 8, 3).count() == 0
+
+
+def test_each_shard_has_every_source_in_its_share(spark):
+    # A source has over 600 blocks in the mix, so 30 percent are more than four standard deviations.
+    _, df = documents(spark, 6000)
+    rows = mix_sources(df, shards=4, block_rows=1).groupBy("mix_shard", "source").agg(F.sum(F.size(F.split("text", " ")) - 1).alias("words"))
+    words = {(r.mix_shard, r.source): r.words for r in rows.collect()}
+    for source in "abcde":
+        got = [words[shard, source] for shard in range(4)]
+        assert max(got) < 1.3 * sum(got) / 4 and min(got) > 0.7 * sum(got) / 4
+
+
 def test_shards_have_gapless_slots_and_grow_by_moving_few(spark):
     rows, df = documents(spark)
     df = df.union(df.limit(5)).union(spark.createDataFrame([(None, "x", None, None)] * 3, DOCS))
