@@ -43,7 +43,9 @@ def format_chats(
 
     Returns ``conv_id, n_turns, n_logged, text``.  ``n_logged`` counts the equal
     conversations that the row stands for.  Each turn is rendered as ``opening``, role,
-    newline, text, ``closing``, newline.
+    newline, text, ``closing``, newline.  A marker that a role or text itself contains gets a
+    backslash after its first character, so no text can pass for the start or end of a turn;
+    markers of one character are left as they are.
 
     Turns are ordered by number, those without one last.  A row that repeats another
     counts once; a null role or text is an empty one.  Turns without a conversation id
@@ -58,8 +60,15 @@ def format_chats(
         .join(longer, ["n", "hash"], "left_anti")
         .select("conv_id", F.col("n").alias("n_turns"), "n_logged")
     )
+
+    def escaped(text: Column) -> Column:
+        for marker in (opening, closing):
+            if len(marker) > 1:
+                text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
+        return text
+
     def rendered(turn: Column) -> Column:
-        return F.concat(F.lit(opening), turn.role, F.lit("\n"), turn.text, F.lit(f"{closing}\n"))
+        return F.concat(F.lit(opening), escaped(turn.role), F.lit("\n"), escaped(turn.text), F.lit(f"{closing}\n"))
 
     # Nulls sort first in an array, so missing turn numbers are flagged.
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
