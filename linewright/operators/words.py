@@ -7,10 +7,14 @@ a final count, so frequent words are combined before they are shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewright.functions.text import TOKEN_DELIMITERS
+from linewright.functions.text import TOKEN_DELIMITERS, tokens_of
+
+TOKENS_PER_TASK = 500_000
 
 
 def tokenize(lines: DataFrame, col: str = "line", out: str = "word") -> DataFrame:
@@ -22,6 +26,12 @@ def tokenize(lines: DataFrame, col: str = "line", out: str = "word") -> DataFram
     return tokens.where(F.col(out) != "")
 
 
+def tasks_for_tokens(lines: DataFrame, col: str = "line") -> int:
+    """Tasks to sort or group the tokens of the lines in, so that a task's memory does not grow with the text."""
+    tokens = lines.agg(F.sum(F.size(tokens_of(col)).cast("long"))).first()[0] or 0
+    return max(1, math.ceil(tokens / TOKENS_PER_TASK))
+
+
 def word_count(tokens: DataFrame, col: str = "word") -> DataFrame:
     """``word, cnt`` per distinct token (exact string), ``cnt`` a 64-bit count."""
     return tokens.groupBy(F.col(col).alias("word")).agg(F.count(F.lit(1)).alias("cnt"))

@@ -33,3 +33,20 @@ def as_multiset(rows) -> list[tuple]:
         return v
 
     return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
+
+
+def rows_made(df, node: str) -> int:
+    """Most rows that one plan node whose name has ``node`` in it gave while ``df`` was collected."""
+    most, todo = 0, [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        plan = todo.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(plan.plan())
+        children = plan.children()
+        todo += [children.apply(i) for i in range(children.size())]
+        if node in kind and plan.metrics().contains("numOutputRows"):
+            most = max(most, plan.metrics().apply("numOutputRows").value())
+    return most

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import itertools
 import os
 import random
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
-from line_helpers import as_multiset, data_dir, duck
+from line_helpers import as_multiset, data_dir, duck, rows_made
 from linewright.formats.lines import split_lines
 from linewright.plans import search_jobs, sql, table_jobs
 from linewright.sources.tables import load_table
@@ -72,6 +73,22 @@ def test_one_phrase_reads_part_of_the_index(spark, scratch):
     assert "In(word, [a,b])" in plan
 
 
+def test_many_phrases_of_frequent_words_cost_no_more_than_their_places(spark, scratch):
+    rng = random.Random(8)
+    lines = [(i, "p", i, " ".join(rng.choices("abcdefghijklmnopqrst", k=20))) for i in range(200)]
+    phrases = {a + " " + b for a, b in itertools.product("abcdefghijklmnopqrst", repeat=2)} | {"a", "b c d", "e f e f"}
+    df = spark.createDataFrame(lines, "line_id long, path string, byte_offset long, line string")
+    index = search_jobs.store_token_positions(df, os.path.join(scratch, "index"))
+    asked = sorted(phrases)
+    found = search_jobs.search_phrases(index, spark.createDataFrame(list(enumerate(asked)), "phrase_id long, phrase string"))
+    want = []
+    for (_, path, at, line), (k, phrase) in itertools.product(lines, enumerate(asked)):
+        if n := sum(line.startswith(phrase, i) for i in range(0, len(line), 2)):
+            want.append((k, path, at, n))
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert 0 < rows_made(found, "Join") <= 200 * 20
+
+
 def _files(spark, files):
     rows = [(p, len(c), T0, c) for p, c in files]
     return spark.createDataFrame(rows, "path string, size long, modified_at timestamp, content binary")
