@@ -10,9 +10,11 @@ import random
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from line_helpers import as_multiset, data_dir, duck, rows_made
 from linewright.formats.lines import split_lines
+from linewright.operators import words
 from linewright.plans import search_jobs, sql, table_jobs
 from linewright.sources.tables import load_table
 from test_lzop_format import lzop_file
@@ -89,6 +91,15 @@ def test_many_phrases_of_frequent_words_cost_no_more_than_their_places(spark, sc
     assert 0 < rows_made(found, "Join") <= 200 * 20
 
 
+def test_more_tokens_are_indexed_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(words, "TOKENS_PER_TASK", 50)
+    rows = [(i, "p", i, f"a b{i} c{i} a") for i in range(500)]
+    lines = spark.createDataFrame(rows, "line_id long, path string, byte_offset long, line string")
+    found = table_jobs.word_locations(lines)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1500 and len(sizes) > 20 and max(sizes) < 200
+
+
 def _files(spark, files):
     rows = [(p, len(c), T0, c) for p, c in files]
     return spark.createDataFrame(rows, "path string, size long, modified_at timestamp, content binary")
