@@ -54,6 +54,17 @@ def test_corrected_join_is_the_same_for_any_order_of_deliveries(spark, scratch):
     assert as_multiset(table_jobs.corrected_join(spark, scratch).collect()) == as_multiset(want) and want
 
 
+def test_kept_join_stores_equal_rows_once(spark, scratch):
+    # Made-up delivery with repeated lines.
+    rows = [(i, "/f", i, line, T0) for i, line in enumerate(["pen 1"] * 5 + ["1 9"] * 6 + ["1 8"])]
+    table_jobs.take_in_deliveries(
+        spark.createDataFrame(rows, "line_id long, path string, byte_offset long, line string, landed_at timestamp"), scratch
+    )
+    assert spark.read.parquet(os.path.join(scratch, "joined")).count() == 2
+    got = table_jobs.corrected_join(spark, scratch).collect()
+    assert sorted(map(tuple, got)) == [("1", "pen", "8")] * 5 + [("1", "pen", "9")] * 30
+
+
 def test_looking_up_a_word_filters_the_stored_index(spark, scratch):
     out = os.path.join(scratch, "index")
     found = table_jobs.word_location_index_job(spark, data_dir("sf0.001"), out)
