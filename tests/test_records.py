@@ -266,3 +266,18 @@ def test_ids_one_edit_apart(spark):
     df = lambda values: spark.createDataFrame([(v,) for v in values], "id string")
     got = typos.one_edit_apart(df(left), df(right)).collect()
     assert sorted(map(tuple, got)) == sorted({(a, b) for a in left for b in set(edits(a)) - {a} if b in right})
+
+
+def test_equal_joined_rows_are_sorted_and_stored_as_one(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up records: id 1 has 3 equal names and another, 4 equal prices and another.
+    lines = ["pen 1"] * 3 + ["cup 1", "1 9"] + ["1 10"] * 4 + ["ink 2", "2 5", "3 5", "jar 4"]
+    recs = records.tag_records(spark.createDataFrame([(x,) for x in lines], "line string"))
+    counted = joins.join_counted(recs, 8)
+    assert counted.count() == 5
+    ranked = ordering.order_counted_with_positions(
+        counted.repartition(3), ["id", "name", "price"], F.col("names") * F.col("prices"), joins.expanded
+    )
+    want = [("cup", "10")] * 4 + [("cup", "9")] + [("pen", "10")] * 12 + [("pen", "9")] * 3 + [("ink", "5")]
+    assert sorted((r.pos, r.name, r.price) for r in ranked.collect()) == [(i, *row) for i, row in enumerate(want, 1)]
