document_tokens: encode fewer pieces again, and split ASCII ones directly

Symptom: Tokenizing documents took 709 seconds of Python per GB of input, nearly all of the query's CPU time.
Evidence: A profile shows most of it in pieces that are not remembered. The memory was emptied whenever it was full, so common pieces were encoded again too, and each piece took two library calls to normalise and split.
Fix: The pieces used last stay remembered, as ids only; the decoded text comes from the ids. Printable ASCII is split by a regular expression where the tokenizer file has the usual lower-case word rules. Other text and other rules go through the library as before.
Effect: at 0.6 GB of input CPU 819 -> 551 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 65 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6769 -> 4790 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 153 -> 112 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 307 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +22,34 @@ from pyspark.sql import functions as F
 from linewright.session import ship_package
 from linewright.llm.batches import text_parts
 
-
-class _Remembered(dict):
-    """Encoded pieces between spaces; emptied when full, which costs time only."""
-
-    def __init__(self, encode, most: int = 400_000) -> None:
-        super().__init__()
-        self.encode, self.most = encode, most
-
-    def __missing__(self, piece: str) -> tuple[bytes, str]:
-        if len(self) >= self.most:
-            self.clear()
-        found = self.encode(piece)
-        if len(piece) <= 64:
-            self[piece] = found
-        return found
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Common rules of tokenizer files.  Under both, ``ASCII_WORDS`` finds the words of lower-cased, printable
+#: ASCII as the library does, without its costly call for each piece.
+LOWER_CASE = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+WORDS_AS_BYTES = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": _WORDS}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+ASCII_WORDS = re.compile(_WORDS.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
+
+#: Longer pieces are encoded each time, so that what is remembered stays small.
+LONGEST_REMEMBERED = 64
+
+
+def _remembered(encode: Callable[[str], bytes], most: int = 400_000) -> Callable[[str], bytes]:
+    """``encode``, which keeps the results for the short pieces that were used last."""
+    known = lru_cache(most)(encode)
+    return lambda piece: known(piece) if len(piece) <= LONGEST_REMEMBERED else encode(piece)
 
 
 class FragmentEncoder:
@@ -55,6 +69,8 @@ class FragmentEncoder:
             raise ValueError("only plain BPE tokenizers without decoder and post-processor are supported")
         whole = Tokenizer.from_str(definition)
         self._normalizer, self._splitter = whole.normalizer, whole.pre_tokenizer
+        rules = spec["normalizer"], spec["pre_tokenizer"]
+        self._ascii_words = ASCII_WORDS if rules == (LOWER_CASE, WORDS_AS_BYTES) else None
         suffix = model["end_of_word_suffix"] or ""
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self._last = models.BPE(model["vocab"], merges, end_of_word_suffix=suffix or None)
@@ -65,8 +81,10 @@ class FragmentEncoder:
         self._joined = {pair for t in bare for pair in zip(t, t[1:])}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_pattern = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
-        self._words = _Remembered(self._encode_word)
-        self._pieces = _Remembered(self._encode_piece)
+        tokens = {i: t for t, i in [*model["vocab"].items(), *self._special.items()]}
+        self._tokens = np.array([tokens.get(i, "").encode() for i in range(max(tokens) + 1)], object)
+        self._word = _remembered(self._encode_word)
+        self._piece = _remembered(self._encode_piece)
 
     def fragments(self, word: str) -> list[str]:
         """``word``, in the vocabulary's byte alphabet, cut at all certain cuts."""
@@ -75,33 +93,35 @@ class FragmentEncoder:
         cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self._joined]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def _encode_piece(self, piece: str) -> tuple[bytes, str]:
-        words = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(piece))
-        found = [self._words[word] for word, _ in words]
-        return b"".join([i for i, _ in found]), " ".join([d for _, d in found])
+    def _split(self, piece: str) -> list[str]:
+        """The normalised words of ``piece``, in the vocabulary's byte alphabet."""
+        if self._ascii_words and piece.isascii() and piece.isprintable():
+            return self._ascii_words.findall(piece.lower())
+        return [word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(piece))]
 
-    def _encode_word(self, word: str) -> tuple[bytes, str]:
+    def _encode_piece(self, piece: str) -> bytes:
+        return b"".join(map(self._word, self._split(piece)))
+
+    def _encode_word(self, word: str) -> bytes:
         *inner, last = self.fragments(word)
         tokens = [t for fragment in inner for t in self._inner.tokenize(fragment)] + self._last.tokenize(last)
-        return b"".join([t.id.to_bytes(4, "little") for t in tokens]), " ".join([t.value for t in tokens])
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """The token ids as little-endian unsigned 32-bit integers, and the decoded text."""
-        ids, decoded, start = [], [], 0
+    def encode(self, text: str) -> bytes:
+        """The token ids as little-endian unsigned 32-bit integers."""
+        ids, start = [], 0
         for special in [*self._special_pattern.finditer(text), None]:
             plain = text[start : special.start() if special else len(text)]
             # White space is inside no token, and normalising never reaches across it.
-            pieces = filter(None, plain.replace("\n", " ").split(" "))
-            found = list(map(self._pieces.__getitem__, pieces))
-            if found:
-                found_ids, found_texts = zip(*found)
-                ids += found_ids
-                decoded += filter(None, found_texts)
+            ids += map(self._piece, filter(None, plain.replace("\n", " ").split(" ")))
             if special:
                 ids.append(self._special[special[0]].to_bytes(4, "little"))
-                decoded.append(special[0])
                 start = special.end()
-        return b"".join(ids), " ".join(decoded)
+        return b"".join(ids)
+
+    def decode(self, ids: bytes) -> bytes:
+        """The text of what ``encode`` returned, as UTF-8."""
+        return b" ".join(self._tokens[np.frombuffer(ids, "<u4")].tolist())
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, outputs: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +141,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, outputs: Sequence[str
     columns = {
         "n_tokens": ("long", lambda ids, text: len(ids) // 4),
         "ids_sha256": ("string", lambda ids, text: hashlib.sha256(ids).hexdigest()),
-        "decoded_sha256": ("string", lambda ids, text: hashlib.sha256(text.encode()).hexdigest()),
+        "decoded_sha256": ("string", lambda ids, text: hashlib.sha256(text).hexdigest()),
         "ids": ("array<int>", lambda ids, text: np.frombuffer(ids, np.int32)),
         "decoded": ("string", lambda ids, text: text),
     }
@@ -132,7 +152,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, outputs: Sequence[str
         encoder = FragmentEncoder(definition.value)
         for batch in batches:
             for part in text_parts(batch):
-                encoded = [encoder.encode(t.as_py() or "") for t in part.column("text")]
+                ids = [encoder.encode(t.as_py() or "") for t in part.column("text")]
+                encoded = [(i, encoder.decode(i)) for i in ids]
                 made = [pa.array([columns[c][1](*e) for e in encoded], types[columns[c][0]]) for c in wanted]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *made], ["doc_id", *wanted])
 

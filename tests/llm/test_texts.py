@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
@@ -10,10 +11,11 @@ import time
 import tracemalloc
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from linewright.llm.backoff import score_documents
-from linewright.llm.bpe import FragmentEncoder, encode_documents
+from linewright.llm.bpe import FragmentEncoder, _remembered, encode_documents
 from linewright.llm.jobs import document_scores
 from linewright.llm.languages import CrossParser, identify_languages, is_held_out, keep_identified, labelled_samples
 from linewright.llm.pages import extract_main_text, page_text
@@ -132,6 +134,42 @@ def test_tokens_equal_the_library(spark):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_ascii_texts_follow_the_rules_of_the_file():
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as f:
+        lower = json.load(f)
+    capitals = lower | {"normalizer": {"type": "NFC"}}  # the same vocabulary, but capitals stay
+    rng = random.Random(3)
+    alphabet = "".join(map(chr, range(128))) + 9 * "'" + 4 * "stremvldSTREMVLD"
+    texts = ["".join(rng.choice(alphabet) for _ in range(30)) for _ in range(2000)] + ["It's WE'LL 'Twas 42nd x_y"]
+    for definition in map(json.dumps, (lower, capitals)):
+        library, encoder = Tokenizer.from_str(definition), FragmentEncoder(definition)
+        for text in texts:
+            ids = library.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text
+            assert encoder.decode(encoder.encode(text)).decode() == library.decode(ids, skip_special_tokens=False)
+
+
+def test_pieces_in_use_stay_remembered():
+    encoded = []
+    remembered = _remembered(lambda piece: encoded.append(piece) or piece.encode(), most=3)
+    for i in range(9):
+        assert remembered("the") == b"the" and remembered(f"rare{i}") == f"rare{i}".encode()
+    assert encoded.count("the") == 1 and len(encoded) == 10
+    long = "x" * 100
+    assert remembered(long) == remembered(long) == long.encode() and encoded.count(long) == 2
+
+
+def test_tokens_of_odd_rows(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, None), (3, ""), (4, " \n ")]
+    got = encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER, outputs=["decoded"]).collect()
+    both = (2, "a</w> b</w>")
+    assert sorted((r.doc_id or 0, r.n_tokens, r.decoded) for r in got) == [
+        (0, *both), (1, *both), (1, *both), (2, 0, ""), (3, 0, ""), (4, 0, ""),
+    ]
+
+
 def test_certain_cuts_rejoin_to_the_word():
     with open(TOKENIZER, encoding="utf-8") as f:
         encoder = FragmentEncoder(f.read())
