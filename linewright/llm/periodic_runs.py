periodic_runs: split, number and join words with Arrow functions

Symptom: Finding repeated stretches took 210 seconds of Python per GB of input, seven eighths of the query's CPU time.
Evidence: A profile shows over a third of it in Python lists, sets and dictionaries of single words, which every text goes through, also one without repeats.
Fix: Arrow's own functions split each batch at the same six white space characters, number its words and join those that are left. The text is no longer converted to bytes and back.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 418 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2736 -> 1280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 222 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,26 +116,25 @@ def _covered_until(found: dict[int, list[tuple[int, int]]], q: int, start: int)
     return 0
 
 
-def _runs_of_batch(texts: list[bytes | None]) -> Iterator[tuple[list[tuple[int, int, int]], bytes]]:
-    """The runs of each text, by start and period, and the text with one period of each left."""
-    # Bytes split at exactly the six white space characters.
-    split = [(t or b"").split() for t in texts]
-    numbers = {w: i for i, w in enumerate(set(chain.from_iterable(split)))}
-    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
-    ends = np.cumsum([len(w) for w in split])
-    starts = np.concatenate([[0], ends[:-1]])
+def _runs_of_texts(texts: pa.Array) -> tuple[list[list[tuple[int, int, int]]], pa.Array]:
+    """The runs of each text, by start and period, and the texts with one period of each left."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    # A null has no words; an empty text would have an empty one.
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    words, offsets = split.values, split.offsets.to_numpy()
+    numbers = words.dictionary_encode().indices.to_numpy().astype(np.int64)
     runs: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    for a, b in frequent_segments(words, starts):
-        doc = int(np.searchsorted(ends, a, "right"))
-        runs[doc] += [(a - int(starts[doc]) + s, length, q) for s, length, q in scan_lags(words[a:b])]
-    for own, found in zip(split, runs):
-        if found:
-            edges = np.zeros(len(own) + 1, np.int64)
-            for start, length, period in found:
-                edges[start + period] += 1
-                edges[start + length] -= 1
-            own = [own[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
-        yield sorted(found, key=lambda run: (run[0], run[2])), b" ".join(own)
+    edges = np.zeros(len(words) + 1, np.int64)
+    for a, b in frequent_segments(numbers, offsets[:-1]):
+        doc = int(np.searchsorted(offsets, a, "right")) - 1
+        for start, length, period in scan_lags(numbers[a:b]):
+            runs[doc].append((a - int(offsets[doc]) + start, length, period))
+            edges[a + start + period] += 1
+            edges[a + start + length] -= 1
+    kept = np.cumsum(edges[:-1]) == 0
+    kept_offsets = np.concatenate([[0], np.cumsum(kept)])[offsets]
+    left = pa.ListArray.from_arrays(pa.array(kept_offsets, pa.int32()), words.filter(pa.array(kept)))
+    return [sorted(r, key=lambda run: (run[0], run[2])) for r in runs], pc.binary_join(left, " ")
 
 
 def find_runs(docs: DataFrame) -> DataFrame:
@@ -154,14 +153,13 @@ def find_runs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch):
-                made = list(_runs_of_batch(part.column("text").to_pylist()))
-                found = [[dict(zip(("start", "length", "period"), r)) for r in runs] for runs, _ in made]
-                columns = [part.column("doc_id"), pa.array(found, pa.list_(run_type)), pa.array([c for _, c in made], pa.binary())]
+                runs, collapsed = _runs_of_texts(part.column("text"))
+                found = [[dict(zip(("start", "length", "period"), r)) for r in own] for own in runs]
+                columns = [part.column("doc_id"), pa.array(found, pa.list_(run_type)), collapsed]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "runs", "collapsed"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    found = texts.mapInArrow(run, f"doc_id long, runs {_RUNS}, collapsed binary")
-    return found.withColumn("collapsed", F.col("collapsed").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(run, f"doc_id long, runs {_RUNS}, collapsed string")
 
 
 def summarise_runs(docs: DataFrame) -> DataFrame:
