periodic_runs: compare the blocks of a lag with fewer NumPy calls

Symptom: With words split by Arrow, finding repeated stretches still took 127 seconds of Python per GB of input.
Evidence: A profile shows most of it in the loop over lags, and there in np.diff and np.flatnonzero, which cost more than the comparison itself where a lag has few blocks.
Fix: Blocks are subtracted by slices and equal ones found by the array's own method.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 418 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2736 -> 1280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 222 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -88,9 +88,11 @@ def scan_lags(words: np.ndarray) -> list[tuple[int, int, int]]:
     summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:n], dtype=np.uint64)])
     found: dict[int, list[tuple[int, int]]] = {}  # runs by period, as (start, end) in order
     for q in range(1, n // LEAST_PERIODS + 1):
-        blocks = np.diff(summed[::q])
+        # Most lags have few blocks, for which np.diff would take longer than all the rest.
+        edges = summed[::q]
+        blocks = edges[1:] - edges[:-1]
         same = blocks[:-1] * powers[q - 1] == blocks[1:]
-        starts = np.flatnonzero(same[:-1] & same[1:]) * q
+        starts = (same[:-1] & same[1:]).nonzero()[0] * q
         i = 0
         while i < len(starts):
             start = int(starts[i])
